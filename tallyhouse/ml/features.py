@@ -1,0 +1,9 @@
+"""Pipeline stages that several models share."""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+
+
+def constant_model(value: str, column: str) -> PipelineModel:
+    """A model that always predicts the SQL literal `value`, for when there is nothing to learn from."""
+    return PipelineModel([SQLTransformer(statement=f"select *, {value} as {column} from __THIS__")])
