@@ -1,10 +1,11 @@
 """A warehouse: the catalog's models over one set of raw tables, stored under one folder."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from graphlib import TopologicalSorter
+from string import Formatter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,9 +78,15 @@ class Warehouse:
         rows = self.table(name).read()
         return rows if limit is None else rows.limit(limit)
 
-    def sql(self, statement: str, models: Iterable[str], **parameters: Any) -> DataFrame:
-        """Run Spark SQL in which `{model}` stands for a model and `:name` for a parameter's value."""
-        return self.spark.sql(statement, parameters, **{name: self.frame(name) for name in models})
+    def sql(self, statement: str, /, **parameters: Any) -> DataFrame:
+        """Run Spark SQL in which `{name}` stands for a model or raw table, and `:name` for a parameter's value."""
+        tables = {name: self.frame(name) for _, name, _, _ in Formatter().parse(statement) if name}
+        return self.spark.sql(statement, parameters, **tables)
+
+    def create_views(self, *selection: str) -> None:
+        """Make the selected models or groups available to `spark.sql` as temporary views with their own names."""
+        for name in catalog.select(selection):
+            self.frame(name).createOrReplaceTempView(name)
 
     def build(self, *selection: str, with_upstream: bool = False, full_refresh: bool = False) -> "Warehouse":
         """Store the selected models or groups, each after the tables it reads. Staging models stay views.
