@@ -46,7 +46,7 @@ def companions(basket_contents: DataFrame, count: int) -> DataFrame:
 
 def linked_groups(basket_contents: DataFrame) -> DataFrame:
     """The products that share two or more baskets with another, grouped by chains of such links of any length."""
-    links = find_links(basket_contents)
+    links = find_links(basket_contents).computed()
     components = connected_components(links.spanning_edges()).withColumnRenamed("node", "item")
     members = links.counts().join(components, "item")
     groups = members.groupBy("component").agg(*named(group_id=F.min("item"), group_size=F.count("*")))

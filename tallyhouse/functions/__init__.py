@@ -23,7 +23,7 @@ from tallyhouse.functions.numbers import (
     weighted_avg,
 )
 from tallyhouse.functions.rules import above, at_least, below, first_match, holds
-from tallyhouse.functions.text import surrogate_key, trim_whitespace
+from tallyhouse.functions.text import set_digest, surrogate_key, trim_whitespace
 
 __all__ = [
     "above",
@@ -43,6 +43,7 @@ __all__ = [
     "percent_where",
     "quarter_label",
     "ratio",
+    "set_digest",
     "settled",
     "start_of_day",
     "sunday_week",

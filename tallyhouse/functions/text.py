@@ -33,3 +33,10 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
     """The hex MD5 of a natural key, its parts joined by '-'. A null gets a key too."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit(NULL_KEY_PART)) for part in parts]
     return F.md5(F.concat_ws("-", *texts))
+
+
+def set_digest(member: ColumnOrName) -> Column:
+    """Aggregate: 128 bits that name a set without listing it; null if empty. No member may be given twice."""
+    member = as_column(member)
+    low, high = (F.hex(F.bit_xor(F.when(member.isNotNull(), F.xxhash64(F.lit(seed), member)))) for seed in (1, 2))
+    return F.concat(F.lit("#"), low, F.lit("-"), high)

@@ -29,14 +29,19 @@ def order_fact(
     Lines, payments and reviews are each reduced to a row per order first. So the three joins are one to one
     and share one partitioning, and Spark drops those whose columns a query doesn't use.
     """
-    return _with_reviews(_with_payments(with_lines(keyed_orders(orders, customers), lines), payments), reviews)
+    measured = with_lines(of_known_customers(orders, customers), lines)
+    return with_keys(_with_reviews(_with_payments(measured, payments), reviews))
 
 
-def keyed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders of known customers, with their dimension keys and whether they arrived by the promised day."""
+def of_known_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return skew_join(orders, customers.select("customer_id"), "customer_id", "left_semi")
+
+
+def with_keys(orders: DataFrame) -> DataFrame:
+    """Add the dimension keys and whether the order came by the promised day. Keys are wide, so do this last."""
     delay = F.col("delivery_delay_days")
     purchase_day = utc_day("order_purchase_timestamp")
-    return skew_join(orders, customers.select("customer_id"), "customer_id", "left_semi").withColumns(
+    return orders.withColumns(
         {
             "order_key": surrogate_key("order_id"),
             "customer_key": surrogate_key("customer_id"),

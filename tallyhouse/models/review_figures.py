@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import percent, ratio
+from tallyhouse.functions import or_zero, percent, ratio, set_digest
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join
 
@@ -11,9 +11,8 @@ from tallyhouse.operators.joins import skew_join
 def review_figures(lines: DataFrame, reviews: DataFrame, subject: str) -> DataFrame:
     """Review figures per value of the lines' column `subject`, a review counting once per line of its order.
 
-    Lines and reviews are never paired one by one. Both are counted per order and the counts are multiplied.
-    Distinct review ids simply add up across orders, except for the few ids that occur on several orders; only
-    those are carried through the join by name.
+    Lines and reviews are never paired one by one, which would square a bulk order. Both are counted per order
+    and the counts are multiplied. Distinct review ids are added up over the orders, less those counted twice.
     """
     score = F.col("review_score")
     tallies = {
@@ -23,29 +22,58 @@ def review_figures(lines: DataFrame, reviews: DataFrame, subject: str) -> DataFr
         "positive": F.count_if(score >= 4),
         "negative": F.count_if(score <= 2),
     }
-    shared_ids = (
-        reviews.groupBy("review_id")
-        .agg(F.count_distinct("order_id").alias("orders"))
-        .where(F.col("orders") > 1)
-        .select("review_id", F.col("review_id").alias("shared_id"))
-    )
-    per_order = (
-        skew_join(reviews, shared_ids, "review_id", "left")
-        .groupBy("order_id", "shared_id")
-        .agg(*named(ids=F.count_distinct("review_id"), **tallies))
-    )
-    line_counts = lines.groupBy("order_id", subject).agg(F.count("*").cast("double").alias("lines"))
-    paired = {name: F.sum(F.col(name) * F.col("lines")) for name in tallies}
-    own_ids = F.sum(F.when(F.isnull("shared_id"), F.col("ids")).otherwise(0))
-    return (
+    per_order = reviews.groupBy("order_id").agg(*named(ids=F.count_distinct("review_id"), **tallies))
+    line_counts = lines.groupBy("order_id", subject).agg(F.count("*").cast("double").alias("lines")).dropna()
+    paired = (
         skew_join(line_counts, per_order, "order_id")
         .groupBy(subject)
+        .agg(F.sum("ids").alias("ids"), *(F.sum(F.col(name) * F.col("lines")).alias(name) for name in tallies))
+    )
+    return paired.join(_surplus_ids(line_counts, reviews, subject), subject, "left").select(
+        subject,
+        *named(
+            avg_review_score=ratio("points", "scored"),
+            total_reviews=F.col("ids") - or_zero("surplus"),
+            positive_review_pct=percent("positive", "rows"),
+            negative_review_pct=percent("negative", "rows"),
+        ),
+    )
+
+
+def _surplus_ids(line_counts: DataFrame, reviews: DataFrame, subject: str) -> DataFrame:
+    """Per subject, how often a review id reaches it again because the id is on several orders that hold it.
+
+    The most reviewed of an id's orders is its home. Only the other orders' subjects are listed, and then looked
+    up in the home order, so a bulk order isn't listed once per review. Ids on the same orders travel together.
+    """
+    placed = reviews.select("review_id", "order_id")
+    shared = (
+        skew_join(placed.distinct(), placed.groupBy("order_id").count(), "order_id")
+        .groupBy("review_id")
         .agg(
             *named(
-                avg_review_score=ratio(paired["points"], paired["scored"]),
-                total_reviews=own_ids + F.count_distinct("shared_id"),
-                positive_review_pct=percent(paired["positive"], paired["rows"]),
-                negative_review_pct=percent(paired["negative"], paired["rows"]),
+                orders=F.count("*"),
+                order_set=set_digest("order_id"),
+                home=F.max(F.struct("count", "order_id"))["order_id"],
             )
         )
+        .where(F.col("orders") > 1)
+    )
+    away = (
+        skew_join(placed, shared, "review_id")
+        .where(F.col("order_id") != F.col("home"))
+        .groupBy("order_set", "home", "order_id")
+        .agg(F.count_distinct("review_id").alias("ids"))
+    )
+    reached = (
+        skew_join(line_counts, away, "order_id")
+        .groupBy("order_set", "home", "ids", subject)
+        .agg(F.count("*").alias("orders_away"))
+    )
+    at_home = line_counts.withColumnRenamed("order_id", "home")
+    times = F.col("orders_away") + F.isnotnull("lines").cast("long")
+    return (
+        skew_join(reached, at_home, ["home", subject], "left")
+        .groupBy(subject)
+        .agg(F.sum(F.col("ids") * (times - 1)).alias("surplus"))
     )

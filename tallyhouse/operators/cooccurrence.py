@@ -12,15 +12,16 @@ basket can hold a third of everything and is handled in two ways:
 Links between whole profiles stay in that compact form; top partners, link counts and groups are derived from it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import or_zero
+from tallyhouse.functions import or_zero, set_digest
 from tallyhouse.operators.frames import named, rows_of
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ranking import Ranking, top_per_group
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 
 BULK_SIZE = 32
@@ -44,6 +45,11 @@ class Links:
     pairs: DataFrame
     blocks: DataFrame
 
+    def computed(self) -> "Links":
+        """The same links with their pairs worked out once, for deriving several results from them."""
+        pairs, blocks = run_concurrently(self.items.sparkSession, materialize, [self.pairs, self.blocks])
+        return replace(self, pairs=pairs, blocks=blocks)
+
     def top_partners(self, count: int) -> DataFrame:
         """Each `item`'s first `count` partners by `together`, then by name, with their `rank`.
 
@@ -119,14 +125,12 @@ def find_links(contents: DataFrame, bulk_size: int = BULK_SIZE) -> Links:
 
 
 def _describe_items(held: DataFrame) -> DataFrame:
-    """A profile is named by a 128-bit digest of its baskets, so that they never have to be listed."""
     is_bulk = F.isnotnull("size")
-    halves = [F.hex(F.bit_xor(F.when(is_bulk, F.xxhash64(F.lit(seed), "basket")))) for seed in (1, 2)]
     return held.groupBy("item").agg(
         *named(
             baskets=F.count("*"),
             bulk_baskets=F.count("size"),
-            profile=F.concat(F.lit("#"), halves[0], F.lit("-"), halves[1]),
+            profile=set_digest(F.when(is_bulk, F.col("basket"))),
             largest=F.max(F.when(is_bulk, F.struct("size", "basket"))),
         )
     )

@@ -16,7 +16,7 @@ from tallyhouse.plans.incremental import fact_increment
 from tallyhouse.session import run_concurrently
 from tallyhouse.settings import Settings
 from tallyhouse.sources.raw import SOURCE_SCHEMAS, read_source
-from tallyhouse.sources.scratch import fresh_folder
+from tallyhouse.sources.scratch import fresh_folder, materialize
 from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,12 @@ class Warehouse:
     def frames(self, *names: str) -> list[DataFrame]:
         return [self.frame(name) for name in names]
 
+    def precompute(self, *names: str) -> "Warehouse":
+        """Derive unbuilt tables once, into working space, for a job that is about to read them many times."""
+        unbuilt = [name for name in names if not self.table(name).exists()]
+        self._frames.update(zip(unbuilt, run_concurrently(self.spark, materialize, self.frames(*unbuilt))))
+        return self
+
     def part(self, name: str) -> DataFrame:
         """One of the catalog's `PARTS`, from the stored mart that contains it if there is one."""
         mart = next(mart for mart, model in catalog.MARTS.items() if name in model.inputs)

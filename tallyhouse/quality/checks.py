@@ -80,7 +80,7 @@ class NotNull(RowCheck):
 
 @dataclass(frozen=True)
 class Range(RowCheck):
-    """Values, taken to six decimals, lie from `low` to `high`. With `where`, only rows matching that SQL count."""
+    """Values lie from `low` to `high`, to six decimals if `inclusive`. Only rows that match the SQL `where` count."""
 
     name = "range"
     low: float | None = None
@@ -89,9 +89,14 @@ class Range(RowCheck):
     inclusive: bool = True
 
     def offends(self) -> Column:
-        value = F.rint(F.col(self.column) * 1e6) / 1e6
-        low, high = F.lit(self.low), F.lit(self.high)
-        outside = (value < low) | (value > high) if self.inclusive else (value <= low) | (value >= high)
+        def beyond(value: Column) -> Column:
+            low, high = F.lit(self.low), F.lit(self.high)
+            return (value < low) | (value > high) if self.inclusive else (value <= low) | (value >= high)
+
+        outside = beyond(F.col(self.column))
+        if self.inclusive:
+            # Rounding can only bring a value back in. The plain comparison stays because a scan can use it.
+            outside &= beyond(F.rint(F.col(self.column) * 1e6) / 1e6)
         return outside & F.expr(self.where) if self.where else outside
 
 

@@ -82,7 +82,8 @@ def warehouse_checks(spark: SparkSession, raw_dir: str, warehouse_dir: str | Non
 
 def mart_range_checks(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check the stored marts for impossible revenue, rates and scores. Missing marts are built first."""
-    warehouse = Warehouse(spark, raw_dir, warehouse_dir).build_missing(*declarations.MART_RANGES)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
+    warehouse.precompute("fact_orders", "dim_customer").build_missing(*declarations.MART_RANGES)
     outcome = run_checks(warehouse, declarations.MART_RANGES, "mart_range_checks")
     return outcome.frame().select("model", "column_name", "checked_rows", "failures", "status")
 

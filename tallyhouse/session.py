@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full build compiles several times the default of 100 stages.

@@ -5,6 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# On a local disk two defaults cost more than they give when a table has many small files: Hadoop starts a process
+# to set the permissions of each file's checksum twin, and Parquet hands every read to a thread pool.
+LOCAL_DISK_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 
 def literal_path(path: str) -> str:
     """`path` with its wildcard characters escaped, because Spark's readers treat every path as a pattern."""
@@ -22,6 +30,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def parquet_options(self) -> dict[str, str]:
+        """Reader and writer options that suit this folder's file system."""
+        return LOCAL_DISK_OPTIONS if self._fs.getUri().getScheme() == "file" else {}
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 

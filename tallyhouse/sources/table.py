@@ -193,13 +193,14 @@ class Table:
         # By default Spark lists each folder in a task of its own, which takes longer to start than to run.
         set_if_unset(self.spark, LISTING_TASKS, max(self.spark.sparkContext.defaultParallelism, 16))
         schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **self._folder.parquet_options())
         rows = reader.parquet(*(literal_path(f"{self.path}/{folder}") for folder in folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
         write = f"{WRITE_PREFIX}w{uuid4().hex}"
-        layout.arrange(rows).write.parquet(f"{self.path}/{write}", partitionBy=layout.partition_by)
+        writer = layout.arrange(rows).write.options(**self._folder.parquet_options())
+        writer.parquet(f"{self.path}/{write}", partitionBy=layout.partition_by)
         return self._partitions_of(write) if layout.partition_by else [write]
 
     def _partitions_of(self, write: str) -> list[str]:

@@ -22,7 +22,8 @@ def upsert_orders(
     """
 
     def fact_rows(versions: DataFrame, their_lines: DataFrame) -> DataFrame:
-        return fact.with_lines(fact.keyed_orders(staging.orders(versions), customers), their_lines)
+        orders = fact.of_known_customers(staging.orders(versions), customers)
+        return fact.with_keys(fact.with_lines(orders, their_lines))
 
     def merge(newest: DataFrame, batch: Batch) -> None:
         versions = materialize(newest.select(*raw_orders.columns, F.col("update_id").alias("last_update_id")))

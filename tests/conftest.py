@@ -3,8 +3,9 @@ import pytest
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import start_session
 from tallyhouse.settings import EXTRACT_NIGHT, Settings
+from tallyhouse.sources.files import Folder
 from tests.marketplace import odd_marketplace
-from tests.support import write_tables
+from tests.support import Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +26,21 @@ def built(spark, odd_dir, tmp_path_factory):
     """A fully built warehouse over `odd_dir`. Tests must leave its models as they are."""
     root = str(tmp_path_factory.mktemp("warehouse"))
     return Warehouse(spark, odd_dir, root, Settings(built_at=EXTRACT_NIGHT)).build("all")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Arm a job to die once: after it has written files for the named table, before they become part of it."""
+
+    def arm(table_name: str) -> None:
+        create_text = Folder.create_text
+
+        def stopping(folder: Folder, name: str, text: str) -> None:
+            if folder.path.endswith(f"/{table_name}"):
+                monkeypatch.setattr(Folder, "create_text", create_text)
+                raise Stopped(table_name)
+            create_text(folder, name, text)
+
+        monkeypatch.setattr(Folder, "create_text", stopping)
+
+    return arm

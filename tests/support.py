@@ -17,6 +17,10 @@ from tallyhouse import plain_sql
 from tallyhouse.sources.raw import SOURCE_SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for the death of the application in the middle of a job."""
+
+
 def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
