@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import start_of_day
-from tallyhouse.ml.features import constant_model
-from tallyhouse.ml.fitted import Fitted, Quality
+from tallyhouse.ml.fitted import Fitted, Quality, constant_model
 from tallyhouse.operators.frames import named
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize

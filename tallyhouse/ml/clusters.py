@@ -1,13 +1,13 @@
 """Customer segments by k-means on recency and on the logarithms of frequency and spend, each standardised."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ml.fitted import Fitted, Quality
+from tallyhouse.ml.fitted import Fitted, Quality, constant_model
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 
@@ -28,19 +28,26 @@ def fit(figures: DataFrame, clusters: int) -> Fitted:
     stages = [SQLTransformer(statement=LOGARITHMS), VectorAssembler(inputCols=AXES, outputCol="point")]
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")
     stages.append(scaler.fit(PipelineModel(stages).transform(figures)))
-    points = PipelineModel(stages).transform(figures).select("features")
-    attempts = run_concurrently(
-        figures.sparkSession, lambda seed: KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points), SEEDS
-    )
-    best = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
+    spread = float((customers - 1) * stages[-1].std.numNonzeros())
+    if spread:
+        assigner = _best_k_means(PipelineModel(stages).transform(figures).select("features"), clusters)
+        remaining = assigner.summary.trainingCost
+    else:
+        assigner, remaining = constant_model("0", "prediction"), 0.0
 
-    model = PipelineModel([*stages, best])
+    model = PipelineModel([*stages, assigner])
     assigned = model.transform(figures).withColumn("cluster_id", F.col("prediction").cast("long"))
     centres = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("customers"),
         *(F.avg(vector_to_array(F.col("features"))[index]).alias(f"centre_{axis}") for index, axis in enumerate(AXES)),
         *(F.avg(name).alias(f"avg_{name}") for name in ("recency_days", "frequency", "monetary")),
     )
-    spread = float((customers - 1) * stages[-1].std.numNonzeros())
-    quality = Quality("squared distance to the own centre, against one cluster", best.summary.trainingCost, spread)
+    quality = Quality("squared distance to the own centre, against one cluster", remaining, spread)
     return Fitted(assigned.select(*figures.columns, "cluster_id"), {"model": model, "centres": centres}, [quality])
+
+
+def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
+    def attempt(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points)
+
+    return min(run_concurrently(points.sparkSession, attempt, SEEDS), key=lambda model: model.summary.trainingCost)

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import elapsed_days, or_zero, start_of_day
-from tallyhouse.ml.features import constant_model
-from tallyhouse.ml.fitted import Fitted, Quality
+from tallyhouse.ml.fitted import Fitted, Quality, constant_model
 from tallyhouse.models.places import shipments
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join

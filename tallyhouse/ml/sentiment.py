@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ratio, start_of_day
-from tallyhouse.ml.features import constant_model
-from tallyhouse.ml.fitted import Fitted, Quality
+from tallyhouse.ml.fitted import Fitted, Quality, constant_model
 from tallyhouse.models.staging import SENTIMENTS
 from tallyhouse.sources.scratch import materialize
 

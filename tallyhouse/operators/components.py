@@ -1,6 +1,6 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import named, rows_of
@@ -9,11 +9,11 @@ from tallyhouse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label both ends of the text edges (`node`, `neighbour`): a row per `node`, with its `component`.
+    """Label both ends of the edges (`node`, `neighbour`): a row per `node`, with its `component`.
 
-    In each pass every node merges into the node of its neighbourhood with the smallest hash. A fixed share of
-    the nodes disappears per pass, so even a long chain takes a logarithmic number of ever smaller passes.
-    Neighbours are only aggregated, never listed, so a hub is no burden. A node linked only to itself gets no row.
+    In each pass every node merges into a leader nearby, and the edges between leaders make up the next graph.
+    A good share of the nodes disappears each time, so even a long chain takes a logarithmic number of ever
+    smaller passes. Neighbours are only aggregated, never listed. A node linked only to itself gets no row.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     edges = edges.select(rows_of([node, neighbour], named(node=neighbour, neighbour=node)))
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.where(node != neighbour).distinct())
         if edges.isEmpty():
             break
-        merges.append(_leaders(edges, seed=len(merges)))
+        merges.append(materialize(_leaders(edges, seed=len(merges))))
         edges = _merge_and_flip(_merge_and_flip(edges, merges[-1]), merges[-1])
 
     labels = merges.pop() if merges else edges
@@ -33,11 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+    """Every node chooses the strongest among itself and its neighbours, and follows that node's own choice.
 
-    first = F.min(F.least(priority("node"), priority("neighbour")))
-    return edges.groupBy("node").agg(first["id"].alias("leader"))
+    Strength is the order of magnitude of the degree, so a hub absorbs its spokes at once, and then a hash.
+    """
+    strength = F.struct(F.floor(F.log2(F.count("*"))), F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+    strengths = edges.groupBy("neighbour").agg(strength.alias("strength"))
+    options = skew_join(edges, strengths, "neighbour").select("node", "strength").union(strengths)
+    choices = options.groupBy("node").agg(F.max("strength")["neighbour"].alias("choice"))
+    return skew_join(choices, choices.toDF("choice", "leader"), "choice").select("node", "leader")
 
 
 def _merge_and_flip(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -62,12 +62,20 @@ class Warehouse:
             elif name in catalog.TABLES and self.table(name).exists():
                 self._frames[name] = self.table(name).read()
             else:
-                self._frames[name] = self._derive(name)
+                self._frames[name] = self.derive(name)
         return self._frames[name]
 
     def frames(self, *names: str) -> list[DataFrame]:
         return [self.frame(name) for name in names]
 
+    def derive(self, name: str) -> DataFrame:
+        """A model computed from its inputs, even if it has been built."""
+        if name not in catalog.MODELS:
+            raise ValueError(f"There is no model or raw table named {name!r}")
+        model = catalog.MODELS[name]
+        values = vars(self.settings) | {"spark": self.spark}
+        return model.define(*self.frames(*model.inputs), *(values[parameter] for parameter in model.parameters))
+
     def precompute(self, *names: str) -> "Warehouse":
         """Derive unbuilt tables once, into working space, for a job that is about to read them many times."""
         unbuilt = [name for name in names if not self.table(name).exists()]
@@ -120,20 +128,13 @@ class Warehouse:
         """Replace one table and return its stored rows."""
         return self.build(name, full_refresh=True).frame(name)
 
-    def _derive(self, name: str) -> DataFrame:
-        if name not in catalog.MODELS:
-            raise ValueError(f"There is no model or raw table named {name!r}")
-        model = catalog.MODELS[name]
-        values = vars(self.settings) | {"spark": self.spark}
-        return model.define(*self.frames(*model.inputs), *(values[parameter] for parameter in model.parameters))
-
     def _store(self, name: str, built_at: datetime, full_refresh: bool) -> None:
         table, model = self.table(name), catalog.TABLES[name]
         if name in catalog.FACTS and table.exists() and not full_refresh:
             rows = fact_increment(table.read(), *self.frames(*model.inputs), self.settings.lookback_days)
             table.merge(rows.withColumn(BUILD_TIME, F.lit(built_at)), ["order_id"])
         else:
-            table.replace(self._derive(name).withColumn(BUILD_TIME, F.lit(built_at)), model.layout)
+            table.replace(self.derive(name).withColumn(BUILD_TIME, F.lit(built_at)), model.layout)
         log.info("Built %s at %s", name, table.path)
 
     def _forget(self, changed: set[str]) -> None:

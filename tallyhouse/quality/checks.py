@@ -1,5 +1,6 @@
 """The kinds of data check. A check finds what offends it and passes if that is nothing; nulls fail only `NotNull`."""
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -80,7 +81,7 @@ class NotNull(RowCheck):
 
 @dataclass(frozen=True)
 class Range(RowCheck):
-    """Values lie from `low` to `high`, to six decimals if `inclusive`. Only rows that match the SQL `where` count."""
+    """Values lie from `low` to `high`, judged to six decimals. Only rows that match the SQL `where` count."""
 
     name = "range"
     low: float | None = None
@@ -89,14 +90,13 @@ class Range(RowCheck):
     inclusive: bool = True
 
     def offends(self) -> Column:
-        def beyond(value: Column) -> Column:
-            low, high = F.lit(self.low), F.lit(self.high)
-            return (value < low) | (value > high) if self.inclusive else (value <= low) | (value >= high)
-
-        outside = beyond(F.col(self.column))
-        if self.inclusive:
-            # Rounding can only bring a value back in. The plain comparison stays because a scan can use it.
-            outside &= beyond(F.rint(F.col(self.column) * 1e6) / 1e6)
+        under, over = (operator.lt, operator.gt) if self.inclusive else (operator.le, operator.ge)
+        value = F.col(self.column)
+        outside = F.lit(False)
+        for beyond, bound in ((under, self.low), (over, self.high)):
+            if bound is not None:
+                # The rounded comparison forgives floating-point noise; the plain one is what a scan can use.
+                outside |= beyond(value, bound) & beyond(F.rint(value * 1e6) / 1e6, bound)
         return outside & F.expr(self.where) if self.where else outside
 
 
