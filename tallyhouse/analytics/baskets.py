@@ -30,7 +30,8 @@ def companions(basket_contents: DataFrame, count: int) -> DataFrame:
     links = find_links(basket_contents)
     all_baskets = links.held.agg(F.count_distinct("basket")).scalar()
     popularity = links.items.select("item", "baskets")
-    pairs = skew_join(links.top_partners(count).join(popularity, "item"), popularity.toDF("partner", "reach"), "partner")
+    pairs = links.top_partners(count).join(popularity, "item")
+    pairs = skew_join(pairs, popularity.toDF("partner", "reach"), "partner")
     confidence = ratio("together", "baskets")
     return pairs.select(
         F.col("item").alias("product_id"),

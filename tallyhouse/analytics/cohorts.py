@@ -15,7 +15,8 @@ from tallyhouse.quality.guards import require_columns
 
 MONTHS_FOLLOWED = 12
 LTV_TARGET_FACTOR = 1.2
-COHORT_MEANS = ("customer_ltv", "avg_orders_per_customer", "avg_review_score", "loyal_pct", "repeat_pct", "one_time_pct")
+SEGMENT_SHARES = ("loyal_pct", "repeat_pct", "one_time_pct")
+COHORT_MEANS = ("customer_ltv", "avg_orders_per_customer", "avg_review_score", *SEGMENT_SHARES)
 
 
 def detail(cohorts: DataFrame, since: date) -> DataFrame:

@@ -111,11 +111,12 @@ def active_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(*named(orders=F.count("*"), buyers=F.hll_sketch_agg("customer_id", SKETCH_PRECISION)))
     )
     by_month, by_state = F.grouping("month_date") == 0, F.grouping("customer_state") == 0
+    levels = [(by_month & by_state, "month_state"), (by_month, "month"), (by_state, "state")]
     return (
         cells.cube("month_date", "customer_state")
         .agg(
             *named(
-                level=first_match([(by_month & by_state, "month_state"), (by_month, "month"), (by_state, "state")], "total"),
+                level=first_match(levels, "total"),
                 orders=F.sum("orders"),
                 approx_customers=F.hll_sketch_estimate(F.hll_union_agg("buyers")),
             )

@@ -18,6 +18,11 @@ LAST_CURVE_COHORT = date(2017, 6, 1)
 LAST_REVENUE_COHORT = date(2017, 3, 1)
 
 
+def _fact_and_customers(spark: SparkSession, raw_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
+    return warehouse.frame("fact_orders"), warehouse.attributes("dim_customer")
+
+
 def kpi_overview(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give the headline figures over delivered orders, and the period they cover."""
     return overview.headline(Warehouse(spark, raw_dir, warehouse_dir).frame("fact_orders"))
@@ -25,7 +30,7 @@ def kpi_overview(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
 
 def kpi_scorecard(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare the six main indicators with their targets."""
-    return overview.scorecard(*Warehouse(spark, raw_dir, warehouse_dir).frames("fact_orders", "stg_customers"))
+    return overview.scorecard(*_fact_and_customers(spark, raw_dir, warehouse_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -91,19 +96,21 @@ def summary_metrics_export(
 def top_categories(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, count: int = 15) -> DataFrame:
     """List the categories whose delivered orders are worth most."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    return sales.top_categories(*warehouse.frames("fact_orders", "stg_order_items", "stg_products"), count)
+    fact, lines = warehouse.frames("fact_orders", "stg_order_items")
+    return sales.top_categories(fact, lines, warehouse.attributes("dim_product"), count)
 
 
 def monthly_category_state(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give delivered sales by month, category and state without going through a mart."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    star = warehouse.frames("fact_orders", "stg_customers", "stg_order_items", "stg_products")
-    return sales.by_month_category_and_state(*star)
+    fact, lines = warehouse.frames("fact_orders", "stg_order_items")
+    buyers, products = warehouse.attributes("dim_customer"), warehouse.attributes("dim_product")
+    return sales.by_month_category_and_state(fact, buyers, lines, products)
 
 
 def sales_by_state(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the customer states by delivered revenue."""
-    return sales.by_state(*Warehouse(spark, raw_dir, warehouse_dir).frames("fact_orders", "stg_customers"))
+    return sales.by_state(*_fact_and_customers(spark, raw_dir, warehouse_dir))
 
 
 def english_category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -180,7 +187,7 @@ def rfm_segments(
 
 def approx_active_customers(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the distinct buyers per month and state, which can't be added up from the sales marts."""
-    return customers.active_customers(*Warehouse(spark, raw_dir, warehouse_dir).frames("fact_orders", "stg_customers"))
+    return customers.active_customers(*_fact_and_customers(spark, raw_dir, warehouse_dir))
 
 
 def cohort_detail(
@@ -249,7 +256,7 @@ def cohort_recommendations(spark: SparkSession, raw_dir: str, warehouse_dir: str
 
 def person_retention(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure retention by person, so that a buyer who returns under a new account isn't counted as lost."""
-    return cohorts.person_retention(*Warehouse(spark, raw_dir, warehouse_dir).frames("fact_orders", "stg_customers"))
+    return cohorts.person_retention(*_fact_and_customers(spark, raw_dir, warehouse_dir))
 
 
 def data_health(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -269,14 +276,15 @@ def delivery_buckets(spark: SparkSession, raw_dir: str, warehouse_dir: str | Non
 
 def delivery_days_percentiles(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of delivery time in each state."""
-    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    return operations.delivery_percentiles(*warehouse.frames("fact_orders", "stg_customers"))
+    return operations.delivery_percentiles(*_fact_and_customers(spark, raw_dir, warehouse_dir))
 
 
 def delivery_distance(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how delivery time and lateness depend on the distance from seller to customer."""
-    names = ("fact_orders", "stg_order_items", "stg_customers", "stg_sellers", "geolocation_raw")
-    return operations.delivery_by_distance(*Warehouse(spark, raw_dir, warehouse_dir).frames(*names))
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
+    fact, lines, geolocation = warehouse.frames("fact_orders", "stg_order_items", "geolocation_raw")
+    buyers, sellers = warehouse.attributes("dim_customer"), warehouse.attributes("dim_seller")
+    return operations.delivery_by_distance(fact, lines, buyers, sellers, geolocation)
 
 
 def _basket_contents(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 -- uses: basket_products
-with recursive shelves as (select distinct order_id, stored_category from basket_products where stored_category notnull),
+with recursive shelves as (
+    select distinct order_id, stored_category from basket_products where stored_category notnull
+),
 subsets(order_id, members) as (
     select order_id, [stored_category] from shelves
     union all

@@ -7,7 +7,8 @@ with spots as (
 ),
 trips as (
     select delivery_days, overdue,
-           2 * 6371 * asin(sqrt(sin((a.phi - b.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2)) as km
+           sin((a.phi - b.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2 as haversine,
+           2 * 6371 * asin(sqrt(haversine)) as km
     from (select distinct order_id, seller_id from order_items_raw)
     join sellers_raw using (seller_id)
     join wide_orders using (order_id)

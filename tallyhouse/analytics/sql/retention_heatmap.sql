@@ -2,7 +2,8 @@
 with grid as (
     select *
     from (
-        select strftime(cohort_month, '%Y-%m') as cohort_month_name, 'm' || months_since_cohort as age, retention_rate_pct
+        select strftime(cohort_month, '%Y-%m') as cohort_month_name,
+               'm' || months_since_cohort as age, retention_rate_pct
         from mart_customer_retention
         where year(cohort_month) >= 2017
     )

@@ -29,7 +29,9 @@ SERVICE_COUNTS = (
 DAILY_MEANS = ("avg_order_value", "avg_review_score", "avg_delivery_days", "avg_installments")
 
 
-def daily(fact: DataFrame, calendar: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def daily(
+    fact: DataFrame, calendar: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame
+) -> DataFrame:
     """Sales and service figures per `DAILY_GRAIN`, for orders that weren't canceled on the calendar's days.
 
     Instead of repeating an order per line, its lines are counted per category and tier and the count is used

@@ -14,7 +14,8 @@ with signals as (
     ) history(customer_id, idle, n, n_was, v, v_was, stars, late, called_off)
 )
 select * exclude (idle),
-       list_dot_product([35, 20, 20, 15, 5, 5]::double[], [*columns('_risk_score$')]::double[]) / 100 as churn_risk_score,
+       list_dot_product([35, 20, 20, 15, 5, 5]::double[], [*columns('_risk_score$')]::double[]) / 100
+           as churn_risk_score,
        churn_risk_score / 100 as churn_probability,
        ['Healthy', 'Low Risk', 'Medium Risk', 'High Risk', 'Critical Risk']
            [1 + least(floor(churn_risk_score / 20), 4)::int] as churn_risk_segment,

@@ -1,7 +1,8 @@
 -- uses: mart_customer_retention_quarterly
 with priced as (
     select *, retention_rate_pct as kept,
-           if(customer_state in ('SP', 'RJ', 'MG'), 60, if(customer_state in ('PR', 'SC', 'RS'), 50, 40))::double as cac,
+           if(customer_state in ('SP', 'RJ', 'MG'), 60, if(customer_state in ('PR', 'SC', 'RS'), 50, 40))::double
+               as cac,
            round(ltv_to_date / cac, 12) as times
     from mart_customer_retention_quarterly
 )

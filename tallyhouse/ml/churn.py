@@ -7,11 +7,10 @@ Order statuses are never used: the tables hold only their final value, which may
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import start_of_day
@@ -67,11 +66,21 @@ def fit(fact: DataFrame, reviews: DataFrame, cut_off: date, horizon_days: int) -
     else:
         stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=0.003)]
         model = Pipeline(stages=stages).fit(earlier)
-        scored = model.transform(current).withColumn("churn_probability", vector_to_array(F.col("probability"))[1])
+        scored = current.withColumn("churn_probability", _probability(model.stages[-1]))
     predictions = scored.select("customer_id", "days_since_last_order", "churned", "churn_probability")
     return Fitted(predictions, {"model": model}, _quality(scored))
 
 
+def _probability(regression: LogisticRegressionModel) -> Column:
+    """The fitted formula as a plain expression.
+
+    `transform` would send the model to the executors together with its training session, which can't be
+    serialised once anyone has used an `Observation` on it.
+    """
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, regression.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
+
+
 def _quality(scored: DataFrame) -> list[Quality]:
     def area_under_roc(score: str) -> float:
         ranked = scored.select(F.col(score).cast("double").alias("rawPrediction"), "label")

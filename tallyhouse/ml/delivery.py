@@ -78,6 +78,7 @@ def fit(
 
     # An order that is recorded as delivered before it was bought can be both; it must not teach its own answer.
     examples = orders.where(F.col("is_past") & ~F.col("is_future"))
+    # The exact median needs only a count per value, and there are no more values than days in a year.
     median = examples.agg(F.median("delivery_days")).first()[0]
     model = constant_model("double(0)", "predicted_days") if median is None else _train(examples, list(features))
     predictions = model.transform(orders.where("is_future")).select("order_id", "delivery_days", "predicted_days")

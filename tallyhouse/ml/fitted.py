@@ -10,13 +10,11 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import literal_frame
+from tallyhouse.operators.frames import report_frame
 from tallyhouse.session import run_concurrently
 
 log = logging.getLogger(__name__)
 
-QUALITY_SCHEMA = "metric string, model double, baseline double"
-
 
 class Quality(NamedTuple):
     """A measure of the model beside the same measure of the simplest alternative; None if it can't be taken."""
@@ -37,7 +35,7 @@ class Fitted:
     def save(self, folder: str) -> "Fitted":
         """Write each part to `<folder>/<name>` and the quality report to `<folder>/quality`, tables as Parquet."""
         spark = self.predictions.sparkSession
-        parts = {**self.parts, "quality": literal_frame(spark, self.quality, QUALITY_SCHEMA).coalesce(1)}
+        parts = {**self.parts, "quality": report_frame(spark, Quality, self.quality).coalesce(1)}
 
         def save_part(name: str) -> None:
             if isinstance(parts[name], DataFrame):

@@ -62,7 +62,11 @@ def delivery_days_model(
 
 
 def product_recommendations(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, cut_off: date = date(2018, 7, 19), count: int = 5
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    cut_off: date = date(2018, 7, 19),
+    count: int = 5,
 ) -> DataFrame:
     """Pick products for each customer that they don't own yet, for cross-sell and win-back mailings."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)

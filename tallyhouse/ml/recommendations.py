@@ -67,10 +67,11 @@ def fit(fact: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, c
 def _neighbours(history: DataFrame, buyers: DataFrame) -> DataFrame:
     """Each product's nearest neighbours and their share of its links. Who buys a lot says little about each item."""
     product, anchor = F.col("product_id"), F.col("anchor")
+    both_directions = rows_of(named(product_id=product, neighbour=anchor), named(product_id=anchor, neighbour=product))
     links = (
         skew_join(history, buyers, "customer_id")
         .where(product != anchor)
-        .select(rows_of(named(product_id=product, neighbour=anchor), named(product_id=anchor, neighbour=product)), "owned")
+        .select(both_directions, "owned")
         .groupBy("product_id", "neighbour")
         .agg(F.sum(F.rint(UNIT / F.sqrt("owned"))).alias("weight"))
     )

@@ -25,6 +25,10 @@ from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 
 BULK_SIZE = 32
+ITEMS_PER_SALT = 1024
+
+# What all items of a profile have in common.
+TRAITS = ("profile", "bulk_baskets", "largest")
 
 
 @dataclass(frozen=True)
@@ -34,10 +38,10 @@ class Links:
     Attributes:
         held: `basket` and `item`, each combination once.
         items: Per `item`, the number of its `baskets`, of its `bulk_baskets`, and its `profile` if it has any.
-        pairs: Linked `item` and `partner` that share an ordinary basket, both ways round, with how many of their
-            baskets are `in_bulk`.
-        blocks: `profile` and `partner_profile` whose items are all linked by bulk baskets alone, both ways
-            round. A profile with two bulk baskets is its own partner.
+        pairs: Linked `item` and `partner` that share an ordinary basket, in both directions, with how many of
+            their baskets are `in_bulk`.
+        blocks: `profile` and `partner_profile` whose items are all linked by bulk baskets alone, in both
+            directions. A profile with two bulk baskets is its own partner.
     """
 
     held: DataFrame
@@ -111,16 +115,9 @@ def find_links(contents: DataFrame, bulk_size: int = BULK_SIZE) -> Links:
     items = materialize(_describe_items(held))
 
     recurring = skew_join(held, items.where(F.col("baskets") >= 2), "item")
-    traits = ("profile", "bulk_baskets", "largest")
-    in_bulk = recurring.where(F.isnotnull("size")).select("basket", *traits).distinct()
-    prefix = in_bulk.where(F.col("basket") != F.col("largest.basket")).select("basket", F.struct(*traits))
-    meetings = (
-        skew_join(prefix.toDF("basket", "a"), prefix.toDF("basket", "b"), "basket")
-        .where(F.col("a.profile") < F.col("b.profile"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("met"))
-    )
-    ordinary = _ordinary_pairs(recurring.where(F.isnull("size")).select("basket", F.struct("item", *traits).alias("a")))
+    in_bulk = recurring.where(F.isnotnull("size")).select("basket", "size", *TRAITS).distinct()
+    meetings = _profile_meetings(in_bulk)
+    ordinary = _ordinary_pairs(recurring.where(F.isnull("size")))
     return Links(held, items, _pairs(ordinary, meetings, in_bulk), _blocks(items, meetings, in_bulk))
 
 
@@ -136,8 +133,23 @@ def _describe_items(held: DataFrame) -> DataFrame:
     )
 
 
-def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("a")).alias("members"))
+def _profile_meetings(in_bulk: DataFrame) -> DataFrame:
+    """In how many baskets, the largest of neither, two profiles `met`. Salt spreads a large basket over tasks."""
+    prefix = in_bulk.where(F.col("basket") != F.col("largest.basket"))
+    salts = F.ceil(F.col("size") / ITEMS_PER_SALT)
+    left = prefix.select("basket", *named(a=F.struct(*TRAITS), salt=F.pmod(F.xxhash64("profile"), salts)))
+    right = prefix.select("basket", *named(b=F.struct(*TRAITS), salt=F.explode(F.sequence(F.lit(0), salts - 1))))
+    return (
+        skew_join(left, right, ["basket", "salt"])
+        .where(F.col("a.profile") < F.col("b.profile"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("met"))
+    )
+
+
+def _ordinary_pairs(held: DataFrame) -> DataFrame:
+    """In how many ordinary baskets two items lie. No list here is longer than the bulk size."""
+    baskets = held.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("item", *TRAITS))).alias("members"))
     return (
         baskets.select("members", F.posexplode("members").alias("index", "a"))
         .select("a", F.explode(F.slice("members", F.col("index") + 2, F.size("members"))).alias("b"))

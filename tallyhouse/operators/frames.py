@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import get_args, get_type_hints
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+
+REPORT_TYPES = {str: StringType(), int: LongType(), float: DoubleType()}
 
 
 def named(**columns: Column) -> list[Column]:
@@ -29,3 +32,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def report_frame(spark: SparkSession, kind: type[tuple], records: Iterable[tuple]) -> DataFrame:
+    """Named tuples as a `literal_frame`, with the columns and types of their class's annotations."""
+    schema = StructType()
+    for name, annotation in get_type_hints(kind).items():
+        schema.add(name, REPORT_TYPES[next(iter(get_args(annotation)), annotation)])
+    return literal_frame(spark, records, schema)

@@ -7,10 +7,11 @@ from tallyhouse.functions.dates import MICROS_PER_DAY
 from tallyhouse.models.fact import order_fact
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Table
 
 
 def fact_increment(
-    stored: DataFrame,
+    stored: Table,
     orders: DataFrame,
     customers: DataFrame,
     lines: DataFrame,
@@ -22,10 +23,11 @@ def fact_increment(
 
     Changes to older orders are missed until a full refresh. The mark becomes a literal so that it reaches the
     scan, and lines, payments and reviews are cut down to the new orders before they are aggregated. A stored
-    fact without any purchase time has no mark, and every order is taken.
+    fact without any purchase time has no mark, and every dated order is taken.
     """
     purchased = F.col("order_purchase_timestamp")
-    mark = stored.agg(F.unix_micros(F.max(purchased))).first()[0]
+    mark = stored.read_last_day().agg(F.unix_micros(F.max(purchased))).first()[0]
+    orders = orders.where(purchased.isNotNull())
     if mark is not None:
         orders = orders.where(purchased > F.timestamp_micros(F.lit(mark - lookback_days * MICROS_PER_DAY)))
     new_ids = orders.select("order_id")

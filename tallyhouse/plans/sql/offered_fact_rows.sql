@@ -3,7 +3,8 @@
 select v.order_id, customer_id, order_status,
        make_timestamp(epoch_us(order_purchase_timestamp))::date as order_purchase_date, order_delivered_customer_date,
        (select ifnull(sum(amount), 0)::double from exact_lines where order_id = v.order_id) as total_order_value,
-       (select ifnull(sum(payment_value::decimal(20, 2)), 0)::double from order_payments_raw where order_id = v.order_id)
+       (select ifnull(sum(payment_value::decimal(20, 2)), 0)::double
+           from order_payments_raw where order_id = v.order_id)
            as total_payment_value,
        (select avg(review_score) from order_reviews_raw where order_id = v.order_id) as review_score,
        run::bigint as written_in_run,

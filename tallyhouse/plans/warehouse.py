@@ -87,6 +87,10 @@ class Warehouse:
         mart = next(mart for mart, model in catalog.MARTS.items() if name in model.inputs)
         return self.frame(mart if self.table(mart).exists() else name)
 
+    def attributes(self, dimension: str) -> DataFrame:
+        """A dimension for a caller that needs none of its figures: the stored table, or else its staging view."""
+        return self.frame(dimension if self.table(dimension).exists() else catalog.DIMENSIONS[dimension].inputs[0])
+
     def read(self, name: str, limit: int | None = None) -> DataFrame:
         """The rows of a stored table, or some of them. Raises `MissingTableError` if it hasn't been built."""
         rows = self.table(name).read()
@@ -131,7 +135,7 @@ class Warehouse:
     def _store(self, name: str, built_at: datetime, full_refresh: bool) -> None:
         table, model = self.table(name), catalog.TABLES[name]
         if name in catalog.FACTS and table.exists() and not full_refresh:
-            rows = fact_increment(table.read(), *self.frames(*model.inputs), self.settings.lookback_days)
+            rows = fact_increment(table, *self.frames(*model.inputs), self.settings.lookback_days)
             table.merge(rows.withColumn(BUILD_TIME, F.lit(built_at)), ["order_id"])
         else:
             table.replace(self.derive(name).withColumn(BUILD_TIME, F.lit(built_at)), model.layout)

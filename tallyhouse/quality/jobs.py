@@ -37,7 +37,8 @@ def _kept(warehouse: Warehouse, name: str, failures: DataFrame) -> DataFrame:
 def dq_not_null(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the nulls in every source column that has to be filled."""
     outcome = run_checks(Warehouse(spark, raw_dir, warehouse_dir), source_audit.required_columns(), "dq_not_null")
-    return outcome.frame().select(F.col("model").alias("table_name"), "column_name", "checked_rows", "failures", "status")
+    results = outcome.frame().withColumnRenamed("model", "table_name")
+    return results.select("table_name", "column_name", "checked_rows", "failures", "status")
 
 
 def dq_duplicate_keys(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -40,7 +40,9 @@ def _declared(kind: type[Kind]) -> Iterator[tuple[str, str, Kind]]:
 
 def required_columns() -> Suite:
     """The not-null checks of the sources, and those of staging that are about a column of the source."""
-    suite = {table: [check for check in checks if isinstance(check, NotNull)] for table, checks in SOURCE_CHECKS.items()}
+    suite = {
+        table: [check for check in checks if isinstance(check, NotNull)] for table, checks in SOURCE_CHECKS.items()
+    }
     for table, _, check in _declared(NotNull):
         if check.column in RAW_SCHEMAS[table].names and check not in suite[table]:
             suite[table].append(check)

@@ -26,7 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full build compiles several times the default of 100 stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording call sites, and describing the plan anew after every stage, take longer than small stages run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

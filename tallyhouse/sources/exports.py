@@ -19,8 +19,6 @@ WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     "parquet": lambda rows, path: rows.write.parquet(path),
 }
 
-BACKUP_SCHEMA = "table_name string, path string, row_count bigint, distinct_rows bigint, null_cells bigint, error string"
-
 
 class Backup(NamedTuple):
     """Where a table was backed up and what restoring it gave, or why that failed."""
@@ -49,7 +47,7 @@ def export(rows: DataFrame, folder: str, name: str, formats: Iterable[str] = tup
 def back_up(
     spark: SparkSession, read: Callable[[str], DataFrame], tables: Iterable[str], root: str, data_set: str
 ) -> list[Backup]:
-    """Write each table to `<root>/<data_set>/<table>/` as gzip CSV, then restore it and measure the result.
+    """Write each table to `<root>/<data_set>/<table>/` as gzip CSV, and prove that restoring gives its rows back.
 
     A table that fails is reported with its error and doesn't stop the others.
     """
@@ -57,9 +55,7 @@ def back_up(
     def back_up_table(name: str) -> Backup:
         path = f"{root}/{data_set}/{name}"
         try:
-            rows = read(name)
-            write_csv(rows, path, compression="gzip")
-            return Backup(name, path, *_measure(read_csv(spark, path, rows.schema)))
+            return Backup(name, path, *_write_and_restore(read(name), path))
         except Exception as error:
             log.warning("Could not back up %s: %s", name, summarize(error))
             return Backup(name, path, error=summarize(error))
@@ -67,7 +63,15 @@ def back_up(
     return run_concurrently(spark, back_up_table, tables)
 
 
-def _measure(rows: DataFrame) -> tuple[int, int, int]:
-    nulls = sum(F.isnull(name).cast("long") for name in rows.columns)
-    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    return copies.agg(or_zero(F.sum("_copies")), F.count("*"), or_zero(F.sum(nulls * F.col("_copies")))).first()
+def _write_and_restore(rows: DataFrame, path: str) -> list[int]:
+    """The restored rows, distinct rows and null cells. The sum of the rows' hashes must equal the source's."""
+    nulls = [F.isnull(name).cast("long") for name in rows.columns]
+    row_hash = F.xxhash64(*rows.columns, *nulls).cast("decimal(28, 0)")
+    write_csv(rows, path, compression="gzip")
+
+    restored = read_csv(rows.sparkSession, path, rows.schema).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    row_count, null_cells, checksum = (or_zero(F.sum(each * F.col("_copies"))) for each in (1, sum(nulls), row_hash))
+    *measures, restored_checksum = restored.agg(row_count, F.count("*"), null_cells, checksum).first()
+    if restored_checksum != rows.agg(or_zero(F.sum(row_hash))).first()[0]:
+        raise ValueError("the restored rows differ from those that were written")
+    return measures

@@ -1,6 +1,7 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
 import re
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -68,9 +69,12 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def new_transient_folder(self) -> str:
-        """Make a folder under a new name, have it removed when the application ends, and return its path."""
+    def new_transient_folder(self, cleanup: ExitStack | None = None) -> str:
+        """Make a folder under a new name and return its path. It is removed with `cleanup`, or else at exit."""
         name = f"transient-{uuid4().hex}"
         self._fs.mkdirs(self._locate(name))
-        self._fs.deleteOnExit(self._locate(name))
+        if cleanup is None:
+            self._fs.deleteOnExit(self._locate(name))
+        else:
+            cleanup.callback(self._fs.delete, self._locate(name), True)
         return f"{self.path}/{name}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money_sum, or_zero
-from tallyhouse.operators.frames import literal_frame, named, union_all
+from tallyhouse.operators.frames import literal_frame, named, report_frame, union_all
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.checks import NotNull
 from tallyhouse.quality.declarations import SOURCE_CHECKS
@@ -58,7 +58,7 @@ def backup_tables(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
     """Back up the raw tables as gzip CSV, restore each, and report what came back; nulls for a failed table."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     backups = exports.back_up(spark, warehouse.frame, RAW_SCHEMAS, warehouse.new_output_folder("backups"), "raw")
-    return literal_frame(spark, backups, exports.BACKUP_SCHEMA).drop("path", "error")
+    return report_frame(spark, exports.Backup, backups).drop("path", "error")
 
 
 def raw_table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

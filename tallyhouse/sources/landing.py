@@ -80,10 +80,15 @@ def records_by_table(files: DataFrame) -> dict[str, DataFrame]:
     )
     records = materialize(csv_text.split_records(headed).withColumn("record", csv_text.fields("record")))
     is_header = F.col("record_number") == 0
-    headings = records.where(is_header).select("table_name", F.posexplode("names").alias("position", "name"))
+    headings = (
+        records.where(is_header)
+        .select("table_name", F.posexplode("names").alias("position", "name"))
+        .groupBy("table_name", "name")
+        .agg(F.min("position").alias("position"))
+    )
 
     columns = defaultdict(list)
-    for table_name, name, _ in sorted(headings.groupBy("table_name", "name").min().collect(), key=lambda row: row[::-1]):
+    for _, name, table_name in sorted(headings.select("position", "name", "table_name").collect()):
         position = F.nullif(F.array_position("names", name), F.lit(0)).cast("int")
         columns[table_name].append(F.try_element_at("record", position).alias(name))
     return {

@@ -113,8 +113,9 @@ def read_source(spark: SparkSession, raw_dir: str, name: str, *, as_found: bool
     loaded = Table(spark, f"{raw_dir}/{name}").read()
     if as_found:
         return loaded
-    unparsed = [field for field in schema if (field.name, "string") in loaded.dtypes]
-    return loaded.withColumns({field.name: typed(field.name, field.dataType) for field in unparsed}).select(schema.names)
+    texts = {column for column, kind in loaded.dtypes if kind == "string"}
+    parsed = {field.name: typed(field.name, field.dataType) for field in schema if field.name in texts}
+    return loaded.withColumns(parsed).select(schema.names)
 
 
 def stream_source(spark: SparkSession, raw_dir: str, name: str, files_per_batch: int) -> DataFrame:

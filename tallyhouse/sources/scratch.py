@@ -1,12 +1,17 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Folder, literal_path
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -25,13 +30,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def working_space() -> Iterator[None]:
+    """Remove what this thread materializes inside the block when the block ends, as an endless stream must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage, in a way that survives the loss of any executor.
 
     The rows go to Parquet rather than to an RDD checkpoint, so that later steps still prune columns and are
-    planned with the true size. The files last until the application ends.
+    planned with the true size. The files last as long as the `working_space` they are made in, or the application.
     """
     spark = frame.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).new_transient_folder()}/rows"
+    path = f"{Folder(spark, shared_folder(spark)).new_transient_folder(_cleanup.get())}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))

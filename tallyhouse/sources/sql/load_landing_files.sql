@@ -1,7 +1,8 @@
 -- uses: judged_files
 select file_id, table_name, file_hash, status, if(status = 'SUCCESS', records, 0) as rows_loaded,
        status = 'SUCCESS'
-           and row_number() over (partition by table_name, status order by arrived_at desc, file_id desc) = 1 as is_current
+           and row_number() over (partition by table_name, status order by arrived_at desc, file_id desc) = 1
+               as is_current
 from (
     select *,
            case when exists (select 1 from load_metadata m

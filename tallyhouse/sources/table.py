@@ -11,6 +11,7 @@ may remove. A table has one writing application at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from threading import Lock
@@ -50,8 +51,9 @@ class Layout:
         keys = [self.partition_by, *self.cluster_by] if self.partition_by else list(self.cluster_by)
         if not keys:
             return rows
-        # A range never splits equal keys, so a hash of the row breaks up a hot combination of them.
-        ranges = [*keys, F.xxhash64(*rows.columns)]
+        # A range never splits equal keys, so a hash of the row breaks up a hot combination of them. Doubles are
+        # left out: a mean can differ in its last digit when a lost task is rerun, and the row must not move.
+        ranges = [*keys, F.xxhash64(*(name for name, kind in rows.dtypes if kind != "double"))]
         if self.partition_by:
             # Opening a file per partition is work that coalescing by bytes doesn't see, so the count is fixed.
             ranges.insert(0, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -83,6 +85,14 @@ class _Commit:
         return batch is not None and batch.number <= self.last_batches.get(batch.feed, -1)
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rsplit("=", 1)[-1])
+
+
 class Table:
     """The table stored at `path`. Every change either happens whole or leaves the table as it was."""
 
@@ -96,15 +106,18 @@ class Table:
     def exists(self) -> bool:
         return self._latest() is not None
 
-    def has_taken(self, batch: Batch) -> bool:
-        commit = self._latest()
-        return commit is not None and commit.includes(batch)
-
     def read(self) -> DataFrame:
         """The rows as of now. Later changes to the table don't affect the returned frame."""
         commit = self._required()
         return self._scan(commit, commit.folders)
 
+    def read_last_day(self) -> DataFrame:
+        """The rows of the latest day of a table that is partitioned by a date. No other day is even listed."""
+        commit = self._required()
+        dated = [folder for folder in commit.folders if _partition_value(folder) != NULL_PARTITION]
+        last = max(map(_partition_value, dated), default=None)
+        return self._scan(commit, [folder for folder in dated if _partition_value(folder) == last])
+
     def folders(self) -> list[str]:
         """The folders, relative to the table, that hold its current rows."""
         return self._required().folders
@@ -180,7 +193,7 @@ class Table:
         partition = F.coalesce(F.col(commit.partition_by).cast("string"), F.lit(NULL_PARTITION))
         leaving = self._scan(commit, commit.folders).join(keys, keys.columns, "left_semi")
         touched = {value for (value,) in leaving.select(partition).union(rows.select(partition)).distinct().collect()}
-        return [folder for folder in commit.folders if unquote(folder.rsplit("=", 1)[-1]) in touched]
+        return [folder for folder in commit.folders if _partition_value(folder) in touched]
 
     def _require_columns(self, commit: _Commit, rows: DataFrame, allow_more: bool = False) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(commit.schema)}
@@ -193,7 +206,9 @@ class Table:
         # By default Spark lists each folder in a task of its own, which takes longer to start than to run.
         set_if_unset(self.spark, LISTING_TASKS, max(self.spark.sparkContext.defaultParallelism, 16))
         schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self._folder.parquet_options())
+        reader = self.spark.read.schema(schema).options(**self._folder.parquet_options())
+        if commit.partition_by:
+            reader = reader.option("basePath", self.path)
         rows = reader.parquet(*(literal_path(f"{self.path}/{folder}") for folder in folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
@@ -207,8 +222,16 @@ class Table:
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _latest(self) -> _Commit | None:
-        commits = [name for name in self._folder.names("_commits") if name.endswith(".json")]
-        return _Commit(**json.loads(self._folder.read_text(f"_commits/{commits[-1]}"))) if commits else None
+        """Versions have no gaps, so a few probes find the last, even among the commits of months of streaming."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(version)))) if version else None
 
     def _required(self) -> _Commit:
         commit = self._latest()
@@ -223,4 +246,4 @@ class Table:
         if batch is not None:
             last_batches = last_batches | {batch.feed: batch.number}
         commit = _Commit(version, schema.jsonValue(), layout.partition_by, [*layout.cluster_by], folders, last_batches)
-        self._folder.create_text(f"_commits/{version:010d}.json", json.dumps(asdict(commit)))
+        self._folder.create_text(_commit_file(version), json.dumps(asdict(commit)))

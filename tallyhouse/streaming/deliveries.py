@@ -4,29 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions import or_zero
 from tallyhouse.operators.frames import named
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import landing
 from tallyhouse.sources.ledger import CONTENT_KEY, SUCCESS, Ledger
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
 from tallyhouse.streaming.runtime import Feed
 
 
-def load_deliveries(files: DataFrame, ledger: Ledger, contents: Table, feed: Feed) -> StreamingQuery:
+def load_deliveries(files: DataFrame, ledger: Ledger, arrivals: Table, feed: Feed) -> StreamingQuery:
     """Append the records of each new content to its table, and enter the load or the failure in the ledger.
 
-    `contents` gets a row per table and content with the number of its deliveries, unless the ledger showed it as
-    loaded before the stream met it. Tables are written before the ledger, and `contents` tells a replayed batch
-    what was new in it, so that a stop between any two writes neither loses nor doubles a record.
+    Each batch first logs its contents in `arrivals`, marking those that are new. A replayed batch takes that
+    decision from the log instead of making it again, so a stop between any two writes neither loses nor doubles
+    a record. Contents that the ledger showed as loaded before the stream met them are ignored.
     """
 
     def load(delivered: DataFrame, batch: Batch) -> None:
-        if not contents.has_taken(batch):
-            contents.merge(materialize(_tally(delivered, ledger, contents, batch)), CONTENT_KEY, batch)
-        new = contents.read().where(F.col("first_batch") == batch.number)
-        tables = landing.records_by_table(delivered.join(new.where(F.col("status") == SUCCESS), "file_id", "left_semi"))
+        arrivals.append(_arrivals_in(delivered, ledger, arrivals, batch), batch)
+        new = arrivals.read().where(F.col("is_new") & (F.col("batch") == batch.number))
+        sound = new.where(F.col("status") == SUCCESS)
+        tables = landing.records_by_table(delivered.join(sound, "file_id", "left_semi"))
         run_concurrently(
             ledger.spark, lambda name: ledger.table(name).append(tables[name], batch, add_columns=True), tables
         )
@@ -35,23 +33,21 @@ def load_deliveries(files: DataFrame, ledger: Ledger, contents: Table, feed: Fee
     return feed.start(files, "append", load)
 
 
-def _tally(delivered: DataFrame, ledger: Ledger, contents: Table, batch: Batch) -> DataFrame:
-    """The rows of `contents` that this batch adds or changes. Each names the first file with that content."""
-    first_file = F.min(F.struct("first_batch", "file_id", "source_file", "status", "rows_loaded"))
-    sightings = (
-        landing.describe(delivered)
-        .drop("arrived_at")
-        .withColumns({"first_batch": F.lit(batch.number).cast("long"), "new_deliveries": F.lit(1)})
+def contents(arrivals: DataFrame) -> DataFrame:
+    """One row per table and content in the log of arrivals: how often it came, and what became of it."""
+    return arrivals.groupBy(*CONTENT_KEY).agg(
+        *named(deliveries=F.sum("deliveries"), status=F.max("status"), rows_loaded=F.max("rows_loaded"))
     )
-    if contents.exists():
-        sightings = sightings.unionByName(contents.read(), allowMissingColumns=True)
-    else:
-        sightings = sightings.withColumn("deliveries", F.lit(None).cast("long"))
+
+
+def _arrivals_in(delivered: DataFrame, ledger: Ledger, arrivals: Table, batch: Batch) -> DataFrame:
+    first_file = F.min(F.struct("file_id", "source_file", "status", "rows_loaded"))
+    arrived = landing.describe(delivered).groupBy(*CONTENT_KEY).agg(*named(deliveries=F.count("*"), file=first_file))
+    met = arrivals.read().where("is_new") if arrivals.exists() else arrived.limit(0)
     return (
-        sightings.groupBy(*CONTENT_KEY)
-        .agg(*named(first=first_file, added=F.count("new_deliveries"), before=or_zero(F.sum("deliveries"))))
-        .where(F.col("added") > 0)
+        arrived.join(met.select(*CONTENT_KEY, F.lit(True).alias("met")), list(CONTENT_KEY), "left")
         .join(ledger.loaded().withColumn("in_ledger", F.lit(True)), list(CONTENT_KEY), "left")
-        .where((F.col("before") > 0) | F.isnull("in_ledger"))
-        .select(*CONTENT_KEY, (F.col("before") + F.col("added")).alias("deliveries"), "first.*")
+        .where(F.isnotnull("met") | F.isnull("in_ledger"))
+        .select(*CONTENT_KEY, "deliveries", "file.*", F.isnull("met").alias("is_new"))
+        .withColumn("batch", F.lit(batch.number).cast("long"))
     )

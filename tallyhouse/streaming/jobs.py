@@ -8,7 +8,7 @@ since. With an `interval`, like '1 minute', it keeps running.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.ledger import CONTENT_KEY, Ledger
+from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.raw import stream_source
 from tallyhouse.streaming import deliveries, orders, payments, revenue, reviews
 from tallyhouse.streaming.runtime import Feed
@@ -30,10 +30,10 @@ def stream_landing_load(
     """Load delivered CSV files into `streamed/` as they arrive, each content once, and list the contents."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     ledger = Ledger(spark, f"{warehouse.root}/streamed", earlier=warehouse.frame("load_metadata"))
-    contents = warehouse.table("delivered_contents")
-    feed = _feed(warehouse, contents.name, interval)
-    deliveries.load_deliveries(_stream(warehouse, "landing_files"), ledger, contents, feed).awaitTermination()
-    return contents.read().select(*CONTENT_KEY, "deliveries", "status", "rows_loaded")
+    arrivals = warehouse.table("content_arrivals")
+    feed = _feed(warehouse, arrivals.name, interval)
+    deliveries.load_deliveries(_stream(warehouse, "landing_files"), ledger, arrivals, feed).awaitTermination()
+    return deliveries.contents(arrivals.read())
 
 
 def stream_fact_upsert(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import set_if_unset
+from tallyhouse.sources.scratch import working_space
 from tallyhouse.sources.table import Batch
 
 # State is kept per order or review and never expires, so it has to live on disk rather than on the heap.
@@ -33,6 +34,10 @@ class Feed:
     interval: str | None = None
 
     def start(self, rows: DataFrame, output_mode: str, apply: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+        def apply_batch(batch_rows: DataFrame, number: int) -> None:
+            with working_space():
+                apply(batch_rows, Batch(self.name, number))
+
         for key, value in STATE_STORE.items():
             set_if_unset(rows.sparkSession, key, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -40,6 +45,6 @@ class Feed:
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
-            .foreachBatch(lambda batch_rows, number: apply(batch_rows, Batch(self.name, number)))
+            .foreachBatch(apply_batch)
             .start()
         )

@@ -5,6 +5,7 @@ select order_id,
        ifnull(l.v, 0)::double as total_order_value, ifnull(p.v, 0)::double as total_payment_value
 from (select order_id, count(*) as n, ifnull(sum(amount), 0) as v from exact_lines group by all) l
 full join (
-    select order_id, count(*) as n, ifnull(sum(payment_value::decimal(20, 2)), 0) as v from order_payments_raw group by all
+    select order_id, count(*) as n, ifnull(sum(payment_value::decimal(20, 2)), 0) as v
+        from order_payments_raw group by all
 ) p using (order_id)
 where (abs(p.v - l.v) < 0.02) is not true

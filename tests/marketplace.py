@@ -20,8 +20,9 @@ PURCHASE_TIMES = [
 ]
 STATUSES = ["delivered"] * 14 + ["shipped", "canceled", "unavailable", "Delivered", "canceled ", "", None]
 PLACES = [
-    *[("São Paulo", "SP")] * 6, (" SÃO PAULO\t", "sp\N{NO-BREAK SPACE}"), ("campinas", "SP"), ("rio", "RJ"), ("rio", " rj"),
-    ("bonito", "PR"), ("bonito", "BA"), ("", "BA"), ("\N{EM SPACE}", "BA"), (None, "RJ"), ("rio", None), (None, None),
+    *[("São Paulo", "SP")] * 6, (" SÃO PAULO\t", "sp\N{NO-BREAK SPACE}"), ("campinas", "SP"), ("rio", "RJ"),
+    ("rio", " rj"), ("bonito", "PR"), ("bonito", "BA"), ("", "BA"), ("\N{EM SPACE}", "BA"), (None, "RJ"),
+    ("rio", None), (None, None),
 ]
 CATEGORIES = ["casa", "casa", "casa", "Casa", "jardim", "livros", "éter", "zinco", "uncategorized", None]
 ZIP_PREFIXES = ["01310", "01311", "13000", "20000", "40000", "69000", "99999", None]
@@ -59,7 +60,9 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         "products_raw": [_product(dice, f"p{n:02}") for n in range(70)],
         "orders_raw": orders,
         "order_items_raw": _with_repeats(dice, lines),
-        "order_payments_raw": _with_repeats(dice, [row for n in range(445) for row in _payments(dice, f"o{n:03}", lines)]),
+        "order_payments_raw": _with_repeats(
+            dice, [row for n in range(445) for row in _payments(dice, f"o{n:03}", lines)]
+        ),
         "order_reviews_raw": _with_repeats(dice, [_review(dice) for _ in range(450)]),
         "order_updates": _with_repeats(dice, [_update(dice, number) for number in range(150)]),
         "geolocation_raw": _with_repeats(dice, _points(dice)),
@@ -173,10 +176,10 @@ def _update(dice: Random, number: int) -> dict:
 
 
 def _points(dice: Random) -> list[dict]:
-    centres = zip(ZIP_PREFIXES, [(-23.5, -46.6), (-23.6, -46.7), (-22.0, -47.0), (-22.9, -40.2), (-13, -38.5), (-3, -60)])
+    centres = [(-23.5, -46.6), (-23.6, -46.7), (-22.0, -47.0), (-22.9, -40.2), (-13, -38.5), (-3, -60)]
     return [
         {"geolocation_zip_code_prefix": prefix, "geolocation_lat": lat, "geolocation_lng": lng + dice.random() / 3}
-        for prefix, (centre, lng) in centres
+        for prefix, (centre, lng) in zip(ZIP_PREFIXES, centres)
         for lat in (centre, centre + 0.1, centre - 0.3, 30 - centre, None)
     ]
 

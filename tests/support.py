@@ -64,6 +64,11 @@ def rows(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def tuples(frame: DataFrame) -> list[tuple]:
+    """All rows as plain tuples, in the frame's order."""
+    return [tuple(row) for row in frame.collect()]
+
+
 def assert_same_rows(actual: Sequence[Mapping], expected: Sequence[Mapping]) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
 

@@ -9,7 +9,7 @@ from tallyhouse.sources.csv_files import read_csv, scan_lines, write_csv
 from tallyhouse.sources.directory import load_directory, load_file
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.raw import FEED_SCHEMAS, RAW_SCHEMAS, read_source
-from tests.support import Stopped, assert_same_rows, at, configured, rows
+from tests.support import Stopped, assert_same_rows, at, configured, rows, tuples
 
 SELLERS = "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01310,são paulo,SP\ns2,,,\n"
 
@@ -46,7 +46,8 @@ def test_content_is_loaded_once_unless_forced(spark, folders):
     assert entries.schema.simpleString() == FEED_SCHEMAS["load_metadata"].simpleString()
     hashes = [row.file_hash for row in entries.orderBy("load_timestamp").collect()]
     assert hashes == [hashlib.md5(SELLERS.encode()).hexdigest(), None]
-    assert tuple(read_source(spark, raw_dir, "sellers_raw").orderBy("seller_id").first()) == ("s1", "01310", "são paulo", "SP")
+    sellers = sorted(tuples(read_source(spark, raw_dir, "sellers_raw")))
+    assert sellers == [("s1", "01310", "são paulo", "SP"), ("s2", None, None, None)]
 
     (csv_dir / "sellers.csv").write_text(SELLERS + "s3,1,rio,RJ\n")
     assert load_file(spark, csv_dir / "sellers.csv", raw_dir).rows_loaded == 3
@@ -86,7 +87,7 @@ def test_a_windows_extract_under_another_name_with_its_columns_reordered(spark,
     text = '"seller_state",seller_city,seller_zip_code_prefix,seller_id\r\nSP,"two\r\nlines",01,s1\r\n\r\n'
     (csv_dir / "shop [2018].csv").write_bytes(text.encode("utf-8-sig"))
     load_directory(spark, csv_dir, raw_dir, table_names={"shop [2018].csv": "sellers_raw"})
-    assert [tuple(row) for row in read_source(spark, raw_dir, "sellers_raw").collect()] == [("s1", "01", "two\r\nlines", "SP")]
+    assert tuples(read_source(spark, raw_dir, "sellers_raw")) == [("s1", "01", "two\r\nlines", "SP")]
 
 
 def test_missing_extracts_are_errors(spark, folders):
@@ -131,4 +132,12 @@ def test_exports_skip_an_unknown_format_with_a_warning(spark, tmp_path, awkward_
     paths = exports.export(awkward_reviews, str(tmp_path), "report", ["csv", "xlsx", "parquet"])
     assert paths == {"csv": f"{tmp_path}/report.csv", "parquet": f"{tmp_path}/report.parquet"}
     assert "xlsx" in caplog.text
-    assert_same_rows(rows(spark.read.parquet(paths["parquet"])), rows(read_csv(spark, paths["csv"], awkward_reviews.schema)))
+    for exported in (spark.read.parquet(paths["parquet"]), read_csv(spark, paths["csv"], awkward_reviews.schema)):
+        assert_same_rows(rows(exported), rows(awkward_reviews))
+
+
+def test_a_backup_that_would_not_restore_is_reported(spark, tmp_path):
+    """In a table of one column, CSV can't tell a null row from an empty line."""
+    notes = literal_frame(spark, [("a",), (None,)], "note string")
+    (backup,) = exports.back_up(spark, lambda _: notes, ["notes"], str(tmp_path), "raw")
+    assert "differ" in backup.error

@@ -9,7 +9,8 @@ from tests.support import at
 
 
 def apply(spark, expression, kind, values):
-    return [row[0] for row in literal_frame(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    frame = literal_frame(spark, [(value,) for value in values], f"x {kind}")
+    return [result for (result,) in frame.select(expression).collect()]
 
 
 def test_whole_days_are_truncated_toward_zero(spark):
@@ -19,7 +20,7 @@ def test_whole_days_are_truncated_toward_zero(spark):
 
 
 def test_utc_day_turns_at_midnight_also_before_1970(spark):
-    instants = ["2018-01-01 23:59:59.999999", "2018-01-02 00:00:00", "1969-12-31 23:59:59", "9999-12-30 23:59:59.999999"]
+    instants = ["2018-01-01 23:59:59.999999", "2018-01-02", "1969-12-31 23:59:59", "9999-12-30 23:59:59.999999"]
     assert apply(spark, fn.utc_day("x"), "timestamp", map(at, instants)) == [at(text).date() for text in instants]
 
 

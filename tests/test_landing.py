@@ -8,7 +8,7 @@ from tallyhouse.sources import csv_text, jobs, landing
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.raw import FEED_SCHEMAS, read_source
 from tallyhouse.sources.table import Table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, rows
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, rows, tuples
 
 
 def parse_by_hand(text):
@@ -49,7 +49,8 @@ def test_every_short_text_is_read_like_a_strict_parser_reads_it(spark):
 
     files = literal_frame(spark, [(text, text) for text in texts], "text string, content string").repartition(4)
     sound = csv_text.inspect(files).where(F.isnull("problem"))
-    assert dict(sound.select("text", "record_count").collect()) == {text: len(found) - 1 for text, found in expected.items()}
+    counts = dict(sound.select("text", "record_count").collect())
+    assert counts == {text: len(found) - 1 for text, found in expected.items()}
     read = csv_text.split_records(sound).select("text", "record_number", csv_text.fields("record")).collect()
     assert {(text, number): fields for text, number, fields in read} == {
         (text, number): fields for text, records in expected.items() for number, fields in enumerate(records)
@@ -73,7 +74,7 @@ def test_tables_hold_their_current_file_and_a_rerun_loads_nothing(spark, tmp_pat
     assert [row.status for row in report] == ["SUCCESS", "SUCCESS", "SKIPPED", "FAILED", "SUCCESS"]
     assert_same_rows(rows(ledger.table("a_raw").read()), [{"x": "2", "y": "3"}, {"x": "4", "y": None}])
     entries = ledger.entries().select("status", "rows_loaded", F.isnull("file_hash"))
-    assert sorted(map(tuple, entries.collect())) == [("FAILED", 0, True), *[("SUCCESS", 1, False)] * 2, ("SUCCESS", 2, False)]
+    assert sorted(tuples(entries)) == [("FAILED", 0, True), *[("SUCCESS", 1, False)] * 2, ("SUCCESS", 2, False)]
 
     folders = ledger.table("a_raw").folders()
     assert {row.status for row in landing.load_deliveries(files, ledger).collect()} == {"SKIPPED", "FAILED"}

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.ml import jobs
 from tallyhouse.operators.frames import literal_frame
@@ -96,9 +98,8 @@ def test_sentiment(spark, train, retrain, tmp_path):
         score, message = review["review_score"], review["review_comment_message"]
         return {"review_score": score and 6 - score, "review_comment_message": message and message.upper()}
 
-    blind = retrain(
-        jobs.review_sentiment_model, order_reviews_raw=("review_creation_date", "2018-06-01", shouted_with_another_score)
-    )
+    held_out = ("review_creation_date", "2018-06-01", shouted_with_another_score)
+    blind = retrain(jobs.review_sentiment_model, order_reviews_raw=held_out)
     shown = ["review_id", "order_id", "predicted_sentiment"]
     assert sorted(blind[shown].values.tolist()) == sorted(labelled[shown].values.tolist())
 
@@ -122,7 +123,8 @@ def test_forecast(train, retrain):
         for state in sorted(set(counts.state[counts.day < start]))
         for n in range(28)
     ]
-    errors = [((guess - forecast.actual_orders) ** 2).sum() for guess in (forecast.forecast_orders, forecast.baseline_orders)]
+    guesses = (forecast.forecast_orders, forecast.baseline_orders)
+    errors = [((guess - forecast.actual_orders) ** 2).sum() for guess in guesses]
     assert errors[0] < errors[1] and (forecast.forecast_orders >= 0).all()
     assert [report["model"], report["baseline"]] == pytest.approx(errors)
 
@@ -175,19 +177,18 @@ def test_recommendations(train, retrain):
     assert (report["model"], report["baseline"]) == (hits, baseline_hits) and hits > baseline_hits
 
     cancel = ("order_purchase_timestamp", "2018-07-20", lambda _: {"order_status": "canceled"})
-    assert sorted(retrain(jobs.product_recommendations, orders_raw=cancel).values.tolist()) == sorted(offers.values.tolist())
+    blind = retrain(jobs.product_recommendations, orders_raw=cancel)
+    assert sorted(blind.values.tolist()) == sorted(offers.values.tolist())
 
 
 def test_recommendations_run_short_only_when_products_run_out(spark, tmp_path):
     bought = {"reseller": range(38), "loner": [38], "other": [39]}
+    shipped = {"order_status": "shipped", "order_purchase_timestamp": at("2018-01-01")}
     raw_dir = write_tables(
         tmp_path,
         customers_raw=[{"customer_id": name} for name in bought],
         products_raw=[{"product_id": str(number)} for number in range(41)],
-        orders_raw=[
-            {"order_id": name, "customer_id": name, "order_status": "shipped", "order_purchase_timestamp": at("2018-01-01")}
-            for name in bought
-        ],
+        orders_raw=[{"order_id": name, "customer_id": name, **shipped} for name in bought],
         order_items_raw=[{"order_id": name, "product_id": str(number)} for name in bought for number in bought[name]],
     )
     offers = jobs.product_recommendations(spark, raw_dir)
@@ -234,9 +235,18 @@ def test_models_fall_back_when_there_is_next_to_nothing_to_learn_from(spark, tmp
         tmp_path,
         customers_raw=[{"customer_id": "c"}],
         orders_raw=[order("early", "2018-01-01"), order("late", "2018-07-01")],
-        order_reviews_raw=[{"review_score": 1, "review_comment_message": " ", "review_creation_date": at("2018-07-01")}],
+        order_reviews_raw=[
+            {"review_score": 1, "review_comment_message": " ", "review_creation_date": at("2018-07-01")}
+        ],
     )
     assert jobs.review_sentiment_model(spark, raw_dir).first().predicted_sentiment == "positive"
     assert 0 <= jobs.churn_model(spark, raw_dir).first().churn_probability <= 1
     assert jobs.delivery_days_model(spark, raw_dir).first().predicted_days == pytest.approx(4)
     assert jobs.customer_clusters(spark, raw_dir).first().cluster_id == 0
+
+
+@pytest.mark.parametrize("job", [jobs.churn_model, jobs.delivery_days_model, jobs.customer_clusters])
+def test_models_score_on_a_session_that_has_observed_metrics(spark, odd_dir, job):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert job(session, odd_dir).collect()

@@ -11,10 +11,10 @@ from tallyhouse.analytics.baskets import linked_groups
 from tallyhouse.models.review_figures import review_figures
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import find_links
-from tallyhouse.operators.frames import literal_frame
+from tallyhouse.operators.frames import literal_frame, named
 from tallyhouse.operators.itemsets import distinct_baskets, frequent_sets
 from tallyhouse.operators.ranking import Ranking, quantile_scores, with_positions
-from tests.support import assert_same_rows, configured, rows
+from tests.support import assert_same_rows, configured, rows, tuples
 
 
 def groups_of(edges):
@@ -49,7 +49,9 @@ def test_positions_by_slices_equal_those_by_window(spark):
 
 def test_quantile_scores_count_strictly_smaller_values(spark):
     dice = Random(2)
-    values = [dice.choice([0, 0, 0, 1, -5, dice.randrange(-10**9, 10**9), 10**6 + dice.randrange(99)]) for _ in range(503)]
+    values = [
+        dice.choice([0, 0, 0, 1, -5, dice.randrange(-(10**9), 10**9), 10**6 + dice.randrange(99)]) for _ in range(503)
+    ]
     frame = literal_frame(spark, [(value,) for value in values], "value bigint")
     scored = frame.withColumns(quantile_scores(frame, {"score": F.col("value"), "flat": F.lit(3)}, levels=5))
     expected = [{"value": v, "score": 1 + 5 * sum(w < v for w in values) // 503, "flat": 1} for v in values]
@@ -57,7 +59,8 @@ def test_quantile_scores_count_strictly_smaller_values(spark):
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
-    edges = [(f"c{n}", f"c{n + 1}") for n in range(150)] + [("hub", f"s{n}") for n in range(40)] + [("x", "y"), ("y", "x")]
+    edges = [(f"c{n}", f"c{n + 1}") for n in range(150)] + [("hub", f"s{n}") for n in range(40)]
+    edges += [("x", "y"), ("y", "x")]
     found = defaultdict(list)
     for node, component in connected_components(literal_frame(spark, edges, "node string, neighbour string")).collect():
         found[component].append(node)
@@ -91,7 +94,7 @@ def test_copies_of_a_huge_basket_are_not_paired_up(spark):
     """Listing the pairs of these three baskets would take 30 billion rows."""
     contents = spark.range(300_000).selectExpr("string(id % 3) as basket", "format_string('%06d', id div 3) as item")
     groups = linked_groups(contents).groupBy("group_id", "group_size", "links").count()
-    assert [tuple(row) for row in groups.collect()] == [("000000", 100_000, 99_999, 100_000)]
+    assert tuples(groups) == [("000000", 100_000, 99_999, 100_000)]
 
 
 def test_frequent_sets(spark):
@@ -108,7 +111,7 @@ def test_review_ids_on_many_orders_count_once_per_product(spark):
     lines = literal_frame(spark, lines, "order_id string, product_id string")
     reviews = literal_frame(spark, reviews, "review_id string, order_id string, review_score bigint")
     paired = lines.join(reviews, "order_id").groupBy("product_id")
-    expected = paired.agg(F.avg("review_score").alias("avg_review_score"), F.count_distinct("review_id").alias("total_reviews"))
+    expected = paired.agg(*named(avg_review_score=F.avg("review_score"), total_reviews=F.count_distinct("review_id")))
     assert_same_rows(rows(review_figures(lines, reviews, "product_id").select(expected.columns)), rows(expected))
 
 
@@ -118,4 +121,4 @@ def test_bulk_orders_lines_are_not_paired_with_their_reviews(spark):
     lines = numbered.withColumnRenamed("number", "product_id")
     reviews = numbered.selectExpr("order_id", "number as review_id", "4L as review_score")
     figures = review_figures(lines, reviews, "product_id").groupBy("avg_review_score", "total_reviews").count()
-    assert [tuple(row) for row in figures.collect()] == [(4.0, 100_000, 100_000)]
+    assert tuples(figures) == [(4.0, 100_000, 100_000)]

@@ -28,7 +28,8 @@ def unabridged_plans(spark):
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) as key", "md5(string(id)) as pad")
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    rows = numbers.selectExpr("string(if(id % 3 = 0, 0, id)) as key", "md5(string(id)) as pad")
     lookup = rows.groupBy("key").count()
     with configured(spark, NO_BROADCAST | TINY_PARTITIONS):
         plain, split = (

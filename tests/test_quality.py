@@ -7,12 +7,21 @@ import pytest
 
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.quality import expectations, guards, jobs
-from tallyhouse.quality.checks import WARN_ONLY, AcceptedValues, Expression, NotNull, Range, Relationship, Severity, Unique
+from tallyhouse.quality.checks import (
+    WARN_ONLY,
+    AcceptedValues,
+    Expression,
+    NotNull,
+    Range,
+    Relationship,
+    Severity,
+    Unique,
+)
 from tallyhouse.quality.declarations import ALL_CHECKS
 from tallyhouse.quality.runner import run_suite
 from tallyhouse.sources.jobs import raw_table_profile
 from tallyhouse.sources.table import MissingTableError, Table
-from tests.support import write_tables
+from tests.support import tuples, write_tables
 
 
 @pytest.fixture
@@ -42,7 +51,8 @@ def lookup(spark):
 )
 def test_each_kind_of_check(spark, tmp_path, lookup, check, failures, status):
     outcome = run_suite(spark, lookup, {"parcels": [check]}, str(tmp_path))
-    assert [(result.checked_rows, result.failures, result.status) for result in outcome.results] == [(7, failures, status)]
+    (result,) = outcome.results
+    assert (result.checked_rows, result.failures, result.status) == (7, failures, status)
     assert outcome.passed == (status != "fail")
 
 
@@ -69,7 +79,7 @@ def test_declared_checks_can_be_told_apart():
 
 def test_the_full_suite_agrees_with_the_narrower_jobs(spark, built):
     full = jobs.full_check_suite(spark, built.raw_dir, built.root)
-    assert [tuple(row) for row in full.groupBy("error", "suite_verdict").count().collect()] == [(None, "fail", 199)]
+    assert tuples(full.groupBy("error", "suite_verdict").count()) == [(None, "fail", 199)]
     for job in (jobs.warehouse_checks, jobs.mart_range_checks):
         part = job(spark, built.raw_dir, built.root)
         assert part.exceptAll(full.select(part.columns)).isEmpty()

@@ -83,7 +83,8 @@ def test_a_batch_replayed_after_its_table_was_written_is_not_added_again(spark,
 
 def test_a_late_update_does_not_bring_back_an_order_that_left(spark, tmp_path):
     def update(number, customer_id):
-        return {"update_id": number, "updated_at": at(f"2018-11-0{number}"), "order_id": "o", "customer_id": customer_id}
+        made = at(f"2018-11-0{number}")
+        return {"update_id": number, "updated_at": made, "order_id": "o", "customer_id": customer_id}
 
     raw_dir = write_tables(
         tmp_path / "raw",

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_frame
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.sources.scratch import materialize, shared_folder, working_space
 from tallyhouse.sources.table import Batch, Layout, MissingTableError, SchemaChangeError, Table
-from tests.support import Stopped
+from tests.support import Stopped, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2018, 1, day) for day in (1, 2, 3))
 BY_DAY = Layout("day", ("id",))
@@ -24,7 +24,7 @@ def sales(spark):
 
 
 def content(table):
-    return sorted(map(tuple, table.read().collect()), key=repr)
+    return sorted(tuples(table.read()), key=repr)
 
 
 def test_reading_a_missing_table_names_it(table):
@@ -107,3 +107,26 @@ def test_lineage_is_cut_in_the_shared_folder(spark, sales):
     stored = materialize(sales(("a", MONDAY, 1)))
     assert stored.count() == 1
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_working_space_removes_its_own_files_only(sales):
+    def on_disk(frame):
+        return [Path(path.removeprefix("file://")).exists() for path in frame.inputFiles()]
+
+    before = materialize(sales(("a", MONDAY, 1)))
+    with working_space():
+        inside = materialize(before)
+    after = materialize(before)
+    assert all(on_disk(before)) and all(on_disk(after)) and not any(on_disk(inside))
+
+
+def test_the_latest_version_is_found_at_any_count(table, sales):
+    for version in range(1, 10):
+        table.replace(sales(("a", MONDAY, version)))
+        assert content(table) == [("a", MONDAY, version)]
+
+
+def test_the_last_day_is_never_the_undated_one(table, sales):
+    table.replace(sales(("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", None, 3)), BY_DAY)
+    table.append(sales(("d", TUESDAY, 4)))
+    assert sorted(tuples(table.read_last_day())) == [("b", TUESDAY, 2), ("d", TUESDAY, 4)]

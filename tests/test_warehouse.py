@@ -13,7 +13,7 @@ from tallyhouse.plans import catalog, nightly
 from tallyhouse.plans.warehouse import BUILD_TIME, Warehouse
 from tallyhouse.settings import EXTRACT_NIGHT, CostAssumptions, Settings
 from tallyhouse.sources.table import MissingTableError, SchemaChangeError
-from tests.support import Stopped, assert_same_rows, at, rows, write_tables
+from tests.support import Stopped, assert_same_rows, at, rows, tuples, write_tables
 
 
 def shop(folder, *orders):
@@ -25,7 +25,7 @@ def shop(folder, *orders):
             {"order_id": key, "customer_id": "c", "order_status": status, "order_purchase_timestamp": at(time)}
             for key, status, time in orders
         ],
-        order_items_raw=[{"order_id": key, "order_item_id": 1, "price": 25.0, "freight_value": 5.0} for key, *_ in orders],
+        order_items_raw=[{"order_id": key, "price": 25.0, "freight_value": 5.0} for key, *_ in orders],
     )
 
 
@@ -43,7 +43,7 @@ def next_night(spark, tmp_path):
 
 def orders_in(warehouse):
     stored = warehouse.read("fact_orders").select("order_id", "order_status", F.day("order_purchase_date"))
-    return sorted(map(tuple, stored.collect()))
+    return sorted(tuples(stored))
 
 
 def test_an_incremental_run_adds_only_orders_after_the_mark(next_night, stop_before_commit):
@@ -86,7 +86,8 @@ def test_a_stopped_nightly_run_is_completed_by_the_next(built, tmp_path, stop_be
     report = nightly.run(Warehouse(built.spark, built.raw_dir, tmp_path))
     for name in catalog.TABLES:
         assert_same_rows(rows(warehouse.read(name).drop(BUILD_TIME)), rows(built.read(name).drop(BUILD_TIME)))
-    assert not report.checks.passed and "products_raw" in report.stale_sources and "orders_raw" not in report.stale_sources
+    assert not report.checks.passed
+    assert "products_raw" in report.stale_sources and "orders_raw" not in report.stale_sources
     assert warehouse.read("check_results").where(F.isnull("error")).count() == 199
 
 
@@ -123,7 +124,7 @@ def test_date_keys_of_the_fact_match_the_calendar(built):
         ("delivered_date_key", "order_delivered_customer_date"),
     ]:
         dated = fact.join(calendar, F.to_date(time) == calendar.date_day)
-        assert [tuple(row) for row in dated.select(F.col(key) == calendar.date_key).distinct().collect()] == [(True,)]
+        assert tuples(dated.select(F.col(key) == calendar.date_key).distinct()) == [(True,)]
 
 
 def test_selections():
@@ -151,11 +152,11 @@ def test_ad_hoc_sql_over_models_and_views(spark, built):
 
 
 def test_payback_is_the_quarter_that_crosses_the_acquisition_cost(spark, tmp_path):
-    raw_dir = shop(tmp_path, ("a", "delivered", "2017-01-05"), ("b", "shipped", "2017-07-05"), ("c", "shipped", "2017-10-05"))
+    raw_dir = shop(tmp_path, *((day, "shipped", day) for day in ("2017-01-05", "2017-07-05", "2017-10-05")))
     costs = CostAssumptions({"RJ": 45}, default_cac=1, gross_margin=0.5)
     mart = mart_unit_economics(spark, raw_dir, costs=costs).orderBy("quarters_since_cohort")
     shown = mart.select("cac", "has_paid_back_cac", "payback_quarter", "contribution_margin_per_customer")
-    assert [tuple(row) for row in shown.collect()] == [(45, False, None, -30), (45, True, 2, -15), (45, True, None, 0)]
+    assert tuples(shown) == [(45, False, None, -30), (45, True, 2, -15), (45, True, None, 0)]
 
 
 def test_churn_windows_move_with_the_as_of_date(spark, tmp_path):
