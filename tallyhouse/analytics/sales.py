@@ -39,9 +39,9 @@ def by_month_category_and_state(
     fact: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Delivered orders straight from the star schema. An order's value and score count once per line."""
+    orders = fact.where(status.delivered()).join(_lines_per_order_and_category(lines, products), "order_id")
     return (
-        with_customer(fact.where(status.delivered()), customers, "customer_state")
-        .join(_lines_per_order_and_category(lines, products), "order_id")
+        with_customer(orders, customers, "customer_state")
         .groupBy(F.trunc("order_purchase_date", "month").alias("month_date"), "product_category", "customer_state")
         .agg(
             *named(

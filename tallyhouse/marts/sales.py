@@ -48,15 +48,12 @@ def daily(
         .agg(F.count("*").alias("weight"))
     )
     orders = fact.where(status.placed()).withColumnRenamed("order_purchase_date", "order_date")
-    weighted = (
-        with_customer(orders, customers, "customer_state", "customer_city")
-        .join(line_counts, "order_id", "left")
-        .fillna(1, "weight")
-    )
+    weighted = orders.join(line_counts, "order_id", "left").fillna(1, "weight")
+    located = with_customer(weighted, customers, "customer_state", "customer_city")
     days = calendar.select(
         F.col("date_day").alias("order_date"), "year", "quarter", "month", "month_name", "day_of_week", "day_name"
     )
-    figures = weighted.groupBy(*DAILY_GRAIN).agg(*_daily_measures(F.col("weight")))
+    figures = located.groupBy(*DAILY_GRAIN).agg(*_daily_measures(F.col("weight")))
     return figures.join(days, "order_date").withColumns(
         {
             "revenue_per_order": ratio("total_revenue", "total_orders"),

@@ -1,19 +1,21 @@
-"""Crediting reviews, which are written about whole orders, to the products or categories in those orders."""
+"""Crediting reviews, which are written about whole orders, to the products or categories in those orders.
+
+Pairing each line with each review of its order would square a bulk order. Instead both are counted per order and
+the counts are multiplied. Distinct review ids can be added up over orders too, except for the few ids that are on
+several orders. Each of those belongs to one of its orders, its *home*, and is a *guest* on the others. A guest
+counts for a product only if its home doesn't hold that product as well.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import or_zero, percent, ratio, set_digest
+from tallyhouse.functions import percent, ratio, set_digest
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join
 
 
 def review_figures(lines: DataFrame, reviews: DataFrame, subject: str) -> DataFrame:
-    """Review figures per value of the lines' column `subject`, a review counting once per line of its order.
-
-    Lines and reviews are never paired one by one, which would square a bulk order. Both are counted per order
-    and the counts are multiplied. Distinct review ids are added up over the orders, less those counted twice.
-    """
+    """Review figures per value of the lines' column `subject`, a review counting once per line of its order."""
     score = F.col("review_score")
     tallies = {
         "rows": F.count("*"),
@@ -22,58 +24,43 @@ def review_figures(lines: DataFrame, reviews: DataFrame, subject: str) -> DataFr
         "positive": F.count_if(score >= 4),
         "negative": F.count_if(score <= 2),
     }
-    per_order = reviews.groupBy("order_id").agg(*named(ids=F.count_distinct("review_id"), **tallies))
-    line_counts = lines.groupBy("order_id", subject).agg(F.count("*").cast("double").alias("lines")).dropna()
-    paired = (
-        skew_join(line_counts, per_order, "order_id")
-        .groupBy(subject)
-        .agg(F.sum("ids").alias("ids"), *(F.sum(F.col(name) * F.col("lines")).alias(name) for name in tallies))
-    )
-    return paired.join(_surplus_ids(line_counts, reviews, subject), subject, "left").select(
-        subject,
-        *named(
-            avg_review_score=ratio("points", "scored"),
-            total_reviews=F.col("ids") - or_zero("surplus"),
-            positive_review_pct=percent("positive", "rows"),
-            negative_review_pct=percent("negative", "rows"),
-        ),
+    # Guests that are on exactly the same orders form one party, however many they are.
+    party = F.when(F.col("order_id") != F.col("home"), F.col("order_set")).alias("party")
+    per_order = (
+        skew_join(reviews, _shared_ids(reviews), "review_id", "left")
+        .groupBy("order_id", "home", party)
+        .agg(*named(ids=F.count_distinct("review_id"), **tallies))
     )
+    line_counts = lines.groupBy("order_id", subject).agg(F.count("*").cast("double").alias("lines"))
 
-
-def _surplus_ids(line_counts: DataFrame, reviews: DataFrame, subject: str) -> DataFrame:
-    """Per subject, how often a review id reaches it again because the id is on several orders that hold it.
-
-    The most reviewed of an id's orders is its home. Only the other orders' subjects are listed, and then looked
-    up in the home order, so a bulk order isn't listed once per review. Ids on the same orders travel together.
-    """
-    placed = reviews.select("review_id", "order_id")
-    shared = (
-        skew_join(placed.distinct(), placed.groupBy("order_id").count(), "order_id")
-        .groupBy("review_id")
+    at_home = F.isnull("party")
+    each_party_once = F.when(at_home, F.sum("ids")).otherwise(F.max("ids"))
+    at_home_or_else_as_guests = F.coalesce(F.sum(F.when(at_home, F.col("ids"))), F.sum("ids"))
+    return (
+        skew_join(line_counts, per_order, "order_id")
+        .groupBy(subject, "home", "party")
+        .agg(each_party_once.alias("ids"), *(F.sum(F.col(name) * F.col("lines")).alias(name) for name in tallies))
+        .groupBy(subject, "home")
+        .agg(at_home_or_else_as_guests.alias("ids"), *(F.sum(name).alias(name) for name in tallies))
+        .groupBy(subject)
         .agg(
             *named(
-                orders=F.count("*"),
-                order_set=set_digest("order_id"),
-                home=F.max(F.struct("count", "order_id"))["order_id"],
+                avg_review_score=ratio(F.sum("points"), F.sum("scored")),
+                total_reviews=F.sum("ids"),
+                positive_review_pct=percent(F.sum("positive"), F.sum("rows")),
+                negative_review_pct=percent(F.sum("negative"), F.sum("rows")),
             )
         )
-        .where(F.col("orders") > 1)
-    )
-    away = (
-        skew_join(placed, shared, "review_id")
-        .where(F.col("order_id") != F.col("home"))
-        .groupBy("order_set", "home", "order_id")
-        .agg(F.count_distinct("review_id").alias("ids"))
-    )
-    reached = (
-        skew_join(line_counts, away, "order_id")
-        .groupBy("order_set", "home", "ids", subject)
-        .agg(F.count("*").alias("orders_away"))
     )
-    at_home = line_counts.withColumnRenamed("order_id", "home")
-    times = F.col("orders_away") + F.isnotnull("lines").cast("long")
+
+
+def _shared_ids(reviews: DataFrame) -> DataFrame:
+    """The ids on several orders, with their `order_set` and as `home` the order that has the most such ids."""
+    order = F.xxhash64("order_id")
+    spread = reviews.groupBy("review_id").agg((F.min(order) != F.max(order)).alias("is_shared")).where("is_shared")
+    placements = skew_join(reviews, spread, "review_id").select("review_id", "order_id").distinct()
     return (
-        skew_join(reached, at_home, ["home", subject], "left")
-        .groupBy(subject)
-        .agg(F.sum(F.col("ids") * (times - 1)).alias("surplus"))
+        skew_join(placements, placements.groupBy("order_id").count(), "order_id")
+        .groupBy("review_id")
+        .agg(*named(order_set=set_digest("order_id"), home=F.max(F.struct("count", "order_id"))["order_id"]))
     )

@@ -57,6 +57,10 @@ class RowCheck(Check):
     def offends(self) -> Column:
         """True for a failing row."""
 
+    def may_offend(self) -> Column:
+        """True for at least the failing rows, and if possible simple enough for a file scan to apply."""
+        return self.offends()
+
 
 @dataclass(frozen=True)
 class ValueCheck(Check):
@@ -90,15 +94,17 @@ class Range(RowCheck):
     inclusive: bool = True
 
     def offends(self) -> Column:
-        under, over = (operator.lt, operator.gt) if self.inclusive else (operator.le, operator.ge)
-        value = F.col(self.column)
-        outside = F.lit(False)
-        for beyond, bound in ((under, self.low), (over, self.high)):
-            if bound is not None:
-                # The rounded comparison forgives floating-point noise; the plain one is what a scan can use.
-                outside |= beyond(value, bound) & beyond(F.rint(value * 1e6) / 1e6, bound)
+        outside = self.may_offend() & self._outside(F.rint(F.col(self.column) * 1e6) / 1e6)
         return outside & F.expr(self.where) if self.where else outside
 
+    def may_offend(self) -> Column:
+        return self._outside(F.col(self.column))
+
+    def _outside(self, value: Column) -> Column:
+        under, over = (operator.lt, operator.gt) if self.inclusive else (operator.le, operator.ge)
+        too_low = F.lit(False) if self.low is None else under(value, self.low)
+        return too_low if self.high is None else too_low | over(value, self.high)
+
 
 @dataclass(frozen=True)
 class Expression(RowCheck):
@@ -156,5 +162,7 @@ class Relationship(ValueCheck):
     parent: str
 
     def offending_values(self, frame: DataFrame, lookup: Lookup) -> DataFrame:
-        parents = self._value_counts(lookup(self.parent))
-        return self._value_counts(frame).join(parents, "offending_value", "left_anti")
+        parents = self._value_counts(lookup(self.parent)).withColumnRenamed("failing_rows", "parents")
+        # Spark may push an anti join beneath the counting, where it would meet a hot value row by row.
+        matched = self._value_counts(frame).join(parents, "offending_value", "left")
+        return matched.where(F.isnull("parents")).drop("parents")

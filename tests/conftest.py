@@ -7,10 +7,16 @@ from tallyhouse.sources.files import Folder
 from tests.marketplace import odd_marketplace
 from tests.support import Stopped, write_tables
 
+TEST_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = start_session("local[*]", TEST_SESSION)
     session.sparkContext.setLogLevel("OFF")
     return session
 
