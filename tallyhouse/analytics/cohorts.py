@@ -39,6 +39,7 @@ def summary(cohorts: DataFrame, since: date) -> DataFrame:
         )
         .withColumn("ltv_rank", Ranking([settled("customer_ltv").desc(), "cohort_month_name"]).by_window())
         .withColumn("is_top_five", F.col("ltv_rank") <= 5)
+        .orderBy("cohort_month_name")
     )
 
 
@@ -57,7 +58,7 @@ def heatmap(retention: DataFrame, since: date, state: str | None = None) -> Data
         .pivot("age", months)
         .avg("retention_rate_pct")
     )
-    return grid.union(grid.agg(F.lit("mean"), *(F.avg(month) for month in months)))
+    return grid.union(grid.agg(F.lit("mean"), *(F.avg(month) for month in months))).orderBy("cohort_month_name")
 
 
 def curve(retention: DataFrame, first_cohort: date, last_cohort: date) -> DataFrame:
@@ -72,6 +73,7 @@ def curve(retention: DataFrame, first_cohort: date, last_cohort: date) -> DataFr
                 active_customers=F.sum("active_customers"),
             )
         )
+        .orderBy("months_since_cohort")
     )
 
 

@@ -33,7 +33,7 @@ def segments(customers: DataFrame) -> DataFrame:
         estimated_ltv=F.avg("total_orders") * TYPICAL_ORDER_VALUE,
         avg_rating=F.avg("avg_review_score"),
     )
-    return _buyers(customers).groupBy("customer_segment").agg(*figures)
+    return _buyers(customers).groupBy("customer_segment").agg(*figures).orderBy(F.desc("customers"))
 
 
 def top_states(customers: DataFrame, count: int) -> DataFrame:
@@ -58,6 +58,7 @@ def review_scores(fact: DataFrame) -> DataFrame:
         fact.dropna(subset="review_score")
         .groupBy(F.round("review_score").cast("long").alias("review_score"))
         .agg(F.count("*").alias("orders"))
+        .orderBy("review_score")
     )
 
 
@@ -74,6 +75,7 @@ def sentiments(fact: DataFrame) -> DataFrame:
                 avg_score=F.avg("review_score"),
             )
         )
+        .orderBy("sort_order")
     )
 
 

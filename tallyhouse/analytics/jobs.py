@@ -207,7 +207,7 @@ def cohort_summary(
 def top_ltv_cohorts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, count: int = 5) -> DataFrame:
     """List the cohorts with the highest lifetime value."""
     best = cohort_summary(spark, raw_dir, warehouse_dir).where(F.col("ltv_rank") <= count)
-    return best.select("ltv_rank", "cohort_month_name", "customer_ltv", "cohort_size")
+    return best.select("ltv_rank", "cohort_month_name", "customer_ltv", "cohort_size").orderBy("ltv_rank")
 
 
 def retention_heatmap(

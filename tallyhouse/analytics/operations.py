@@ -45,8 +45,8 @@ def reviews_by_delivery_time(fact: DataFrame) -> DataFrame:
         bucket_order=first_match(zip(within, range(1, len(within) + 1)), len(within) + 1),
         delivery_bucket=first_match(zip(within, DELIVERY_BUCKETS.values()), ">30 days"),
     )
-    timed = fact.dropna(subset="delivery_days")
-    return timed.groupBy(*bucket).agg(*named(orders=F.count("*"), avg_review=F.avg("review_score")))
+    figures = named(orders=F.count("*"), avg_review=F.avg("review_score"))
+    return fact.dropna(subset="delivery_days").groupBy(*bucket).agg(*figures).orderBy("bucket_order")
 
 
 def delivery_percentiles(fact: DataFrame, customers: DataFrame) -> DataFrame:

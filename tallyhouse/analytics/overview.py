@@ -60,13 +60,14 @@ def revenue_by_month(fact: DataFrame) -> DataFrame:
         .groupBy(F.trunc("order_purchase_date", "month").alias("month"))
         .agg(*named(orders=F.count("*"), revenue=money_sum("total_order_value")))
         .withColumn("month", month_label("month"))
+        .orderBy("month")
     )
 
 
 def status_shares(fact: DataFrame) -> DataFrame:
     """The number and percentage of orders in each status, spelt as stored."""
     counts = fact.groupBy("order_status").agg(F.count("*").alias("orders"))
-    return counts.withColumn("percentage", percent("orders", summary_total("orders")))
+    return counts.withColumn("percentage", percent("orders", summary_total("orders"))).orderBy(F.desc("orders"))
 
 
 def share_below(fact: DataFrame, threshold: float) -> DataFrame:
@@ -92,12 +93,13 @@ def monthly_growth(monthly_sales: DataFrame, as_of: date) -> DataFrame:
             "growth_since_first_pct": growth_pct(revenue, F.first(revenue).over(Window.orderBy("month_date"))),
             "in_last_12_months": F.col("month_date") >= F.add_months(F.lit(as_of), -12),
         }
-    )
+    ).orderBy("month_date")
 
 
 def recent_totals(monthly_sales: DataFrame, as_of: date, months: int) -> DataFrame:
     """Revenue and orders of the months that began at most `months` before `as_of`."""
-    return monthly_totals(monthly_sales.where(F.col("month_date") >= F.add_months(F.lit(as_of), -months))).drop("aov")
+    recent = monthly_sales.where(F.col("month_date") >= F.add_months(F.lit(as_of), -months))
+    return monthly_totals(recent).drop("aov").orderBy("month_date")
 
 
 def scorecard(fact: DataFrame, customers: DataFrame) -> DataFrame:

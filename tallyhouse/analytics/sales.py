@@ -60,6 +60,7 @@ def by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy(F.col("customer_state").alias("state"))
         .agg(*named(orders=F.count("*"), revenue=money_sum("total_order_value")))
         .withColumn("rank", Ranking([F.desc("revenue"), F.asc_nulls_last("state")]).by_window())
+        .orderBy("rank")
     )
 
 

@@ -10,7 +10,7 @@ from tallyhouse.models.review_figures import review_figures
 from tallyhouse.models.staging import UNCATEGORIZED
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.ranking import Ranking, summary_total
+from tallyhouse.operators.ranking import Ranking, with_positions
 
 # Labels by the least percentage of all revenue.
 STRATEGIC_TIERS = {10: "Core Category", 5: "Growth Category", 2: "Emerging Category"}
@@ -41,17 +41,22 @@ def performance(lines: DataFrame, products: DataFrame, orders: DataFrame, review
         )
     )
     revenue = cents("total_revenue")
-    figures = sales.join(review_figures(categorised, reviews, "category"), "category", "left").withColumns(
+    ranked = with_positions(
+        sales.join(review_figures(categorised, reviews, "category"), "category", "left"),
+        {
+            "revenue_rank": Ranking([revenue.desc(), "category"]),
+            "order_rank": Ranking([F.desc("total_orders"), "category"]),
+            "satisfaction_rank": Ranking([F.desc("avg_review_score"), "category"]),
+        },
+    )
+    figures = ranked.withColumns(
         {
             "category_pt": F.when(F.col("category") != UNCATEGORIZED, F.col("category")),
-            "revenue_share_pct": percent(revenue, summary_total(revenue)),
-            "order_share_pct": percent("total_orders", summary_total("total_orders")),
+            "revenue_share_pct": percent(revenue, ranked.agg(F.sum(revenue)).scalar()),
+            "order_share_pct": percent("total_orders", ranked.agg(F.sum("total_orders")).scalar()),
             "orders_per_customer": ratio("total_orders", "unique_customers"),
             "revenue_per_customer": ratio("total_revenue", "unique_customers"),
             "products_per_seller": ratio("unique_products", "unique_sellers"),
-            "revenue_rank": Ranking([revenue.desc(), "category"]).by_window(),
-            "order_rank": Ranking([F.desc("total_orders"), "category"]).by_window(),
-            "satisfaction_rank": Ranking([F.desc("avg_review_score"), "category"]).by_window(),
         }
     )
     return figures.withColumns(_strategy())

@@ -1,7 +1,8 @@
 """Daily orders per state, forecast as the national weekly level times the state's share times the weekday's share.
 
 Each factor is an exponentially weighted mean. The level follows recent weeks closely; the two shares change
-slowly and remember longer, which keeps a small state's forecast from chasing its own noise.
+slowly and remember longer, which keeps a small state's forecast from chasing its own noise. The more orders
+a state has on a weekday, the less noisy its own last count is, and the more the forecast relies on that instead.
 """
 
 from datetime import date
@@ -21,6 +22,9 @@ from tallyhouse.sources.scratch import materialize
 LEVEL_MEMORY = 0.7
 SHARE_MEMORY = 0.97
 
+# A count of this size is about 3 percent off by chance, and is trusted as much as the product of the factors.
+CREDIBLE_ORDERS = 1000
+
 
 def fit(fact: DataFrame, customers: DataFrame, cut_off: date, horizon_days: int) -> Fitted:
     """Learn from the orders placed through `cut_off` and forecast the days after it. The baseline repeats last week."""
@@ -76,9 +80,8 @@ def _typical_week(history: DataFrame) -> DataFrame:
     def share_of(column: str) -> Column:
         return ratio(F.sum("usual").over(Window.partitionBy(column)), summary_total("usual"))
 
-    return cells.select(
-        "customer_state",
-        "phase",
-        F.get("last_week", "phase").alias("baseline_orders"),
-        or_zero(F.col("level") * share_of("customer_state") * share_of("phase")).alias("forecast_orders"),
-    )
+    pooled = or_zero(F.col("level") * share_of("customer_state") * share_of("phase"))
+    own = F.get("last_week", "phase")
+    trust = pooled / (pooled + CREDIBLE_ORDERS)
+    estimates = named(baseline_orders=own, forecast_orders=trust * own + (1 - trust) * pooled)
+    return cells.select("customer_state", "phase", *estimates)

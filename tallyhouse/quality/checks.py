@@ -35,15 +35,26 @@ WARN_ONLY = Severity(fail_above=None)
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule about a column. Within a model, a check is identified by its column and the name of its kind."""
+    """A rule about a column. Within a model, a check is identified by its column and the name of its kind.
+
+    Each offending row is a failure, or each distinct offending value if the kind `counts_values`.
+    """
 
     name: ClassVar[str]
+    counts_values: ClassVar[bool] = False
     column: str
     severity: Severity = field(default=Severity(), kw_only=True)
 
-    def failures(self, findings: int, rows: int) -> int:
-        """The number to grade, given how many findings were stored and how many rows they stand for."""
-        return rows
+    def value(self) -> Column:
+        """What the check looks at in a row, as text."""
+        return F.col(self.column).cast("string")
+
+    @abstractmethod
+    def offending_values(self, frame: DataFrame, lookup: Lookup) -> DataFrame:
+        """One row per `offending_value`, with its number of `failing_rows`."""
+
+    def _value_counts(self, frame: DataFrame) -> DataFrame:
+        return frame.groupBy(self.value().alias("offending_value")).agg(F.count("*").alias("failing_rows"))
 
 
 Suite = Mapping[str, Sequence[Check]]
@@ -61,18 +72,8 @@ class RowCheck(Check):
         """True for at least the failing rows, and if possible simple enough for a file scan to apply."""
         return self.offends()
 
-
-@dataclass(frozen=True)
-class ValueCheck(Check):
-    """A check that judges each distinct value. Rows are counted per value first, so a hot value costs nothing."""
-
-    @abstractmethod
     def offending_values(self, frame: DataFrame, lookup: Lookup) -> DataFrame:
-        """One row per `offending_value`, as text, with its number of `failing_rows`."""
-
-    def _value_counts(self, frame: DataFrame) -> DataFrame:
-        value = F.col(self.column).cast("string").alias("offending_value")
-        return frame.where(F.isnotnull(self.column)).groupBy(value).agg(F.count("*").alias("failing_rows"))
+        return self._value_counts(frame.where(self.offends()))
 
 
 @dataclass(frozen=True)
@@ -118,45 +119,36 @@ class Expression(RowCheck):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ValueCheck):
-    """Every value is exactly one of `values`. Each other value is one failure, however many rows hold it."""
+class AcceptedValues(RowCheck):
+    """Every value is exactly one of `values`."""
 
     name = "accepted_values"
+    counts_values = True
     values: tuple[str, ...]
 
-    def offending_values(self, frame: DataFrame, lookup: Lookup) -> DataFrame:
-        return self._value_counts(frame.where(~F.col(self.column).isin(*self.values)))
-
-    def failures(self, findings: int, rows: int) -> int:
-        return findings
+    def offends(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
-class Unique(ValueCheck):
-    """No value, or no combination with the columns `together_with`, occurs twice. Each repeated one is a failure.
-
-    In a combination, null equals null.
-    """
+class Unique(Check):
+    """No value, or no combination with the columns `together_with`, occurs twice. In a combination null equals null."""
 
     name = "unique"
+    counts_values = True
     together_with: tuple[str, ...] = ()
 
-    def offending_values(self, frame: DataFrame, lookup: Lookup) -> DataFrame:
-        if self.together_with:
-            key = (self.column, *self.together_with)
-            described = named(offending_value=F.to_json(F.struct(*key)), failing_rows=F.col("count"))
-            counts = frame.groupBy(*key).count().select(described)
-        else:
-            counts = self._value_counts(frame)
-        return counts.where(F.col("failing_rows") > 1)
+    def value(self) -> Column:
+        return F.to_json(F.struct(self.column, *self.together_with)) if self.together_with else super().value()
 
-    def failures(self, findings: int, rows: int) -> int:
-        return findings
+    def offending_values(self, frame: DataFrame, lookup: Lookup) -> DataFrame:
+        repeated = frame.groupBy(self.column, *self.together_with).count().where(F.col("count") > 1)
+        return repeated.select(named(offending_value=self.value(), failing_rows=F.col("count"))).dropna()
 
 
 @dataclass(frozen=True)
-class Relationship(ValueCheck):
-    """Every value occurs in the column of the same name in `parent`. Each orphaned row is a failure."""
+class Relationship(Check):
+    """Every value occurs in the column of the same name in `parent`."""
 
     name = "relationship"
     parent: str
@@ -164,5 +156,5 @@ class Relationship(ValueCheck):
     def offending_values(self, frame: DataFrame, lookup: Lookup) -> DataFrame:
         parents = self._value_counts(lookup(self.parent)).withColumnRenamed("failing_rows", "parents")
         # Spark may push an anti join beneath the counting, where it would meet a hot value row by row.
-        matched = self._value_counts(frame).join(parents, "offending_value", "left")
+        matched = self._value_counts(frame.dropna(subset=self.column)).join(parents, "offending_value", "left")
         return matched.where(F.isnull("parents")).drop("parents")

@@ -10,7 +10,7 @@ from tallyhouse.models import status
 from tallyhouse.models.fact import overpaid_cents
 from tallyhouse.operators.frames import named, union_all
 from tallyhouse.plans.catalog import STAGING
-from tallyhouse.quality.checks import FAIL, Check, Lookup, NotNull, Range, Severity, Suite, ValueCheck
+from tallyhouse.quality.checks import FAIL, Check, Lookup, NotNull, Range, Severity, Suite
 from tallyhouse.quality.declarations import SOURCE_CHECKS, STAGING_CHECKS
 from tallyhouse.sources.raw import RAW_SCHEMAS
 from tallyhouse.sources.scratch import materialize
@@ -49,7 +49,7 @@ def required_columns() -> Suite:
     return suite
 
 
-def offending_values(lookup: Lookup, kind: type[ValueCheck], value_name: str) -> DataFrame:
+def offending_values(lookup: Lookup, kind: type[Check], value_name: str) -> DataFrame:
     """The values that fail the declared checks of one kind, by raw table and column, with their number of rows."""
     return union_all(
         check.offending_values(lookup(model), lookup).select(

@@ -12,36 +12,38 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# No result depends on these, so the library gives the same answers on a session made elsewhere.
-SESSION_DEFAULTS = {
+# No result depends on these settings, so the library gives the same answers on a session made elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A full build compiles several times the default of 100 stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column adds a third to the time that defining a model takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is measured in compressed bytes, and the rows of one key compress far better than the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A full build compiles several times the default of 100 stages.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording call sites, and describing the plan anew after every stage, take longer than small stages run.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plan is described anew after every stage, which in the long form takes longer than a small stage.
     "spark.sql.ui.explainMode": "simple",
 }
 
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start, or join, a session. Without `master` the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start, or join, a session. What `conf` or spark-submit sets takes precedence over `TUNING`."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in TUNING.items():
+        set_if_unset(spark, key, value)
+    return spark
 
 
 def set_if_unset(spark: SparkSession, key: str, value: str | int) -> None:
-    """Choose a tuning value for a session made elsewhere, unless its owner has chosen one."""
+    """Choose a tuning value, unless the session's owner has chosen one."""
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, str(value))
 

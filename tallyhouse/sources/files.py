@@ -31,9 +31,12 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def parquet_options(self) -> dict[str, str]:
         """Reader and writer options that suit this folder's file system."""
-        return LOCAL_DISK_OPTIONS if self._fs.getUri().getScheme() == "file" else {}
+        return LOCAL_DISK_OPTIONS if self.is_local() else {}
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))

@@ -30,6 +30,10 @@ WRITE_PREFIX = "write_id="
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A stream appends a small folder per batch, so every so often an append takes the small ones in with it.
+APPENDS_PER_COMPACTION = 50
+SMALL_FOLDER_BYTES = 32 * 1024 * 1024
+
 
 class MissingTableError(LookupError):
     """The table has never been written."""
@@ -46,18 +50,19 @@ class Layout:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Sort the rows by range, which spreads a busy day over several tasks and keeps min/max bounds tight."""
+    def arrange(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Sort the rows by range, which spreads a busy day over several tasks and keeps min/max bounds tight.
+
+        Unless their number is given, the tasks, and so the files, are sized by adaptive execution.
+        """
         keys = [self.partition_by, *self.cluster_by] if self.partition_by else list(self.cluster_by)
         if not keys:
             return rows
         # A range never splits equal keys, so a hash of the row breaks up a hot combination of them. Doubles are
         # left out: a mean can differ in its last digit when a lost task is rerun, and the row must not move.
         ranges = [*keys, F.xxhash64(*(name for name, kind in rows.dtypes if kind != "double"))]
-        if self.partition_by:
-            # Opening a file per partition is work that coalescing by bytes doesn't see, so the count is fixed.
-            ranges.insert(0, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartitionByRange(*ranges).sortWithinPartitions(*keys)
+        ranged = rows.repartitionByRange(tasks, *ranges) if tasks else rows.repartitionByRange(*ranges)
+        return ranged.sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)
@@ -162,7 +167,10 @@ class Table:
                 if add_columns:
                     rows = self._scan(commit, []).unionByName(rows, allowMissingColumns=True)
                 self._require_columns(commit, rows, allow_more=add_columns)
-                folders = commit.folders + self._write(rows, commit.layout)
+                absorbed = self._small_folders(commit) if commit.version % APPENDS_PER_COMPACTION == 0 else []
+                if absorbed:
+                    rows = rows.unionByName(self._scan(commit, absorbed), allowMissingColumns=True).hint("rebalance")
+                folders = sorted(set(commit.folders) - set(absorbed)) + self._write(rows, commit.layout)
                 self._commit(commit, rows.schema, commit.layout, folders, batch)
 
     def merge(
@@ -187,6 +195,9 @@ class Table:
         untouched = sorted(set(commit.folders) - set(touched))
         self._commit(commit, StructType.fromJson(commit.schema), commit.layout, untouched + rewritten, batch)
 
+    def _small_folders(self, commit: _Commit) -> list[str]:
+        return [folder for folder in commit.folders if self._folder.size(folder) < SMALL_FOLDER_BYTES]
+
     def _touched_folders(self, commit: _Commit, rows: DataFrame, keys: DataFrame) -> list[str]:
         if commit.partition_by is None:
             return commit.folders
@@ -214,7 +225,9 @@ class Table:
 
     def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
         write = f"{WRITE_PREFIX}w{uuid4().hex}"
-        writer = layout.arrange(rows).write.options(**self._folder.parquet_options())
+        # On a local disk the work is in creating a file per day, so all cores take part however small the data is.
+        tasks = self.spark.sparkContext.defaultParallelism if layout.partition_by and self._folder.is_local() else None
+        writer = layout.arrange(rows, tasks).write.options(**self._folder.parquet_options())
         writer.parquet(f"{self.path}/{write}", partitionBy=layout.partition_by)
         return self._partitions_of(write) if layout.partition_by else [write]
 

@@ -26,7 +26,7 @@ def upsert_orders(
         return fact.with_keys(fact.with_lines(orders, their_lines))
 
     def merge(newest: DataFrame, batch: Batch) -> None:
-        versions = materialize(newest.select(*raw_orders.columns, F.col("update_id").alias("last_update_id")))
+        versions = newest.select(*raw_orders.columns, F.col("update_id").alias("last_update_id"))
         rows = materialize(fact_rows(versions, skew_join(lines, versions, "order_id", "left_semi")))
         target.merge(rows, ["order_id"], batch, displaced=versions)
 

@@ -8,7 +8,6 @@ from tallyhouse.functions import money_sum, or_zero
 from tallyhouse.models import staging
 from tallyhouse.models.fact import TOLERATED_CENTS, overpaid_cents
 from tallyhouse.operators.frames import named
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
 from tallyhouse.streaming.runtime import Feed
 
@@ -36,7 +35,6 @@ def reconcile_payments(raw_lines: DataFrame, raw_payments: DataFrame, target: Ta
     )
 
     def merge(changed: DataFrame, batch: Batch) -> None:
-        changed = materialize(changed)
         target.merge(changed.dropna(subset="problem"), ["order_id"], batch, displaced=changed)
 
     return feed.start(accounts.select("order_id", problem.alias("problem"), *totals), "update", merge)

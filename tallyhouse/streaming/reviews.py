@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import utc_day
 from tallyhouse.models.staging import SENTIMENTS, sentiment
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runtime import Feed
 
@@ -28,4 +27,4 @@ def track_weekly_sentiment(raw_reviews: DataFrame, target: Table, feed: Feed) ->
             F.avg("review_score").alias("avg_review_score"),
         )
     )
-    return feed.start(weeks, "complete", lambda figures, batch: target.replace(materialize(figures), batch=batch))
+    return feed.start(weeks, "complete", lambda figures, batch: target.replace(figures, batch=batch))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import set_if_unset
-from tallyhouse.sources.scratch import working_space
+from tallyhouse.sources.scratch import materialize, working_space
 from tallyhouse.sources.table import Batch
 
 # State is kept per order or review and never expires, so it has to live on disk rather than on the heap.
@@ -34,8 +34,16 @@ class Feed:
     interval: str | None = None
 
     def start(self, rows: DataFrame, output_mode: str, apply: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+        """Call `apply` for each micro-batch. What it materializes is removed when the batch is done.
+
+        The batches of an aggregation are stored first. That consumes them exactly once, as their state requires,
+        and takes them out of the stream's own session, in which Spark has turned adaptive execution off.
+        """
+
         def apply_batch(batch_rows: DataFrame, number: int) -> None:
             with working_space():
+                if output_mode != "append":
+                    batch_rows = materialize(batch_rows, rows.sparkSession)
                 apply(batch_rows, Batch(self.name, number))
 
         for key, value in STATE_STORE.items():

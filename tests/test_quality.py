@@ -67,9 +67,12 @@ def test_a_broken_check_fails_alone_and_the_others_store_their_rows(spark, tmp_p
     ]
     assert "no_such_column" in results[0].error and "DIVIDE_BY_ZERO" in results[1].error
 
-    too_light, repeated = Table(spark, f"{tmp_path}/parcels").read().orderBy("check_name").collect()
-    assert json.loads(too_light.record) == {"depot": "b", "slot": 2, "kilos": -1}
-    assert (repeated.offending_value, repeated.failing_rows) == ("1", 2)
+    stored = Table(spark, f"{tmp_path}/parcels").read().orderBy("check_name", "record").collect()
+    assert [(row.check_name, row.offending_value, json.loads(row.record)) for row in stored] == [
+        ("range", "-1", {"depot": "b", "slot": 2, "kilos": -1}),
+        ("unique", "1", {"depot": "a", "slot": 1, "kilos": 11}),
+        ("unique", "1", {"depot": "a", "slot": 1, "kilos": 5}),
+    ]
 
 
 def test_declared_checks_can_be_told_apart():

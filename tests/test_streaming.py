@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.ledger import Ledger
+from tallyhouse.sources.raw import stream_source
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.runtime import Feed
 from tests.marketplace import odd_marketplace
-from tests.support import assert_matches_sql, at, write_rows, write_tables
+from tests.support import assert_matches_sql, at, final_plan, write_rows, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +97,16 @@ def test_a_late_update_does_not_bring_back_an_order_that_left(spark, tmp_path):
     assert jobs.stream_fact_upsert(spark, raw_dir, str(tmp_path)).isEmpty()
     write_rows(tmp_path / "raw" / "order_updates.parquet" / "part-1.parquet", "order_updates", [update(1, "c")])
     assert jobs.stream_fact_upsert(spark, raw_dir, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("output_mode", ["append", "update"])
+def test_batches_are_applied_with_adaptive_execution(spark, odd_dir, tmp_path, output_mode):
+    stream = stream_source(spark, odd_dir, "order_items_raw", files_per_batch=1)
+    plans = []
+
+    def apply(rows, _):
+        plans.append(final_plan(rows.select("order_id").distinct()))
+
+    rows = stream if output_mode == "append" else stream.groupBy("order_id").count()
+    Feed("lines", str(tmp_path)).start(rows, output_mode, apply).awaitTermination()
+    assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]

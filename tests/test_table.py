@@ -130,3 +130,11 @@ def test_the_last_day_is_never_the_undated_one(table, sales):
     table.replace(sales(("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", None, 3)), BY_DAY)
     table.append(sales(("d", TUESDAY, 4)))
     assert sorted(tuples(table.read_last_day())) == [("b", TUESDAY, 2), ("d", TUESDAY, 4)]
+
+
+def test_small_appends_are_gathered_up(table, sales, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.table.APPENDS_PER_COMPACTION", 3)
+    for number in range(5):
+        table.append(sales(("a", MONDAY, number)))
+    assert len(table.folders()) == 2
+    assert content(table) == [("a", MONDAY, number) for number in range(5)]
