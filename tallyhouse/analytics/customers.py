@@ -52,11 +52,12 @@ def top_customers(customers: DataFrame, count: int) -> DataFrame:
     return top(profiles, count, F.desc("total_orders"), "customer_id")
 
 
-def review_scores(fact: DataFrame) -> DataFrame:
-    """The number of orders per whole review score; an order's mean of 2.5 counts as 3."""
+def review_scores(fact: DataFrame, whole: bool = True) -> DataFrame:
+    """The number of orders per mean review score. If scores are to be `whole`, a mean of 2.5 counts as 3."""
+    score = F.round("review_score").cast("long") if whole else F.col("review_score")
     return (
         fact.dropna(subset="review_score")
-        .groupBy(F.round("review_score").cast("long").alias("review_score"))
+        .groupBy(score.alias("review_score"))
         .agg(F.count("*").alias("orders"))
         .orderBy("review_score")
     )

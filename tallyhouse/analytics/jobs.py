@@ -168,9 +168,11 @@ def top_customers(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
     return customers.top_customers(Warehouse(spark, raw_dir, warehouse_dir).frame("dim_customer"), count)
 
 
-def review_score_distribution(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split the scored orders by whole review score."""
-    return customers.review_scores(Warehouse(spark, raw_dir, warehouse_dir).frame("fact_orders"))
+def review_score_distribution(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, whole: bool = True
+) -> DataFrame:
+    """Split the scored orders by review score, taken to a whole number unless `whole` is false."""
+    return customers.review_scores(Warehouse(spark, raw_dir, warehouse_dir).frame("fact_orders"), whole)
 
 
 def sentiment_breakdown(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ trips as (
     left join spots b on b.zip = customer_zip_code_prefix
     where status = 'delivered' and (delivery_days + delivery_delay_days) notnull
 )
-select if(km isnull, 'unknown', ['<100', '100-499', '500-999', '1000-1999', '2000+']
-           [1 + len([step for step in [100, 500, 1000, 2000] if km >= step])]) as distance_band,
+select case when km < 100 then '<100' when km < 500 then '100-499' when km < 1000 then '500-999'
+            when km < 2000 then '1000-1999' when km >= 2000 then '2000+' else 'unknown' end as distance_band,
        count(*) as shipments, avg(km) as avg_km, avg(delivery_days) as avg_delivery_days,
        100 * avg(overdue::int) as late_pct
 from trips

@@ -59,10 +59,11 @@ def performance(lines: DataFrame, products: DataFrame, orders: DataFrame, review
             "products_per_seller": ratio("unique_products", "unique_sellers"),
         }
     )
-    return figures.withColumns(_strategy())
+    return figures.withColumns(strategy_labels())
 
 
-def _strategy() -> dict[str, Column]:
+def strategy_labels() -> dict[str, Column]:
+    """The agreed thresholds and labels for a category's standing, its best opening and its risks."""
     share, review, sellers = F.col("revenue_share_pct"), F.col("avg_review_score"), F.col("unique_sellers")
     price, complaints = F.col("avg_product_price"), F.col("negative_review_pct")
     standing = [

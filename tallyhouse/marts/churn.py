@@ -75,13 +75,14 @@ def prediction(customers: DataFrame, fact: DataFrame, as_of: date) -> DataFrame:
     points = sum(F.col(signal) * weight for signal, weight in SIGNAL_WEIGHTS.items())
     return (
         identities.join(activity(fact, as_of), "customer_id")
-        .withColumns(_signals())
+        .withColumns(risk_signals())
         .withColumns({"churn_risk_score": points / 100, "churn_probability": points / 10_000})
-        .withColumns(_verdicts())
+        .withColumns(verdicts())
     )
 
 
-def _signals() -> dict[str, Column]:
+def risk_signals() -> dict[str, Column]:
+    """The agreed thresholds and points, from 0 to 100, of each risk signal."""
     orders_now, orders_before = F.col("orders_last_90_days"), F.col("orders_previous_90_days")
     spend_now, spend_before = F.col("revenue_last_90_days"), F.col("revenue_previous_90_days")
     engagement = [
@@ -104,7 +105,8 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _verdicts() -> dict[str, Column]:
+def verdicts() -> dict[str, Column]:
+    """The agreed thresholds and labels for a customer's worth, the urgency of keeping them, and the campaign."""
     risk, idle_days = F.col("churn_risk_score"), F.col("days_since_last_order")
     revenue, orders = F.col("total_revenue"), F.col("total_orders")
     worth = [

@@ -124,10 +124,10 @@ def summary(kpis: DataFrame, dependence: DataFrame, quarterly_retention: DataFra
     )
     for figures in (dependence, acquired, last_seen):
         kpis = kpis.join(figures, "quarter_start", "left")
-    return kpis.withColumn("strategic_health_score", _health_score())
+    return kpis.withColumn("strategic_health_score", health_score())
 
 
-def _health_score() -> Column:
+def health_score() -> Column:
     """Up to 100 points for growth, retention, satisfaction, spread over places and categories, and punctuality."""
     return (
         at_least("revenue_growth_qoq_pct", {20: 20, 10: 15, 5: 10}, 5)

@@ -42,7 +42,7 @@ def performance(customers: DataFrame, fact: DataFrame) -> DataFrame:
             "orders_per_customer": ratio("total_orders", "total_customers"),
         }
     )
-    return measured.drop("totals").withColumns(_priorities())
+    return measured.drop("totals").withColumns(priority_labels())
 
 
 def _city_figures(customers: DataFrame, fact: DataFrame) -> DataFrame:
@@ -75,7 +75,8 @@ def _city_figures(customers: DataFrame, fact: DataFrame) -> DataFrame:
     return residents.join(trade, list(GRAIN))
 
 
-def _priorities() -> dict[str, Column]:
+def priority_labels() -> dict[str, Column]:
+    """The agreed thresholds and labels for a city's maturity, its priority and its risks."""
     spend, size = F.col("revenue_per_customer"), F.col("total_customers")
     retention, punctual = F.col("retention_rate_pct"), F.col("on_time_delivery_pct")
     review = settled("avg_review_score")

@@ -11,7 +11,7 @@ service(quarter_start, avg_review_score, avg_delivery_days, positive_review_pct,
 )
 select *, year(quarter_start) || '-Q' || quarter(quarter_start) as quarter_label,
        total_revenue / unique_customers as revenue_per_customer,
-       100 * (total_revenue / nullif(lag(total_revenue) over timeline, 0) - 1) as revenue_growth_qoq_pct,
+       round(100 * (total_revenue / nullif(lag(total_revenue) over timeline, 0) - 1), 10) as revenue_growth_qoq_pct,
        100 * (unique_customers / lag(unique_customers) over timeline - 1) as customer_growth_qoq_pct
 from trade join service using (quarter_start)
 window timeline as (order by quarter_start)

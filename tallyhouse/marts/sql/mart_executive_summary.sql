@@ -1,17 +1,23 @@
 -- uses: executive_quarter_kpis, executive_concentration, mart_customer_retention_quarterly, mart_churn_prediction
+-- The numbers are the agreed points that each of six figures adds to the health score.
 select q.quarter_start, acquired.*, last_seen.*,
-       (5 + 5 * len([step for step in [5, 10, 20] if round(revenue_growth_qoq_pct, 9) >= step])
-        + 10 + 5 * len([step for step in [30, 40, 50] if round(quarterly_retention_rate_pct, 9) >= step])
-        + 5 + 5 * len([step for step in [3.5, 4, 4.5] if round(avg_review_score, 9) >= step])
-        + [5, 8, 12, 15][1 + len([step for step in [50, 40, 30] if geographic_concentration_pct < step])]
-        + [5, 7, 10][1 + len([step for step in [30, 20] if category_concentration_pct < step])]
-        + [3, 5, 7, 10][1 + len([step for step in [70, 80, 90] if on_time_delivery_pct >= step])]
-       ) as strategic_health_score
+       (case when revenue_growth_qoq_pct >= 20 then 20 when revenue_growth_qoq_pct >= 10 then 15
+             when revenue_growth_qoq_pct >= 5 then 10 else 5 end
+        + case when quarterly_retention_rate_pct >= 50 then 25 when quarterly_retention_rate_pct >= 40 then 20
+               when quarterly_retention_rate_pct >= 30 then 15 else 10 end
+        + case when avg_review_score >= 4.5 then 20 when avg_review_score >= 4 then 15
+               when avg_review_score >= 3.5 then 10 else 5 end
+        + case when geographic_concentration_pct < 30 then 15 when geographic_concentration_pct < 40 then 12
+               when geographic_concentration_pct < 50 then 8 else 5 end
+        + case when category_concentration_pct < 20 then 10 when category_concentration_pct < 30 then 7 else 5 end
+        + case when on_time_delivery_pct >= 90 then 10 when on_time_delivery_pct >= 80 then 7
+               when on_time_delivery_pct >= 70 then 5 else 3 end
+       )::bigint as strategic_health_score
 from executive_quarter_kpis q
 join executive_concentration using (quarter_start),
 lateral (
     select (sum(cohort_size) filter (quarters_since_cohort = 0))::bigint,
-           avg(retention_rate_pct) filter (quarters_since_cohort = 1),
+           round(avg(retention_rate_pct) filter (quarters_since_cohort = 1), 10),
            avg(ltv_to_date) filter (quarters_since_cohort = 4)
     from mart_customer_retention_quarterly where cohort_quarter_start = q.quarter_start
 ) acquired(new_customers_acquired, quarterly_retention_rate_pct, avg_ltv_after_4_quarters),

@@ -1,7 +1,7 @@
 -- uses: product_sales_rows
 select month_date, product_id, seller_state, seller_tier, category as product_category,
-       if(grams < 500, 'light', if(grams < 2000, 'medium', if(grams < 10000, 'heavy', 'very_heavy')))
-           as weight_category,
+       case when grams < 500 then 'light' when grams < 2000 then 'medium' when grams < 10000 then 'heavy'
+            else 'very_heavy' end as weight_category,
        count(distinct order_id) as total_orders, count(distinct customer_id) as unique_customers,
        count(distinct seller_id) as unique_sellers, sum(amount)::double as total_revenue,
        avg(amount) as avg_item_value, sum(price)::double as total_price, sum(freight)::double as total_freight,

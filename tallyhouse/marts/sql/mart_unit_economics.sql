@@ -1,21 +1,25 @@
 -- uses: mart_customer_retention_quarterly
-with priced as (
-    select *, retention_rate_pct as kept,
-           if(customer_state in ('SP', 'RJ', 'MG'), 60, if(customer_state in ('PR', 'SC', 'RS'), 50, 40))::double
-               as cac,
-           round(ltv_to_date / cac, 12) as times
-    from mart_customer_retention_quarterly
-)
-select cohort_quarter_start, customer_state, customer_city, quarters_since_cohort, ltv_to_date, cac,
-       ltv_to_date - cac as customer_profit, ltv_to_date / cac as ltv_cac_ratio, times >= 1 as has_paid_back_cac,
+-- The numbers are the estimated acquisition costs and margin, and the agreed grades of a cohort's return on them.
+select cohort_quarter_start, customer_state, customer_city, quarters_since_cohort, ltv_to_date,
+       case when customer_state in ('SP', 'RJ', 'MG') then 60
+            when customer_state in ('PR', 'SC', 'RS') then 50
+            else 40 end::double as cac,
+       ltv_to_date - cac as customer_profit,
+       round(ltv_to_date / cac, 12) as ltv_cac_ratio,
+       ltv_cac_ratio >= 1 as has_paid_back_cac,
        0.45 * cumulative_revenue as estimated_gross_profit,
        estimated_gross_profit - cac as contribution_margin_per_customer,
-       if(times >= 1 and lag(times) over life < 1, quarters_since_cohort, null) as payback_quarter,
-       [90, 75, 60, 45, 30, 15][list_position(
-           [times >= 4 and kept >= 50, times >= 3 and kept >= 40, times >= 2 and kept >= 30,
-            times >= 1.5 and kept >= 20, times >= 1, true], true)]::bigint as cohort_health_score,
-       ['CRITICAL: Not recovering CAC', 'WARNING: Low margins', 'ACCEPTABLE: Room for improvement',
-        'GOOD: Healthy unit economics', 'EXCELLENT: Strong unit economics']
-           [1 + least(greatest(floor(times), 0), 4)::int] as unit_economics_status
-from priced
+       if(has_paid_back_cac and lag(ltv_to_date) over life < cac, quarters_since_cohort, null) as payback_quarter,
+       case when ltv_cac_ratio >= 4 and retention_rate_pct >= 50 then 90
+            when ltv_cac_ratio >= 3 and retention_rate_pct >= 40 then 75
+            when ltv_cac_ratio >= 2 and retention_rate_pct >= 30 then 60
+            when ltv_cac_ratio >= 1.5 and retention_rate_pct >= 20 then 45
+            when ltv_cac_ratio >= 1 then 30
+            else 15 end::bigint as cohort_health_score,
+       case when ltv_cac_ratio < 1 then 'CRITICAL: Not recovering CAC'
+            when ltv_cac_ratio < 2 then 'WARNING: Low margins'
+            when ltv_cac_ratio < 3 then 'ACCEPTABLE: Room for improvement'
+            when ltv_cac_ratio < 4 then 'GOOD: Healthy unit economics'
+            else 'EXCELLENT: Strong unit economics' end as unit_economics_status
+from mart_customer_retention_quarterly
 window life as (partition by cohort_quarter_start, customer_state, customer_city order by quarters_since_cohort)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import cents, holds, money_sum, surrogate_key, utc_day
 from tallyhouse.models import status
+from tallyhouse.models.dimensions import with_customer
 from tallyhouse.models.staging import sentiment
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.table import Layout
 
 FACT_LAYOUT = Layout("order_purchase_date", ("customer_key", "order_status"))
@@ -29,14 +29,10 @@ def order_fact(
     Lines, payments and reviews are each reduced to a row per order first. So the three joins are one to one
     and share one partitioning, and Spark drops those whose columns a query doesn't use.
     """
-    measured = with_lines(of_known_customers(orders, customers), lines)
+    measured = with_lines(with_customer(orders, customers), lines)
     return with_keys(_with_reviews(_with_payments(measured, payments), reviews))
 
 
-def of_known_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return skew_join(orders, customers.select("customer_id"), "customer_id", "left_semi")
-
-
 def with_keys(orders: DataFrame) -> DataFrame:
     """Add the dimension keys and whether the order came by the promised day. Keys are wide, so do this last."""
     delay = F.col("delivery_delay_days")

@@ -1,6 +1,7 @@
 -- uses: stg_customers, stg_orders
 select c.*, md5(c.customer_id) as customer_key, ordering.*, reviewing.*,
-       ['unknown', 'one_time', 'repeat', 'loyal'][least(total_orders, 3) + 1] as customer_segment
+       case when total_orders >= 3 then 'loyal' when total_orders = 2 then 'repeat'
+            when total_orders = 1 then 'one_time' else 'unknown' end as customer_segment
 from stg_customers c,
 lateral (
     select count(*), min(order_purchase_timestamp), max(order_purchase_timestamp), avg(delivery_days),

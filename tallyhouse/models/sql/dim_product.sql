@@ -1,8 +1,9 @@
 -- uses: stg_products, exact_lines
 select p.product_id, md5(p.product_id) as product_key, product_category_name_en, product_weight_g, product_volume_cm3,
        selling.*, reviewing.*,
-       ['no_sales', 'low_volume', 'moderate', 'popular', 'best_seller']
-           [1 + len([step for step in [1, 10, 50, 100] if step <= total_items_sold])] as sales_tier
+       case when total_items_sold >= 100 then 'best_seller' when total_items_sold >= 50 then 'popular'
+            when total_items_sold >= 10 then 'moderate' when total_items_sold >= 1 then 'low_volume'
+            else 'no_sales' end as sales_tier
 from stg_products p,
 lateral (
     select count(distinct order_id), count(*), ifnull(sum(price), 0)::double, avg(price), min(price)::double,

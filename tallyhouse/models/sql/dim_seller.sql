@@ -1,7 +1,8 @@
 -- uses: stg_sellers, exact_lines
 select s.*, md5(s.seller_id) as seller_key, selling.*,
-       ['no_sales', 'occasional', 'low_volume', 'medium_volume', 'high_volume']
-           [1 + len([step for step in [1, 10, 50, 100] if step <= total_items_sold])] as seller_tier
+       case when total_items_sold >= 100 then 'high_volume' when total_items_sold >= 50 then 'medium_volume'
+            when total_items_sold >= 10 then 'low_volume' when total_items_sold >= 1 then 'occasional'
+            else 'no_sales' end as seller_tier
 from stg_sellers s,
 lateral (
     select count(distinct order_id), count(*), ifnull(sum(price), 0)::double, avg(price),

@@ -30,6 +30,7 @@ def fact_increment(
     orders = orders.where(purchased.isNotNull())
     if mark is not None:
         orders = orders.where(purchased > F.timestamp_micros(F.lit(mark - lookback_days * MICROS_PER_DAY)))
-    new_ids = orders.select("order_id")
-    details = (skew_join(rows, new_ids, "order_id", "left_semi") for rows in (lines, payments, reviews))
+    # Once the new orders are stored Spark knows their size, and if they are few it shuffles none of the large tables.
+    orders = materialize(orders)
+    details = (skew_join(rows, orders, "order_id", "left_semi") for rows in (lines, payments, reviews))
     return materialize(order_fact(orders, customers, *details))

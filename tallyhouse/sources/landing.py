@@ -67,7 +67,8 @@ def load_deliveries(files: DataFrame, ledger: Ledger) -> DataFrame:
             ),
         )
     )
-    tables = records_by_table(files.join(report.where("is_current"), "file_id", "left_semi"))
+    one_per_table = [file_id for (file_id,) in report.where("is_current").select("file_id").collect()]
+    tables = records_by_table(files.where(F.col("file_id").isin(one_per_table)))
     run_concurrently(ledger.spark, lambda name: ledger.table(name).replace(tables[name]), tables)
     ledger.record(report.where(F.col("status") != SKIPPED))
     return report
@@ -76,8 +77,8 @@ def load_deliveries(files: DataFrame, ledger: Ledger) -> DataFrame:
 def records_by_table(files: DataFrame) -> dict[str, DataFrame]:
     """The records of well-formed files, per table, as text under the names in the files' own headers."""
     headed = files.select(
-        "content", *named(table_name=table_name_column("source_file"), names=_column_names(csv_text.header()))
-    )
+        "content", *named(table_name=table_name_column("source_file"), names=F.transform(csv_text.header(), _plain))
+    ).withColumn("names", _without_repeats(F.col("names")))
     records = materialize(csv_text.split_records(headed).withColumn("record", csv_text.fields("record")))
     is_header = F.col("record_number") == 0
     headings = (
@@ -97,15 +98,18 @@ def records_by_table(files: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _column_names(headings: Column) -> Column:
-    """Headings as plain lower-case names. An empty or repeated one gets its position appended."""
-    plain = F.transform(headings, lambda text: F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\W", "_"))
+def _plain(heading: Column) -> Column:
+    return F.regexp_replace(F.lower(F.coalesce(heading, F.lit(""))), r"(?U)\W", "_")
+
+
+def _without_repeats(names: Column) -> Column:
+    """An empty or repeated name gets its position appended."""
 
     def unique(name: Column, index: Column) -> Column:
-        usable = (name != "") & (F.array_position(plain, name) == index + 1)
+        usable = (name != "") & (F.array_position(names, name) == index + 1)
         return F.when(usable, name).otherwise(F.concat_ws("__", name, index + 1))
 
-    return F.transform(plain, unique)
+    return F.transform(names, unique)
 
 
 def append_typed_records(files: DataFrame, schema: StructType, target: Table, rejects: Table) -> None:

@@ -151,9 +151,10 @@ class Table:
             self.replace(rows)
         return True
 
-    def replace(self, rows: DataFrame, layout: Layout = Layout(), batch: Batch | None = None) -> None:
-        """Make `rows` the whole content of the table, creating it if need be."""
+    def replace(self, rows: DataFrame, layout: Layout | None = None, batch: Batch | None = None) -> None:
+        """Make `rows` the whole content of the table, creating it if need be. Without `layout` it keeps its own."""
         commit = self._latest()
+        layout = layout or (commit.layout if commit else Layout())
         if commit is None or not commit.includes(batch):
             self._commit(commit, rows.schema, layout, self._write(rows, layout), batch)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models import fact, staging
+from tallyhouse.models.dimensions import with_customer
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
@@ -22,7 +23,7 @@ def upsert_orders(
     """
 
     def fact_rows(versions: DataFrame, their_lines: DataFrame) -> DataFrame:
-        orders = fact.of_known_customers(staging.orders(versions), customers)
+        orders = with_customer(staging.orders(versions), customers)
         return fact.with_keys(fact.with_lines(orders, their_lines))
 
     def merge(newest: DataFrame, batch: Batch) -> None:

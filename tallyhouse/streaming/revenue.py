@@ -28,7 +28,7 @@ def track_daily_revenue(
     )
 
     def add(new_lines: DataFrame, batch: Batch) -> None:
-        amounts = skew_join(with_category(new_lines, products), purchase_days, "order_id").select(
+        amounts = with_category(skew_join(new_lines, purchase_days, "order_id"), products).select(
             "order_date",
             "product_category",
             *named(total_lines=F.lit(1), total_revenue=F.col("price"), total_freight=F.col("freight_value")),

@@ -138,3 +138,17 @@ def test_small_appends_are_gathered_up(table, sales, monkeypatch):
         table.append(sales(("a", MONDAY, number)))
     assert len(table.folders()) == 2
     assert content(table) == [("a", MONDAY, number) for number in range(5)]
+
+
+def test_truncating_keeps_the_layout(table, sales):
+    table.replace(sales(("a", MONDAY, 1)), BY_DAY)
+    table.load(sales(("b", TUESDAY, 2)), "truncate")
+    assert [folder.split("/")[1] for folder in table.folders()] == ["day=2018-01-02"]
+
+
+def test_merging_with_the_settings_for_a_remote_file_system(table, sales, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.files.Folder.is_local", lambda _: False)
+    table.replace(sales(("a", MONDAY, 1), ("b", MONDAY, 2), ("c", None, 3)), BY_DAY)
+    table.merge(sales(("c", MONDAY, 4)), ["id"])
+    assert content(table) == [("a", MONDAY, 1), ("b", MONDAY, 2), ("c", MONDAY, 4)]
+    assert len(table.read().inputFiles()) == 1
