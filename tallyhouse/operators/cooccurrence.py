@@ -1,4 +1,4 @@
-"""Which items share at least two baskets, counted exactly without pairing up the contents of a bulk basket.
+"""Which items share at least two baskets, counted exactly without pairing up the contents of a huge basket.
 
 An ordinary basket holds at most `BULK_SIZE` items, so listing its pairs costs a fixed amount per item. A bulk
 basket can hold a third of everything and is handled in two ways:

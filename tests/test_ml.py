@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.ml import forecast as forecasting
 from tallyhouse.ml import jobs
 from tallyhouse.operators.frames import literal_frame
 from tests.support import at, data_dir, read_tables, run_sql, write_tables
@@ -250,3 +251,15 @@ def test_models_score_on_a_session_that_has_observed_metrics(spark, odd_dir, job
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
     assert job(session, odd_dir).collect()
+
+
+def test_a_busy_state_keeps_its_own_weekly_rhythm(spark):
+    """One state buys on weekdays only and the other at weekends only, which no shared rhythm can fit."""
+    day = "date_add(date '2018-01-01', int(id % 28))"
+    fact = spark.range(28 * 50_000).selectExpr(
+        f"{day} as order_purchase_date", f"if(weekday({day}) < 5, 'a', 'b') as customer_id", "'shipped' as order_status"
+    )
+    customers = literal_frame(spark, [("a", "SP"), ("b", "RJ")], "customer_id string, customer_state string")
+    days = forecasting.fit(fact, customers, at("2018-01-21").date(), horizon_days=7).predictions.collect()
+    assert len(days) == 14
+    assert [day.forecast_orders for day in days] == pytest.approx([day.actual_orders for day in days], abs=2_500)

@@ -68,7 +68,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
 
 
 @pytest.mark.parametrize("bulk_size", [0, 4, 100])
-def test_links_are_exact_wherever_bulk_begins(spark, bulk_size):
+def test_links_are_exact_wherever_bulk_begins(spark, monkeypatch, bulk_size):
+    monkeypatch.setattr("tallyhouse.operators.cooccurrence.ITEMS_PER_SALT", 5)
     baskets = random_baskets(bulk_size)
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     partners = defaultdict(list)

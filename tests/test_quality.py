@@ -75,6 +75,11 @@ def test_a_broken_check_fails_alone_and_the_others_store_their_rows(spark, tmp_p
     ]
 
 
+def test_checks_that_could_not_be_told_apart_are_refused(spark, tmp_path, lookup):
+    with pytest.raises(ValueError, match="parcels has two checks"):
+        run_suite(spark, lookup, {"parcels": [Range("kilos", 0), Range("kilos", high=10)]}, str(tmp_path))
+
+
 def test_declared_checks_can_be_told_apart():
     names = Counter((model, check.column, check.name) for model, checks in ALL_CHECKS.items() for check in checks)
     assert len(names) == names.total() == 199

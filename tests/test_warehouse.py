@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import jobs as reports
 from tallyhouse.marts.jobs import churn_activity, mart_unit_economics
 from tallyhouse.models.fact import FACT_LAYOUT
 from tallyhouse.models.jobs import fact_orders_slice
@@ -165,3 +166,15 @@ def test_churn_windows_move_with_the_as_of_date(spark, tmp_path):
     days = [date(2018, 1, 1), date(2018, 4, 1), date(2018, 5, 1)]
     seen = [tuple(churn_activity(spark, raw_dir, as_of=day).select(*columns).first()) for day in days]
     assert seen == [(0, 1, 0, None), (90, 1, 0, 1 / 3), (120, 0, 1, 0.25)]
+
+
+def test_report_variants(spark, built):
+    unrounded = reports.review_score_distribution(spark, built.raw_dir, built.root, whole=False)
+    scores = built.read("fact_orders").dropna(subset="review_score").groupBy("review_score").count()
+    assert tuples(unrounded) == sorted(tuples(scores))
+
+    in_state = reports.retention_heatmap(spark, built.raw_dir, built.root, state="RJ").dropna(subset="m1")
+    cells = built.read("mart_customer_retention").where("customer_state = 'RJ' and year(cohort_month) >= 2017")
+    first_month = cells.where("months_since_cohort = 1").select("cohort_month_name", "retention_rate_pct")
+    *cohorts, mean = tuples(in_state.select("cohort_month_name", "m1"))
+    assert cohorts == sorted(tuples(first_month)) and mean[0] == "mean"
