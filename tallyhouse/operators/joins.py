@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from tallyhouse.session import prepare_for_skew
 
 
 def skew_join(many: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -11,10 +14,17 @@ def skew_join(many: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle and
     no later step counts on the join's partitioning. A lookup that was just aggregated by the key, or a second
-    join on it, silently turns that off. Joining on a throwaway binary copy of the key gives the join shuffles
+    join on it, silently turns that off. Joining on a throwaway copy of the key gives the join shuffles
     of its own, so the split is always open to it. No broadcast is forced: Spark chooses one when it has found
     `lookup` to be small.
     """
     keys = [on] if isinstance(on, str) else on
-    copies = {f"_joining_{key}": F.col(key).cast("string").cast("binary") for key in keys}
+    prepare_for_skew(many.sparkSession)
+
+    def copy_of(key: str) -> Column:
+        if many.schema[key].dataType == lookup.schema[key].dataType == LongType():
+            return F.bitwise_not(key)
+        return F.col(key).cast("string").cast("binary")
+
+    copies = {f"_joining_{key}": copy_of(key) for key in keys}
     return many.withColumns(copies).join(lookup.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)

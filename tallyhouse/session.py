@@ -21,11 +21,13 @@ STARTUP_SETTINGS = {
     # Recording the Python call site of every column adds a third to the time that defining a model takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-TUNING = {
-    "spark.sql.session.timeZone": "UTC",
+SKEW_HANDLING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is measured in compressed bytes, and the rows of one key compress far better than the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+TUNING = {
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The plan is described anew after every stage, which in the long form takes longer than a small stage.
@@ -48,6 +50,12 @@ def set_if_unset(spark: SparkSession, key: str, value: str | int) -> None:
         spark.conf.set(key, str(value))
 
 
+def prepare_for_skew(spark: SparkSession) -> None:
+    """Have hot join keys split on any session, also one that was started elsewhere."""
+    for key, value in SKEW_HANDLING.items():
+        set_if_unset(spark, key, value)
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for every item, several at a time, so that one job's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -54,23 +54,33 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._locate(name)))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
-        draft = self._locate(f"{name}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.rename(draft, name)
+
+    def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that no other has."""
+        if self.exists(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
 
     def new_transient_folder(self, cleanup: ExitStack | None = None) -> str:
         """Make a folder under a new name and return its path. It is removed with `cleanup`, or else at exit."""

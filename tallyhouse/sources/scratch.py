@@ -38,6 +38,11 @@ def working_space() -> Iterator[None]:
         yield
 
 
+def transient_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts as long as the `working_space` it is made in, or else the application."""
+    return Folder(spark, shared_folder(spark)).new_transient_folder(_cleanup.get())
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once and cut its lineage, in a way that survives the loss of any executor.
 
@@ -46,6 +51,6 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     They are read back in the session `spark`, if that isn't to be the frame's own.
     """
     spark = spark or frame.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).new_transient_folder(_cleanup.get())}/rows"
+    path = f"{transient_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
