@@ -36,6 +36,8 @@ FURNITURE_WORDS = _tags(
     breadcrumb breadcrumbs pagination header masthead footer sidebar widget related cookie cookies consent notice
     popup modal newsletter subscribe signup login share social comment comments reply replies"""
 )
+# Furniture that can still hold an article or its headline.
+LENIENT = _tags("form header")
 # A class with one of these words describes a layout or a topic, not a part of the page.
 QUALIFIERS = _tags("has with without no is category tag")
 
@@ -139,8 +141,8 @@ class _BlockParser(HTMLParser):
         if step not in parent.children:
             # Some sites wrap the whole page in a form, or name a wrapper after the sidebar in it.
             is_wrapped = is_main or (is_article and parent.furniture == "form")
-            if parent.furniture and not is_wrapped and not (furniture and parent.furniture == "header"):
-                furniture = parent.furniture
+            if not is_wrapped:
+                furniture = max(furniture, parent.furniture, key=lambda word: (bool(word), word not in LENIENT))
             parent.children[step] = TagPath(tag, parent, parent.in_article or is_article, furniture)
             self.paths.append(parent.children[step])
         return parent.children[step]
