@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.linking import linked_components
 from tallyhouse.llm.ragged import Ragged, changes
 from tallyhouse.llm.runtime import Batches, ids_and_texts, map_batches, row_key, store, stores_result
-from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import literal_frame, named
 from tallyhouse.operators.joins import skew_join
 
@@ -170,7 +170,7 @@ def _ordered_by_frequency(sets: DataFrame) -> DataFrame:
     """A `node` per distinct set: `digest`, `size`, and the `tokens` that it shares with their `frequencies`."""
     sets = store(sets.dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()))
     held = sets.select("node", F.explode("tokens").alias("token"))
-    frequencies = store(held.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    frequencies = held.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     ranked = F.sort_array(F.collect_list(F.struct("frequency", "token")))
     shared = skew_join(held, frequencies, "token").groupBy("node").agg(ranked.alias("ranked"))
     return shared.join(sets.drop("tokens"), "node").select(
@@ -213,7 +213,7 @@ def _components(nodes: DataFrame, postings: DataFrame, threshold: Threshold) ->
         found = store(_verified(_candidates(undecided, pivots), nodes, threshold))
         if not found.isEmpty():
             links = links.union(found)
-            components = stores_result(connected_components)(links)
+            components = linked_components(links)
         postings = undecided.where(F.col("members") > pivots + 1).select(postings.columns)
         pivots *= PIVOT_GROWTH
     return components
@@ -231,7 +231,7 @@ def _undecided(postings: DataFrame) -> DataFrame:
         )
     )
     suited = (F.col("largest_partner") >= F.col("least_size")) & (F.col("size") <= F.col("most_admitted"))
-    return skew_join(postings, store(groups.where("divided")), "signature").where(suited)
+    return skew_join(postings, groups.where("divided"), "signature").where(suited)
 
 
 def _candidates(postings: DataFrame, pivots: int) -> DataFrame:
