@@ -96,7 +96,7 @@ def packed_documents(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """A row per piece of a document: where it starts, a checksum of its ids, and its sequence and offset."""
     tokenizer = tokens.tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
-    pieces = tokens.token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH, word_by_word=True)
+    pieces = tokens.token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LENGTH, uncased_words=True)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 

@@ -1,9 +1,8 @@
 """Turning documents into token ids, cut to fit a training sequence."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, piece_length: int, word_by_word: bool = False
+    docs: DataFrame, tokenizer_path: str, end_id: int, piece_length: int, uncased_words: bool = False
 ) -> DataFrame:
     """Encode every whole text without special tokens, add `end_id`, and cut the ids into pieces of `piece_length`.
 
@@ -33,16 +32,16 @@ def token_pieces(
 
     Args:
         tokenizer_path: A JSON file of the `tokenizers` library.
-        word_by_word: Encode each distinct word once, which is several times faster. This is right for a tokenizer
-            that splits at white space and drops it, and wrong for one that keeps it, such as a byte-level one.
+        uncased_words: Says that the tokenizer lower-cases, drops white space, and encodes every run of letters by
+            itself. Each distinct word is then encoded only once, which is many times faster.
     """
     definition = broadcast_file(docs.sparkSession, tokenizer_path)
-    cut = partial(_pieces, definition, word_by_word, end_id, piece_length)
+    cut = partial(_pieces, definition, uncased_words, end_id, piece_length)
     return map_batches(ids_and_texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _pieces(definition: Broadcast, word_by_word: bool, end_id: int, piece_length: int, batches: Batches) -> Batches:
-    encode = _encoder(definition.value, word_by_word)
+def _pieces(definition: Broadcast, uncased_words: bool, end_id: int, piece_length: int, batches: Batches) -> Batches:
+    encode = _encoder(definition.value, uncased_words)
     for batch in batches:
         encoded = encode(batch["text"])
         ids, totals = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.lengths + 1
@@ -61,23 +60,40 @@ def _pieces(definition: Broadcast, word_by_word: bool, end_id: int, piece_length
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes, word_by_word: bool) -> Callable[[pa.Array], Ragged]:
+def _encoder(definition: bytes, uncased_words: bool) -> Callable[[pa.Array], Ragged]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if uncased_words:
+        return partial(_word_by_word, WordCache(partial(_ids_of_words, tokenizer)))
+    return partial(_text_by_text, tokenizer)
 
-    def ids_of(strings: list[bytes]) -> list[list[int]]:
-        texts = [string.decode(errors="replace") for string in strings]
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def whole_texts(texts: pa.Array) -> Ragged:
-        ids = ids_of(texts.cast(pa.large_binary()).to_pylist())
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), "<i4"), np.array([len(row) for row in ids]))
+def _text_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    ids = [_ids_of(tokenizer, text) for text in texts.cast(pa.large_binary()).to_pylist()]
+    return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
 
-    def distinct_words(cache: WordCache, texts: pa.Array) -> Ragged:
-        words = pc.ascii_split_whitespace(texts)
-        return cache.ids(words.flatten()).merged(words.offsets.to_numpy())
 
-    return partial(distinct_words, WordCache(ids_of)) if word_by_word else whole_texts
+def _word_by_word(cache: WordCache, texts: pa.Array) -> Ragged:
+    """A full stop or comma after an ASCII letter is taken as the start of a word, so that fewer words are distinct."""
+    content = Ragged.of_bytes(texts)
+    stops = np.flatnonzero((content.values == ord(".")) | (content.values == ord(",")))
+    before = content.values[stops - 1] | 0x20
+    stops = stops[(ord("a") <= before) & (before <= ord("z"))]
+    offsets = content.offsets + np.searchsorted(stops, content.offsets)
+    spaced = Ragged(np.insert(content.values, stops, ord(" ")), offsets)
+    words = pc.ascii_split_whitespace(spaced.to_bytes().view(pa.string()))
+    return cache.ids(words.flatten()).merged(words.offsets.to_numpy())
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[list[int]]:
+    """A word of ASCII letters needs no normalizer and no splitting, which take two thirds of the time."""
+    tokenize = tokenizer.model.tokenize
+    for word in words:
+        yield [token.id for token in tokenize(word.lower().decode())] if word.isalpha() else _ids_of(tokenizer, word)
+
+
+def _ids_of(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
