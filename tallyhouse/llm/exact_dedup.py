@@ -60,8 +60,8 @@ class ExactDeduplicator:
         """
         schema = self.spark.read.parquet(literal_path(source)).select("doc_id", "text").schema
         parent, name = posixpath.split(source.rstrip("/"))
-        # A stream takes a single file only through a pattern.
-        pattern = posixpath.join(literal_path(parent), f"{{{literal_path(name)}}}")
+        # A stream takes a single file only through a pattern, here a choice of one.
+        pattern = posixpath.join(literal_path(parent), "{" + literal_path(name).replace(",", r"\,") + "}")
         rows = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
         digest = map_column(partial(_digests, self.digest), "string", F.col("text"))

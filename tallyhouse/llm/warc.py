@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import warc_format
 from tallyhouse.llm.runtime import Batches, map_batches, map_rows, store, text_or_empty
 from tallyhouse.llm.warc_format import BLANK_LINE, Record, count_in, record_id
-from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.files import Folder, literal_path
 from tallyhouse.sources.scratch import working_space
