@@ -5,9 +5,8 @@ needs. Induction keeps such an order, since it puts one more byte in front of su
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyhouse.llm.ragged import changes, eight_bytes, running_total
+from tallyhouse.llm.ragged import changes, running_total
 
 # The most bytes that one step of sorting or comparing copies out of the text.
 WORKING_BYTES = 8 << 20
@@ -22,18 +21,30 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """How many leading bytes, up to `depth`, each suffix has in common with the one before it."""
-    padded, shared = np.pad(text, (0, depth)), np.zeros(len(suffixes), np.int64)
-    matching, compared = np.arange(1, len(suffixes)), 0
-    while len(matching) and compared < depth:
-        width = _step_width(len(matching), depth - compared)
-        strings = sliding_window_view(padded[compared:], width)
-        differs = strings[suffixes[matching]] != strings[suffixes[matching - 1]]
-        first = differs.argmax(axis=1)
-        ended = differs[np.arange(len(first)), first]
-        shared[matching] += np.where(ended, first, width)
-        matching, compared = matching[~ended], compared + width
-    return np.minimum(shared, len(text) - np.maximum(suffixes, np.roll(suffixes, 1)))
+    """How many leading bytes, up to `depth`, each suffix has in common with the one before it.
+
+    If two neighbours start alike and their successors are neighbours too, they share one byte more than those do.
+    So of a long repeat only the last pair is compared (Kärkkäinen, Manzini and Puglisi, CPM 2009).
+    """
+    before = np.full(len(text), len(text))
+    before[suffixes[1:]] = suffixes[:-1]
+    padded = np.pad(text, (0, depth + 16))
+    follows = np.zeros(len(text), bool)
+    follows[:-1] = (before[1:] == before[:-1] + 1) & (padded[before[:-1]] == text[:-1])
+    ends = np.flatnonzero(~follows)
+    mismatches = ends + _compare(padded, ends, before[ends], depth).clip(max=len(text) - np.maximum(ends, before[ends]))
+    return (np.repeat(mismatches, np.diff(ends, prepend=-1))[suffixes] - suffixes).clip(max=depth)
+
+
+def _compare(padded: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, depth: int) -> np.ndarray:
+    """The common prefix of each pair of starts, found eight bytes at a time and given up at `depth`."""
+    words = _strings(padded, 8).view("<u8")
+    shared, matching = np.zeros(len(firsts), np.int64), np.arange(len(firsts))
+    for compared in range(0, depth, 8):
+        difference = words[firsts[matching] + compared] ^ words[seconds[matching] + compared]
+        shared[matching] = compared + np.bitwise_count(~difference & (difference - 1)).astype(np.int64) // 8
+        matching = matching[difference == 0]
+    return shared
 
 
 def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
@@ -48,21 +59,25 @@ def _sort_directly(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarr
 
     Zeros stand for the bytes after the end. Ties put the later start first, so a suffix precedes its extensions.
     """
-    padded, starts = np.pad(text, (0, depth)), starts[::-1]
-    heads = eight_bytes(text)[starts].byteswap()
+    padded, starts = np.pad(text, (0, depth + 16)), starts[::-1]
+    heads = _strings(padded, 8)[starts].view(">u8").astype(np.uint64)
     order = np.argsort(heads, kind="stable")
     starts, opens_group = starts[order], changes(heads[order])
     places, compared = np.arange(len(starts)), 8
     while compared < depth:
         tied = ~(opens_group & np.roll(opens_group, -1))
-        places, groups = places[tied], np.cumsum(opens_group[tied]).astype(">u4")
+        places, groups = places[tied], np.cumsum(opens_group[tied])
         if not len(places):
             break
-        width = _step_width(len(places), depth - compared)
-        following = sliding_window_view(padded[compared:], width)[starts[places]]
-        keys = np.hstack([groups.view(np.uint8).reshape(-1, 4), following]).view(f"S{4 + width}").ravel()
+        words = max(min(-(-(depth - compared) // 8), WORKING_BYTES // 8 // len(places)), 1)
+        # The last eight bytes that are known to be equal make room for the number of the group.
+        keys = _strings(padded, 8 + 8 * words)[starts[places] + compared - 8]
+        keys.view(">u8")[:: 1 + words] = groups
         order = np.argsort(keys, kind="stable")
-        starts[places], opens_group, compared = starts[places[order]], changes(keys[order]), compared + width
+        starts[places], compared = starts[places[order]], compared + 8 * words
+        if compared < depth:
+            in_order = keys[order].view(np.uint64).reshape(-1, 1 + words)
+            opens_group = np.append(True, (in_order[1:] != in_order[:-1]).any(axis=1))
     return starts
 
 
@@ -94,5 +109,6 @@ def _induce(text: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -
     return suffixes
 
 
-def _step_width(strings: int, remaining: int) -> int:
-    return min(remaining, max(8, WORKING_BYTES // strings))
+def _strings(data: np.ndarray, width: int) -> np.ndarray:
+    """The `width` bytes from every position, as items that compare like byte strings. Nothing is copied."""
+    return np.ndarray(len(data) - width + 1, f"V{width}", data, strides=1)
