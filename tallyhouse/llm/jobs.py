@@ -10,7 +10,7 @@ from tallyhouse.llm import exact_dedup, licenses, ngram_join, packing, passage_d
 from tallyhouse.llm.lexicon_learning import learn_lexicon
 from tallyhouse.llm.main_text import main_text
 from tallyhouse.llm.piece_codec import PieceCodec
-from tallyhouse.llm.runtime import ids_and_texts, store, stores_result, text_or_empty
+from tallyhouse.llm.runtime import store, stores_result, text_or_empty
 from tallyhouse.llm.toxicity import TOXIC_FROM, Lexicon
 from tallyhouse.operators.frames import named
 from tallyhouse.sources.files import literal_path
@@ -66,9 +66,9 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its text."""
     codec = PieceCodec(spark, tokens.tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = ids_and_texts(read_table(spark, corpus_dir, "documents")).withColumn("ids", codec.encode("text"))
-    figures = named(n_tokens=F.size("ids").cast("long"), round_trip=codec.decode("ids") == F.col("text"))
-    return encoded.select("doc_id", "ids", *figures)
+    docs = read_table(spark, corpus_dir, "documents")
+    encoded = docs.select("doc_id", codec.encode_and_verify("text").alias("coded")).select("doc_id", "coded.*")
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
@@ -17,9 +18,9 @@ from tallyhouse.llm.word_cache import WordCache
 class PieceCodec:
     """Column functions for one `.model` file. They work row by row, so nothing is shuffled.
 
-    A text becomes the pieces with the highest total score, as a unigram model prescribes. The scores in a
-    byte-pair model's file are merge ranks: with those the ids are valid and decode to the same text, but needn't be
-    the ones that merging gives.
+    Unigram and byte-pair models give the ids that the SentencePiece library gives, with three exceptions: a literal
+    "▁" isn't taken for a space, neighbouring unknown characters get an id each, and user-defined pieces have no
+    precedence over others.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -37,6 +38,11 @@ class PieceCodec:
         """
         return map_column(partial(_decode, self._model), "string", as_column(ids))
 
+    def encode_and_verify(self, text: ColumnOrName) -> Column:
+        """A struct of the `ids` and of `round_trip`, whether they decode to the text, from a single Python worker."""
+        both = partial(_encode_and_verify, self._model)
+        return map_column(both, "struct<ids: array<int>, round_trip: boolean>", as_column(text).cast("binary"))
+
 
 class _Tables:
     """What a Python worker derives from a model once."""
@@ -70,6 +76,12 @@ def _encode(model: Broadcast, texts: pa.Array) -> pa.Array:
     return ids.merged(np.searchsorted(cuts, content.offsets)).to_lists()
 
 
+def _encode_and_verify(model: Broadcast, texts: pa.Array) -> pa.Array:
+    ids = _encode(model, texts)
+    round_trip = pc.equal(_decode(model, ids).cast(texts.type), texts.fill_null(b""))
+    return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+
 def _decode(model: Broadcast, lists: pa.Array) -> pa.Array:
     tables = _tables(model.value)
     ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(tables.surfaces) - 1

@@ -5,7 +5,8 @@ import math
 import struct
 from collections import deque
 from collections.abc import Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import pairwise
 
 from sentencepiece import SentencePieceProcessor
 
@@ -15,10 +16,15 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 # A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# Field numbers in a model file: of the model, of a piece, and of the normalizer's settings.
-PIECES, NORMALIZER = 1, 3
+# Field numbers in a model file: of the model, of a piece, and of the trainer's and the normalizer's settings.
+PIECES, TRAINER, NORMALIZER = 1, 2, 3
 PIECE_TEXT, PIECE_SCORE, PIECE_KIND = 1, 2, 3
+MODEL_TYPE = 3
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES = 2, 3, 4
+# The type of a byte-pair model.
+BYTE_PAIR = 2
+
+REMEMBERED_PAIRS = 1 << 18
 
 
 class Automaton:
@@ -78,15 +84,18 @@ class PieceModel:
         self._unknown_id = self.kinds.index(UNKNOWN)
         self._unknown_score = min(self.scores[i] for i in self._ids_of(NORMAL)) - UNKNOWN_PENALTY
         self._byte_ids = {int(self.texts[i][1:-1], 16): i for i in self._ids_of(BYTE)}
+        self._matchable = {self.texts[i]: (self.scores[i], i) for i in self._ids_of(NORMAL, USER_DEFINED)}
+        self._is_byte_pair = dict(_fields(dict(fields).get(TRAINER, b""))).get(MODEL_TYPE) == BYTE_PAIR
+        self._stays_cut = lru_cache(REMEMBERED_PAIRS)(self._merging_leaves_cut)
 
     @cached_property
     def automaton(self) -> Automaton:
-        return Automaton({self.texts[i]: (self.scores[i], i) for i in self._ids_of(NORMAL, USER_DEFINED)})
+        return Automaton(self._matchable)
 
     @cached_property
     def spellings(self) -> list[bytes]:
         """The bytes of every piece that can match a text."""
-        return [self.texts[i].encode() for i in self._ids_of(NORMAL, USER_DEFINED)]
+        return [text.encode() for text in self._matchable]
 
     @cached_property
     def surfaces(self) -> list[bytes]:
@@ -108,30 +117,48 @@ class PieceModel:
         After each character the output links list exactly the pieces that end there, longest first, and each relaxes
         that position's best score; a tie goes to the longer piece. A character that is no piece becomes its bytes,
         or the unknown id if the model has no bytes.
+
+        A byte-pair model's scores order its merges, and a segmentation is the one that merging gives exactly if every
+        two neighbouring pieces would come out so by themselves (Berglund and van der Merwe, 2023). So for such a
+        model a piece relaxes a position only if that holds for it and the piece before it.
         """
         step, outputs, pieces = self.automaton.step, self.automaton.outputs, self.automaton.pieces
-        state, best, chosen = 0, [0.0], [None]
-        for character in text:
+        state, best, starts, last_ids = 0, [0.0], [0], [None]
+        for end, character in enumerate(text, start=1):
             state = step(state, character)
-            score, choice, link = -math.inf, None, outputs[state]
+            score, best_start, best_id, link = -math.inf, end - 1, None, outputs[state]
             while link:
-                length, gain, _, link = piece = pieces[link]
-                if best[-length] + gain > score:
-                    score, choice = best[-length] + gain, piece
-            if best[-1] + self._unknown_score > score:
-                score, choice = best[-1] + self._unknown_score, None
+                length, gain, piece_id, link = pieces[link]
+                start = end - length
+                if self._is_byte_pair:
+                    if not self._stays_cut(text[starts[start] : end], length):
+                        continue
+                    link = 0
+                if best[start] + gain > score:
+                    score, best_start, best_id = best[start] + gain, start, piece_id
+            if best_id is None or (best[-1] + self._unknown_score > score and not self._is_byte_pair):
+                score, best_start, best_id = best[-1] + self._unknown_score, end - 1, None
             best.append(score)
-            chosen.append(choice)
+            starts.append(best_start)
+            last_ids.append(best_id)
 
         ids, end = [], len(text)
         while end:
-            if piece := chosen[end]:
-                ids.append(piece[2])
-            else:
-                ids += reversed(self._spelled_out(text[end - 1]))
-            end -= piece[0] if piece else 1
+            ids += reversed(self._spelled_out(text[end - 1])) if last_ids[end] is None else [last_ids[end]]
+            end = starts[end]
         return ids[::-1]
 
+    def _merging_leaves_cut(self, text: str, last_length: int) -> bool:
+        """Whether merging the best pair again and again ends in a last piece of this length and at most one before."""
+        symbols, no_piece = list(text), (-math.inf, 0)
+        while len(symbols) > 1:
+            scores = [self._matchable.get(left + right, no_piece)[0] for left, right in pairwise(symbols)]
+            if max(scores) == -math.inf:
+                break
+            at = scores.index(max(scores))
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return len(symbols) <= 2 and len(symbols[-1]) == last_length
+
     def _spelled_out(self, character: str) -> list[int]:
         return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._unknown_id]
 

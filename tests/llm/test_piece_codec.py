@@ -47,27 +47,31 @@ def test_the_segmentation_is_the_best_of_all(scores, text):
     assert not text
 
 
-def test_ids_score_as_high_as_the_library_and_decode_exactly(spark):
+def test_ids_equal_those_of_the_library_and_decode_exactly(spark):
     path = tokenizer_file("piece_bpe_32k.model")
-    library = SentencePieceProcessor(model_proto=Path(path).read_bytes() + AS_UNIGRAM)
+    library = SentencePieceProcessor(model_file=path)
     rng = random.Random(1)
-    texts = ["Hello,   world!\r\n\tIndented <s> <0x41>", "  两个空格 𝔘 ", *(prose(rng, 30) for _ in range(20))]
-    only_round_trip = ["a literal ▁ mark", prose(rng, 200_000), "a" * 100_000]
-    rows = [*enumerate(texts + only_round_trip), *ODD_ROWS]
+    pieces = [library.id_to_piece(rng.randrange(259, 32_000)).replace("▁", " ") for _ in range(10_000)]
+    runs = [rng.choice(" -=*.a\n") * rng.randint(1, 40) for _ in range(500)]
+    texts = ["Hello,   world!\r\n\t<s> <0x41>", "  两个空格 𝔘 ", "".join(pieces), "".join(runs), "a literal ▁ mark"]
+    rows = [*enumerate([*texts, prose(rng, 200_000), "a" * 100_000]), *ODD_ROWS]
 
     codec = PieceCodec(spark, path)
     encoded = documents(spark, rows).select("text", codec.encode("text").alias("ids"))
     found = encoded.withColumn("decoded", codec.decode("ids")).collect()
-
-    def total(ids: list[int]) -> float:
-        return sum(map(library.get_score, ids))
-
     assert len(found) == len(rows)
     for text, ids, decoded in found:
         assert decoded == (text or "") == library.decode(ids)
-        if text and text not in only_round_trip:
-            assert total(ids) >= total(library.encode(text))
-    assert next(ids for text, ids, _ in found if text == "One") == library.encode("One")
+        assert "▁" in decoded or ids == library.encode(decoded)
+
+
+def test_a_unigram_model_scores_as_high_as_in_the_library():
+    serialized = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes() + AS_UNIGRAM
+    library, model = SentencePieceProcessor(model_proto=serialized), PieceModel(serialized)
+    text = prose(random.Random(2), 100)
+    ids = model.best_ids(model.normalized(text))
+    assert library.decode(ids) == text
+    assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))
 
 
 def test_a_model_that_rewrites_text_and_has_no_bytes(spark, tmp_path):
