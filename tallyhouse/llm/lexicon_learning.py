@@ -1,13 +1,15 @@
 """Learning a toxicity lexicon, in any language, from labelled documents.
 
-A *marker* is a word or stem that hardly ever occurs in clean text. A term's weight is the probability that it is one,
-given in how many toxic and clean examples it occurs, and less if it only ever turns up beside far stronger terms.
+A *marker* is a word or stem that seldom occurs in clean text. A term's weight is the probability that it is one,
+given how often toxic and clean examples have it, and less if it only ever turns up beside far stronger terms. Last,
+all weights are scaled so that the usual threshold separates the examples best.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.folding import folded_words
 from tallyhouse.llm.runtime import Batches, ids_and_texts, map_batches, map_column, map_rows, store
-from tallyhouse.llm.toxicity import STARTER, Lexicon
+from tallyhouse.llm.toxicity import STARTER, TOXIC_FROM, Lexicon
 from tallyhouse.llm.words import shingle_sets
 from tallyhouse.operators.frames import named
 from tallyhouse.sources.scratch import working_space
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 # Before any example is seen: the share of terms that are markers, and of a marker's documents that are toxic.
 MARKER_SHARE = 0.001
-MARKER_PRECISION = 0.98
+MARKER_PRECISION = 0.9
+# A term keeps its whole weight if it has, on average, this share of the evidence of the strongest term beside it.
+FULL_STANDING = 0.25
 LEAST_WEIGHT = 0.05
+# The steps in which a threshold is sought between scores of 0 and 1.
+SCORE_STEPS = 100
 
 
 def learn_lexicon(
@@ -50,11 +56,29 @@ def learn_lexicon(
         telling = Lexicon({term: value for term, value in evidence.items() if value > 0}, starter.exceptions)
         standings = map_rows(examples.where("toxic"), partial(_standings, telling), "term string, standing double")
         standings = dict(standings.groupBy("term").agg(F.avg("standing")).collect())
+        return _calibrated(Lexicon(_weights(evidence, standings, starter), starter.exceptions), examples)
 
-    learned = {term: _belief(MARKER_SHARE, evidence[term]) * min(2 * share, 1) for term, share in standings.items()}
-    revised = {term: _belief(weight, evidence.get(term, 0)) for term, weight in starter.weights.items()}
-    weights = {term: round(weight, 6) for term, weight in (learned | revised).items() if weight >= LEAST_WEIGHT}
-    return Lexicon(weights, starter.exceptions)
+
+def _weights(evidence: dict[str, float], standings: dict[str, float], starter: Lexicon) -> dict[str, float]:
+    learned = {
+        term: _belief(MARKER_SHARE, evidence[term]) * min(share / FULL_STANDING, 1)
+        for term, share in standings.items()
+    }
+    revised = {term: _belief(min(weight, 1), evidence.get(term, 0)) for term, weight in starter.weights.items()}
+    return {term: round(weight, 6) for term, weight in (learned | revised).items() if weight >= LEAST_WEIGHT}
+
+
+def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Move the score at which the fewest examples are misjudged, or the nearest such score, to `TOXIC_FROM`."""
+    scored = examples.select("toxic", F.floor(lexicon.score("text") * SCORE_STEPS).alias("step"))
+    histogram = scored.groupBy("toxic", "step").count().collect()
+
+    def cost(cut: int) -> tuple[int, float]:
+        misjudged = sum(count for toxic, step, count in histogram if toxic != (step >= cut))
+        return misjudged, abs(cut / SCORE_STEPS - TOXIC_FROM)
+
+    scale = math.log(1 - TOXIC_FROM) / math.log(1 - min(range(1, SCORE_STEPS), key=cost) / SCORE_STEPS)
+    return Lexicon({term: weight * scale for term, weight in lexicon.weights.items()}, lexicon.exceptions)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -87,13 +111,15 @@ def _evidence(examples: DataFrame, toxic_share: float, starter: Lexicon, max_ter
 
 
 def _term_counts(starter: Lexicon, batches: Batches) -> Batches:
+    """A word counts once in an example, and a stem once for each of its forms there."""
     for batch in batches:
         counts = {True: Counter(), False: Counter()}
         for example in batch.to_pylist():
             words = _words_of(example)
-            whole = {f" {word} " for word in set(words)}
-            stems = {word[: length + 1] for length in STEM_LENGTHS for word in whole}
-            counts[example["toxic"]].update((whole | stems).difference(starter.weights).union(starter.hits(words)))
+            whole = {f" {word} " for word in set(words)}.difference(starter.weights)
+            stems = [word[: length + 1] for length in STEM_LENGTHS for word in whole if len(word) > length + 1]
+            counts[example["toxic"]].update(term for term in chain(whole, stems) if term not in starter.weights)
+            counts[example["toxic"]].update(set(starter.hits(words)))
         for toxic, terms in counts.items():
             yield pa.record_batch(
                 {

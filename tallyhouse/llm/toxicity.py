@@ -55,7 +55,7 @@ def pattern_of(term: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights from 0 to 1 for patterns (see `pattern_of`), and the patterns inside which no hit counts."""
+    """Positive weights for patterns (see `pattern_of`), and the patterns inside which no hit counts."""
 
     weights: Mapping[str, float]
     exceptions: frozenset[str] = frozenset()
