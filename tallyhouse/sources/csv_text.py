@@ -16,6 +16,7 @@ FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 INTEGER = r"\A[+-]?[0-9]++\z"
 DATE_AND_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_AND_PRECISE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _text() -> Column:
@@ -49,34 +50,49 @@ def header() -> Column:
     return fields(F.regexp_extract(_text(), RECORD, 0))
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def default_names(count: int) -> list[str]:
+    return [f"column_{number}" for number in range(1, count + 1)]
+
+
+def from_header_on(skip_leading_rows: int) -> Column:
+    """`content` from its header on, the last of the skipped rows. Without any, `default_names` are put first."""
+    if skip_leading_rows > 0:
+        preamble = rf"\A(?:(?:\r?\n)*+{RECORD}){{0,{skip_leading_rows - 1}}}+"
+        return F.regexp_replace(_text(), preamble, "")
+    names = F.transform(header(), lambda _, index: F.concat(F.lit("column_"), (index + 1).cast("string")))
+    return F.when(_text().rlike(RECORD), F.concat(F.array_join(names, ","), F.lit("\n"), _text()))
+
+
+def split_records(files: DataFrame, *together: str) -> DataFrame:
     """One row per `record` in place of `content`, with its `record_number`; the header is number 0.
 
-    Records are rebalanced, so the fields of one very large file are parsed and written by many tasks.
+    Records are rebalanced, so the fields of one very large file are parsed and written by many tasks. As far as
+    size allows, those that agree in the columns `together` get the same task.
     """
     records = F.posexplode(F.regexp_extract_all(_text(), F.lit(RECORD), 0)).alias("record_number", "record")
-    return files.select("*", records).drop("content").hint("rebalance")
+    return files.select("*", records).drop("content").hint("rebalance", *together)
 
 
 def well_quoted(record: ColumnOrName) -> Column:
     return as_column(record).rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
 
 
-def fields(record: ColumnOrName) -> Column:
-    """The unquoted fields of a well-quoted record. An empty field is null, quoted or not."""
+def fields(record: ColumnOrName, keep_empty_text: bool = False) -> Column:
+    """The unquoted fields of a well-quoted record. An empty field is null, and so is `""` unless it is to be kept."""
+    nulls = [""] if keep_empty_text else ["", '""']
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(field.isin(nulls), None).when(field.startswith('"'), inner).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1), unquote)
 
 
-def typed(field: ColumnOrName, kind: DataType) -> Column:
-    """A field as a value of type `kind`, null if it isn't one. Times are 'yyyy-MM-dd HH:mm:ss' in UTC."""
+def typed(field: ColumnOrName, kind: DataType, time_format: str = DATE_AND_TIME) -> Column:
+    """A field as a value of type `kind`, null if it isn't one. Times are in UTC."""
     field = as_column(field)
     if kind == LongType():
         field = F.when(field.rlike(INTEGER), field)
     elif kind == TimestampType():
-        field = F.when(field.rlike(DATE_AND_TIME), F.concat(field, F.lit("Z")))
+        field = F.when(field.rlike(time_format), F.concat(field, F.lit("Z")))
     return field.try_cast(kind)

@@ -7,7 +7,9 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 # On a local disk two defaults cost more than they give when a table has many small files: Hadoop starts a process
-# to set the permissions of each file's checksum twin, and Parquet hands every read to a thread pool.
+# to set the permissions of each file's checksum twin, and Parquet hands every read to a thread pool. A session that
+# can do without the checksums says so with this setting.
+LOCAL_DISK_TUNING = "spark.tallyhouse.localDiskTuning"
 LOCAL_DISK_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -25,6 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -36,14 +39,12 @@ class Folder:
 
     def parquet_options(self) -> dict[str, str]:
         """Reader and writer options that suit this folder's file system."""
-        return LOCAL_DISK_OPTIONS if self.is_local() else {}
+        wanted = self._spark.conf.get(LOCAL_DISK_TUNING, "false") == "true"
+        return LOCAL_DISK_OPTIONS if wanted and self.is_local() else {}
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._fs.getFileStatus(self._locate(name)).isFile()
-
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._locate(name)).getLength()
@@ -82,6 +83,10 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
 
+    def remove(self, name: str) -> None:
+        """Remove a folder that the caller has made in this run."""
+        self._fs.delete(self._locate(name), True)
+
     def new_transient_folder(self, cleanup: ExitStack | None = None) -> str:
         """Make a folder under a new name and return its path. It is removed with `cleanup`, or else at exit."""
         name = f"transient-{uuid4().hex}"
@@ -89,5 +94,5 @@ class Folder:
         if cleanup is None:
             self._fs.deleteOnExit(self._locate(name))
         else:
-            cleanup.callback(self._fs.delete, self._locate(name), True)
+            cleanup.callback(self.remove, name)
         return f"{self.path}/{name}"

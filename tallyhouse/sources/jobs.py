@@ -12,7 +12,7 @@ from tallyhouse.quality.checks import NotNull
 from tallyhouse.quality.declarations import SOURCE_CHECKS
 from tallyhouse.quality.guards import require_columns
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources import exports, landing
+from tallyhouse.sources import exports, landing, undeclared
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.profile import profile
 from tallyhouse.sources.raw import RAW_SCHEMAS, read_source
@@ -36,6 +36,16 @@ def load_review_files(spark: SparkSession, raw_dir: str, warehouse_dir: str | No
     return reviews.read()
 
 
+def load_inferred_types(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, skip_leading_rows: int = 1
+) -> DataFrame:
+    """Load all delivered CSV files into `typed/`, with the types that their values fit, and describe every column."""
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
+    table_for = Ledger(spark, f"{warehouse.root}/typed").table
+    files, left_out = warehouse.frame("landing_files"), warehouse.table("files_left_out")
+    return undeclared.load_with_inferred_types(files, table_for, left_out, skip_leading_rows)
+
+
 def load_write_modes(
     spark: SparkSession,
     raw_dir: str,

@@ -1,6 +1,7 @@
 """Loading delivered CSV files, given as rows of (`file_id`, `source_file`, `arrived_at`, `content`).
 
-There may be millions of files, so they are hashed, checked and parsed as rows. The only loop is over tables.
+There may be millions of files, so they are hashed, checked and parsed as rows. The only loop is over tables, and
+records are first stored by table, so that each table's write reads only its own.
 """
 
 from collections import defaultdict
@@ -19,16 +20,21 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 
 
+def identified(files: DataFrame) -> DataFrame:
+    """The '.csv' files, with their `table_name` and `file_hash`."""
+    identity = {"table_name": table_name_column("source_file"), "file_hash": F.md5(F.coalesce("content", F.lit("")))}
+    return files.where(F.col("source_file").endswith(".csv")).withColumns(identity)
+
+
 def describe(files: DataFrame) -> DataFrame:
     """The '.csv' files without their content, but with their table, hash and what loading them would give."""
     sound = F.isnull("problem")
-    return csv_text.inspect(files.where(F.col("source_file").endswith(".csv"))).select(
+    return csv_text.inspect(identified(files)).select(
         "file_id",
         "source_file",
         "arrived_at",
+        *CONTENT_KEY,
         *named(
-            table_name=table_name_column("source_file"),
-            file_hash=F.md5(F.coalesce("content", F.lit(""))),
             status=F.when(sound, SUCCESS).otherwise(FAILED),
             rows_loaded=F.when(sound, F.col("record_count")).otherwise(0),
         ),
@@ -67,8 +73,8 @@ def load_deliveries(files: DataFrame, ledger: Ledger) -> DataFrame:
             ),
         )
     )
-    one_per_table = [file_id for (file_id,) in report.where("is_current").select("file_id").collect()]
-    tables = records_by_table(files.where(F.col("file_id").isin(one_per_table)))
+    current = materialize(report.where("is_current").select("file_id"))
+    tables = records_by_table(files.join(current, "file_id", "left_semi"))
     run_concurrently(ledger.spark, lambda name: ledger.table(name).replace(tables[name]), tables)
     ledger.record(report.where(F.col("status") != SKIPPED))
     return report
@@ -76,10 +82,8 @@ def load_deliveries(files: DataFrame, ledger: Ledger) -> DataFrame:
 
 def records_by_table(files: DataFrame) -> dict[str, DataFrame]:
     """The records of well-formed files, per table, as text under the names in the files' own headers."""
-    headed = files.select(
-        "content", *named(table_name=table_name_column("source_file"), names=F.transform(csv_text.header(), _plain))
-    ).withColumn("names", _without_repeats(F.col("names")))
-    records = materialize(csv_text.split_records(headed).withColumn("record", csv_text.fields("record")))
+    headed = files.select("content", *named(table_name=table_name_column("source_file"), names=csv_text.header()))
+    records = stored_records(with_column_names(headed))
     is_header = F.col("record_number") == 0
     headings = (
         records.where(is_header)
@@ -92,10 +96,25 @@ def records_by_table(files: DataFrame) -> dict[str, DataFrame]:
     for _, name, table_name in sorted(headings.select("position", "name", "table_name").collect()):
         position = F.nullif(F.array_position("names", name), F.lit(0)).cast("int")
         columns[table_name].append(F.try_element_at("record", position).alias(name))
-    return {
-        table_name: records.where(~is_header & (F.col("table_name") == table_name)).select(values)
-        for table_name, values in columns.items()
-    }
+    return {name: records.where(is_record_of(name)).select(values) for name, values in columns.items()}
+
+
+def stored_records(files: DataFrame) -> DataFrame:
+    """The fields of each `record` in the `content` of well-formed files, stored in a folder per `table_name`."""
+    records = csv_text.split_records(files.withColumn("table_key", F.xxhash64("table_name")), "table_key")
+    return materialize(records.withColumn("record", csv_text.fields("record")), partition_by="table_key")
+
+
+def is_record_of(table_name: str) -> Column:
+    """Picks a table's rows, without the headers, from `stored_records`."""
+    in_folder = F.col("table_key") == F.xxhash64(F.lit(table_name))
+    return in_folder & (F.col("table_name") == table_name) & (F.col("record_number") > 0)
+
+
+def with_column_names(headed: DataFrame) -> DataFrame:
+    """Turn the header fields in `names` into distinct names that any table can store."""
+    plain = headed.withColumn("names", F.transform("names", _plain))
+    return plain.withColumn("names", _without_repeats(F.col("names")))
 
 
 def _plain(heading: Column) -> Column:

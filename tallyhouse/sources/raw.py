@@ -4,9 +4,18 @@ Schemas are declared rather than inferred, because inference turns the zip prefi
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from tallyhouse.sources.csv_text import typed
+from tallyhouse.sources.column_types import Unfit, unfit_values, with_types
 from tallyhouse.sources.files import Folder, literal_path
 from tallyhouse.sources.table import Table
 
@@ -82,7 +91,7 @@ RAW_SCHEMAS = {
     "product_category_translation_raw": _schema(product_category_name=TEXT, product_category_name_english=TEXT),
 }
 
-# Inputs that feed or describe the raw tables.
+# Inputs that feed, describe or supplement the raw tables.
 FEED_SCHEMAS = {
     "order_updates": StructType([*_schema(update_id=WHOLE, updated_at=INSTANT), *RAW_SCHEMAS["orders_raw"]]),
     "landing_files": _schema(file_id=WHOLE, source_file=TEXT, arrived_at=INSTANT, content=TEXT),
@@ -95,6 +104,9 @@ FEED_SCHEMAS = {
         file_hash=TEXT,
         status=TEXT,
     ),
+    "marketing_spend_raw": _schema(
+        spend_id=WHOLE, month=DateType(), channel=TEXT, customer_state=TEXT, spend=NUMBER, customers_acquired=WHOLE
+    ),
 }
 
 SOURCE_SCHEMAS = RAW_SCHEMAS | FEED_SCHEMAS
@@ -104,18 +116,25 @@ def read_source(spark: SparkSession, raw_dir: str, name: str, *, as_found: bool
     """Read `<raw_dir>/<name>.parquet`, or else the table that a loader stored at `<raw_dir>/<name>`.
 
     The result has the declared columns and types; with `as_found` it has those of the files. Where a loader
-    stored unchecked text, values that don't parse are read as null.
+    stored unchecked text, values that don't parse are read as null; `unfit_source_values` counts them.
     """
     schema = SOURCE_SCHEMAS[name]
     if Folder(spark, raw_dir).exists(f"{name}.parquet"):
         reader = spark.read if as_found else spark.read.schema(schema)
         return reader.parquet(literal_path(f"{raw_dir}/{name}.parquet"))
     loaded = Table(spark, f"{raw_dir}/{name}").read()
-    if as_found:
-        return loaded
-    texts = {column for column, kind in loaded.dtypes if kind == "string"}
-    parsed = {field.name: typed(field.name, field.dataType) for field in schema if field.name in texts}
-    return loaded.withColumns(parsed).select(schema.names)
+    return loaded if as_found else with_types(loaded, _types_of_texts(loaded, schema)).select(schema.names)
+
+
+def unfit_source_values(spark: SparkSession, raw_dir: str, name: str) -> list[Unfit]:
+    """Per column, the values that `read_source` turns into null. A table stored with its types isn't even scanned."""
+    stored = read_source(spark, raw_dir, name, as_found=True)
+    return unfit_values(stored, _types_of_texts(stored, SOURCE_SCHEMAS[name]))
+
+
+def _types_of_texts(stored: DataFrame, schema: StructType) -> dict[str, DataType]:
+    texts = {column for column, kind in stored.dtypes if kind == "string"}
+    return {field.name: field.dataType for field in schema if field.name in texts}
 
 
 def stream_source(spark: SparkSession, raw_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -43,14 +43,15 @@ def transient_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).new_transient_folder(_cleanup.get())
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once and cut its lineage, in a way that survives the loss of any executor.
 
     The rows go to Parquet rather than to an RDD checkpoint, so that later steps still prune columns and are
     planned with the true size. The files last as long as the `working_space` they are made in, or the application.
-    They are read back in the session `spark`, if that isn't to be the frame's own.
+    They are read back in the session `spark`, if that isn't to be the frame's own. With `partition_by`, a filter on
+    that column opens only the matching files.
     """
     spark = spark or frame.sparkSession
     path = f"{transient_folder(spark)}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(literal_path(path))

@@ -6,14 +6,16 @@ a new folder, and only then a small commit file names the folders that make up t
     fact_orders/write_id=<id>/order_purchase_date=2018-08-01/part-....parquet
     fact_orders/_commits/0000000002.json
 
-Nothing is deleted, so readers are never disturbed; `Table.superseded_folders` tells a retention job what it
-may remove. A table has one writing application at a time.
+Replaced rows stay, so readers aren't disturbed. A long-running writer removes those that it wrote itself with
+`Table.discard_replaced`; for all others `Table.superseded_folders` tells a retention job what it may remove. A table
+has one writing application at a time.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime, timedelta
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
@@ -81,6 +83,8 @@ class _Commit:
     cluster_by: list[str]
     folders: list[str]
     last_batches: dict[str, int]
+    created_at: str | None = None
+    modified_at: str | None = None
 
     @property
     def layout(self) -> Layout:
@@ -98,6 +102,16 @@ def _partition_value(folder: str) -> str:
     return unquote(folder.rsplit("=", 1)[-1])
 
 
+def _write_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
+def _folders_of(commit: _Commit, partitions: DataFrame) -> list[str]:
+    names = partitions.select(F.coalesce(F.col(partitions.columns[0]).cast("string"), F.lit(NULL_PARTITION)))
+    wanted = {name for (name,) in names.distinct().collect()}
+    return [folder for folder in commit.folders if _partition_value(folder) in wanted]
+
+
 class Table:
     """The table stored at `path`. Every change either happens whole or leaves the table as it was."""
 
@@ -105,6 +119,8 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._appending = Lock()
+        # The folders that this object has written, and when each was replaced.
+        self._written: dict[str, datetime | None] = {}
         self.path = self._folder.path
         self.name = self.path.rsplit("/", 1)[-1]
 
@@ -116,6 +132,11 @@ class Table:
         commit = self._required()
         return self._scan(commit, commit.folders)
 
+    def read_partitions(self, values: DataFrame) -> DataFrame:
+        """The rows of the partitions that the single column of `values` names. No other is even listed."""
+        commit = self._required()
+        return self._scan(commit, _folders_of(commit, values))
+
     def read_last_day(self) -> DataFrame:
         """The rows of the latest day of a table that is partitioned by a date. No other day is even listed."""
         commit = self._required()
@@ -127,10 +148,29 @@ class Table:
         """The folders, relative to the table, that hold its current rows."""
         return self._required().folders
 
+    def size_bytes(self) -> int:
+        """The size of the current rows' files."""
+        return sum(map(self._folder.size, self.folders()))
+
+    def write_times(self) -> tuple[datetime | None, ...]:
+        """When the table was first and last written."""
+        commit = self._required()
+        return tuple(time and datetime.fromisoformat(time) for time in (commit.created_at, commit.modified_at))
+
+    def discard_replaced(self, retention: timedelta) -> None:
+        """Remove the folders that this very object wrote and replaced at least `retention` ago."""
+        now = datetime.now(UTC)
+        expired = [folder for folder, replaced in self._written.items() if replaced and now - replaced >= retention]
+        for folder in expired:
+            self._folder.remove(folder)
+            del self._written[folder]
+        for write in set(map(_write_of, expired)) - set(map(_write_of, self._written)):
+            self._folder.remove(write)
+
     def superseded_folders(self) -> list[str]:
         """Folders, relative to the table, with replaced or never committed rows. Ask while nothing writes."""
         current = set(self.folders())
-        writes_in_use = {folder.split("/")[0] for folder in current}
+        writes_in_use = set(map(_write_of, current))
         superseded = []
         for write in (name for name in self._folder.names() if name.startswith(WRITE_PREFIX)):
             if write not in writes_in_use:
@@ -175,12 +215,19 @@ class Table:
                 self._commit(commit, rows.schema, commit.layout, folders, batch)
 
     def merge(
-        self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None, *, displaced: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        batch: Batch | None = None,
+        *,
+        displaced: DataFrame | None = None,
+        former_partitions: DataFrame | None = None,
     ) -> None:
         """Put `rows` in the place of the stored rows with the same non-null key, and add the rest.
 
         Keys in `displaced` leave the table even if `rows` has no successor for them. Only partitions that a
-        row enters or leaves are rewritten. The frames are read more than once, so pass cheap or stored ones.
+        row enters or leaves are rewritten. The latter are found by scanning the stored keys, unless the caller
+        lists them as `former_partitions`. The frames are read more than once, so pass cheap or stored ones.
         """
         commit = self._latest()
         if commit is None:
@@ -190,7 +237,7 @@ class Table:
         keys = rows.select(*key) if displaced is None else rows.select(*key).union(displaced.select(*key))
         if commit.includes(batch) or keys.isEmpty():
             return
-        touched = self._touched_folders(commit, rows, keys)
+        touched = self._touched_folders(commit, rows, keys, former_partitions)
         staying = self._scan(commit, touched).join(keys, list(key), "left_anti")
         rewritten = self._write(rows.unionByName(staying), commit.layout)
         untouched = sorted(set(commit.folders) - set(touched))
@@ -199,13 +246,12 @@ class Table:
     def _small_folders(self, commit: _Commit) -> list[str]:
         return [folder for folder in commit.folders if self._folder.size(folder) < SMALL_FOLDER_BYTES]
 
-    def _touched_folders(self, commit: _Commit, rows: DataFrame, keys: DataFrame) -> list[str]:
+    def _touched_folders(self, commit: _Commit, rows: DataFrame, keys: DataFrame, left: DataFrame | None) -> list[str]:
         if commit.partition_by is None:
             return commit.folders
-        partition = F.coalesce(F.col(commit.partition_by).cast("string"), F.lit(NULL_PARTITION))
-        leaving = self._scan(commit, commit.folders).join(keys, keys.columns, "left_semi")
-        touched = {value for (value,) in leaving.select(partition).union(rows.select(partition)).distinct().collect()}
-        return [folder for folder in commit.folders if _partition_value(folder) in touched]
+        if left is None:
+            left = self._scan(commit, commit.folders).join(keys, keys.columns, "left_semi").select(commit.partition_by)
+        return _folders_of(commit, rows.select(commit.partition_by).union(left))
 
     def _require_columns(self, commit: _Commit, rows: DataFrame, allow_more: bool = False) -> None:
         stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(commit.schema)}
@@ -259,5 +305,12 @@ class Table:
         version, last_batches = (previous.version + 1, previous.last_batches) if previous else (1, {})
         if batch is not None:
             last_batches = last_batches | {batch.feed: batch.number}
-        commit = _Commit(version, schema.jsonValue(), layout.partition_by, [*layout.cluster_by], folders, last_batches)
+        now = datetime.now(UTC)
+        times = previous.created_at if previous else now.isoformat(), now.isoformat()
+        arrangement = layout.partition_by, [*layout.cluster_by]
+        commit = _Commit(version, schema.jsonValue(), *arrangement, folders, last_batches, *times)
         self._folder.create_text(_commit_file(version), json.dumps(asdict(commit)))
+
+        before = set(previous.folders if previous else ())
+        self._written |= dict.fromkeys((before - set(folders)) & self._written.keys(), now)
+        self._written |= dict.fromkeys(set(folders) - before)

@@ -3,11 +3,12 @@ import pytest
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import start_session
 from tallyhouse.settings import EXTRACT_NIGHT, Settings
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import LOCAL_DISK_TUNING, Folder
 from tests.marketplace import odd_marketplace
 from tests.support import Stopped, write_tables
 
 TEST_SESSION = {
+    LOCAL_DISK_TUNING: "true",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

@@ -66,6 +66,7 @@ def odd_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         "order_reviews_raw": _with_repeats(dice, [_review(dice) for _ in range(450)]),
         "order_updates": _with_repeats(dice, [_update(dice, number) for number in range(150)]),
         "geolocation_raw": _with_repeats(dice, _points(dice)),
+        "marketing_spend_raw": _bookings(Random(seed)),
         "product_category_translation_raw": [
             {"product_category_name": name, "product_category_name_english": english}
             for name, english in [
@@ -213,6 +214,21 @@ def _landing_files(dice: Random) -> list[dict]:
     ]
 
 
+def _bookings(dice: Random) -> list[dict]:
+    bookings = [
+        {
+            "spend_id": number,
+            "month": dice.choice([None, *(at(time).date() for time in PURCHASE_TIMES)]),
+            "channel": dice.choice(["search", " Social", None]),
+            "customer_state": dice.choice(PLACES)[1],
+            "spend": dice.choice(PRICES),
+            "customers_acquired": dice.choice([1, 2, 3, 7, 0, -1, None]),
+        }
+        for number in range(70)
+    ]
+    return _with_repeats(dice, bookings)
+
+
 def _ledger(files: list[dict]) -> list[dict]:
     known_hash = hashlib.md5(b"code,discount\nA,5\n").hexdigest()
     entries = [

@@ -46,10 +46,10 @@ def read_tables(raw_dir: str) -> dict[str, list[dict]]:
     return {table: pq.read_table(f"{raw_dir}/{table}.parquet").to_pylist() for table in SOURCE_SCHEMAS}
 
 
-def run_sql(statement: str, raw_dir: str) -> pa.Table:
+def run_sql(statement: str, raw_dir: str, tables: Iterable[str] = SOURCE_SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("set timezone = 'UTC'")
-        for table in SOURCE_SCHEMAS:
+        for table in tables:
             path = Path(raw_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(statement).to_arrow_table()

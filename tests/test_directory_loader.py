@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.operators.frames import literal_frame
 from tallyhouse.sources import exports
-from tallyhouse.sources.csv_files import read_csv, scan_lines, write_csv
+from tallyhouse.sources.csv_files import content_hash, read_csv, read_extract, scan_lines, write_csv
 from tallyhouse.sources.directory import load_directory, load_file
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.raw import FEED_SCHEMAS, RAW_SCHEMAS, read_source
@@ -90,6 +90,44 @@ def test_a_windows_extract_under_another_name_with_its_columns_reordered(spark,
     assert tuples(read_source(spark, raw_dir, "sellers_raw")) == [("s1", "01", "two\r\nlines", "SP")]
 
 
+@pytest.mark.parametrize("name", ["notes.csv", "notes.csv/part-0.csv"])
+def test_lines_that_change_places_are_new_content(spark, folders, name):
+    csv_dir, raw_dir = folders
+    (csv_dir / name).parent.mkdir(exist_ok=True)
+    outcomes = []
+    for first, second in [("refund", "ship"), ("ship", "refund"), ("ship", "refund")]:
+        (csv_dir / name).write_text(f'id,note\n1,"do\n{first}"\n2,"do not\n{second}"\n')
+        outcomes += [load.status for load in load_directory(spark, csv_dir, raw_dir)]
+    assert outcomes == ["SUCCESS", "SUCCESS", "SKIPPED"]
+    assert sorted(tuples(Ledger(spark, raw_dir).table("notes_raw").read())) == [(1, "do\nship"), (2, "do not\nrefund")]
+
+
+@pytest.mark.parametrize("content", [b"", b"\n", b"a\r\n\n\xff", b"a,b\n" * 30_000], ids=range(4))
+def test_a_file_is_known_by_its_md5_whatever_its_size(spark, tmp_path, content):
+    (tmp_path / "x.csv").write_bytes(content)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert content_hash(spark, f"{tmp_path}/x.csv") == hashlib.md5(content).hexdigest()
+
+
+def test_records_that_span_lines_and_splits_are_put_together(spark, tmp_path):
+    notes = [(str(number), "x\r\n\n" * number + '"') for number in range(40)]
+    records = (f'{number},"{note}""' + ("\n", "\r\n")[int(number) % 2] for number, note in notes)
+    (tmp_path / "x.csv").write_bytes(("Exported by hand\n\nid,note\n" + "".join(records)).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert sorted(tuples(read_extract(spark, f"{tmp_path}/x.csv", skip_leading_rows=2))) == sorted(notes)
+
+
+def test_mixed_line_ends_load_cleanly_and_stray_quotes_or_unfit_values_never_do(spark, folders):
+    csv_dir, raw_dir = folders
+    (csv_dir / "mixed.csv").write_bytes(b"a,b\n1,x\r\n2.5,y\n")
+    # Deliberately corrupted extracts.
+    (csv_dir / "screens.csv").write_text('a,b\n1,12" tv\n2,14" tv\n')
+    (csv_dir / "order_payments.csv").write_text(",".join(RAW_SCHEMAS["order_payments_raw"].names) + "\no,1,x,1,ten\n")
+    mixed, payments, screens = load_directory(spark, csv_dir, raw_dir)
+    assert sorted(tuples(Ledger(spark, raw_dir).table(mixed.table_name).read())) == [(1.0, "x"), (2.5, "y")]
+    assert "1 in payment_value (double)" in payments.error and "stray or unclosed quote" in screens.error
+
+
 def test_missing_extracts_are_errors(spark, folders):
     csv_dir, raw_dir = folders
     with pytest.raises(FileNotFoundError):

@@ -8,7 +8,7 @@ from tallyhouse.sources import csv_text, jobs, landing
 from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.raw import FEED_SCHEMAS, read_source
 from tallyhouse.sources.table import Table
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, rows, tuples
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, rows, tuples, write_tables
 
 
 def parse_by_hand(text):
@@ -117,3 +117,27 @@ def test_review_files_are_rejected_with_reasons_and_loaded_once(spark, odd_dir,
         "no header", "broken quoting", "not 7 fields", "review_score doesn't parse",
         "review_creation_date doesn't parse", "review_answer_timestamp doesn't parse",
     }
+
+
+def test_types_are_inferred_from_all_values_and_odd_files_are_left_out(spark, tmp_path):
+    header = "n,x,zip,flag,day,at,bad_day,none\n"
+    contents = [
+        header + '-5,1,13000,TRUE,2016-02-29,2018-01-02 03:04:05,2018-02-28,""\n',
+        header + "0,-2.50,01310,false,,,2018-02-30,\n",
+        "n\n1\n",
+        header + "1,2\n",
+    ]
+    files = [{"file_id": n, "source_file": "a/things.csv", "content": text} for n, text in enumerate(contents)]
+    report = jobs.load_inferred_types(spark, write_tables(tmp_path / "raw", landing_files=files), str(tmp_path))
+    assert tuples(report.select("data_type", "row_count", "null_count", "value_sum")) == [
+        ("bigint", 2, 0, -5), ("double", 2, 0, -1.5), ("string", 2, 0, None), ("boolean", 2, 0, None),
+        ("date", 2, 1, None), ("timestamp", 2, 1, None), ("string", 2, 0, None), ("string", 2, 2, None),
+    ]
+    assert sorted(row.file_id for row in Table(spark, f"{tmp_path}/files_left_out").read().collect()) == [2, 3]
+
+
+@pytest.mark.parametrize("skipped, content, name", [(0, "1\n2", "column_1"), (2, '"a\ntitle",x\n\nn\n1\n2', "n")])
+def test_leading_rows_are_skipped(spark, tmp_path, skipped, content, name):
+    raw_dir = write_tables(tmp_path, landing_files=[{"file_id": 1, "source_file": "things.csv", "content": content}])
+    report = jobs.load_inferred_types(spark, raw_dir, skip_leading_rows=skipped)
+    assert tuples(report) == [("things_raw", 1, name, "bigint", 2, 0, 3)]
