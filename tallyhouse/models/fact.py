@@ -29,7 +29,7 @@ def order_fact(
     Lines, payments and reviews are each reduced to a row per order first. So the three joins are one to one
     and share one partitioning, and Spark drops those whose columns a query doesn't use.
     """
-    measured = with_lines(with_customer(orders, customers), lines)
+    measured = with_lines(with_customer(orders, customers), line_measures(lines))
     return with_keys(_with_reviews(_with_payments(measured, payments), reviews))
 
 
@@ -51,17 +51,24 @@ def with_keys(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add what each order holds and what it is worth; all zero for an order without lines."""
-    measures = {
-        "total_products": F.count_distinct("product_id"),
-        "total_sellers": F.count_distinct("seller_id"),
-        "total_price": money_sum("price"),
-        "total_freight": money_sum("freight_value"),
-        "total_order_value": money_sum("total_item_value"),
-    }
-    per_order = lines.groupBy("order_id").agg(*named(**measures))
-    return orders.join(per_order, "order_id", "left").fillna(0, list(measures))
+def line_measures(lines: DataFrame) -> DataFrame:
+    """What each order holds and what it is worth.
+
+    Sellers are counted in a narrow branch of their own, since a second distinct count would triple every line.
+    """
+    measures = named(
+        total_products=F.count_distinct("product_id"),
+        total_price=money_sum("price"),
+        total_freight=money_sum("freight_value"),
+        total_order_value=money_sum("total_item_value"),
+    )
+    sellers = lines.groupBy("order_id").agg(F.count_distinct("seller_id").alias("total_sellers"))
+    return lines.groupBy("order_id").agg(*measures).join(sellers, "order_id", "left")
+
+
+def with_lines(orders: DataFrame, measures: DataFrame) -> DataFrame:
+    """Add the `line_measures`; all zero for an order without lines."""
+    return orders.join(measures, "order_id", "left").fillna(0, measures.drop("order_id").columns)
 
 
 def _with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -92,11 +99,14 @@ def _with_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     return orders.join(per_order, "order_id", "left")
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each order's newest update, by `updated_at` and then `update_id`. Works on a table and on a stream."""
+def latest_updates(updates: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each order's newest update, by `updated_at` and then `update_id`, with `aggregates` over all its updates.
+
+    Works on a table and on a stream.
+    """
     state = [name for name in updates.columns if name not in ("order_id", "updated_at", "update_id")]
     newest = F.max(F.struct("updated_at", "update_id", *state))
-    return updates.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
+    return updates.groupBy("order_id").agg(newest.alias("newest"), *aggregates).select("*", "newest.*").drop("newest")
 
 
 def apply_updates(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -8,46 +8,50 @@ from tallyhouse.operators.frames import named
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import landing
 from tallyhouse.sources.ledger import CONTENT_KEY, SUCCESS, Ledger
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
+from tallyhouse.streaming.lookup import Lookup
 from tallyhouse.streaming.runtime import Feed
 
 
 def load_deliveries(files: DataFrame, ledger: Ledger, arrivals: Table, feed: Feed) -> StreamingQuery:
     """Append the records of each new content to its table, and enter the load or the failure in the ledger.
 
-    Each batch first logs its contents in `arrivals`, marking those that are new. A replayed batch takes that
-    decision from the log instead of making it again, so a stop between any two writes neither loses nor doubles
-    a record. Contents that the ledger showed as loaded before the stream met them are ignored.
+    The stream's state counts the deliveries of every content, so a batch knows what is new without reading any
+    history, and a replayed batch decides as it did before. Contents that the ledger showed as loaded when the stream
+    started are ignored. The ledger is written last, so that includes a batch's own only once all else is done.
     """
+    loaded_before = Lookup(ledger.loaded(), "file_hash")
 
-    def load(delivered: DataFrame, batch: Batch) -> None:
-        arrivals.append(_arrivals_in(delivered, ledger, arrivals, batch), batch)
-        new = arrivals.read().where(F.col("is_new") & (F.col("batch") == batch.number))
-        sound = new.where(F.col("status") == SUCCESS)
-        tables = landing.records_by_table(delivered.join(sound, "file_id", "left_semi"))
+    def load(changes: DataFrame, batch: Batch) -> None:
+        delivered = changes.where(F.isnull("so_far"))
+        arrived = materialize(_arrivals(delivered, changes.dropna(subset="so_far"), loaded_before))
+        new = arrived.where("is_new")
+        tables = landing.records_by_table(delivered.join(new.where(F.col("status") == SUCCESS), "file_id", "left_semi"))
         run_concurrently(
             ledger.spark, lambda name: ledger.table(name).append(tables[name], batch, add_columns=True), tables
         )
+        arrivals.append(arrived, batch)
         ledger.record(new, batch)
+        ledger.discard_replaced(feed.retention)
 
-    return feed.start(files, "append", load)
+    files = landing.identified(files)
+    counts = files.groupBy(*CONTENT_KEY).agg(F.count("*").alias("so_far"))
+    return feed.start(files.unionByName(counts, allowMissingColumns=True), "update", load, [arrivals])
 
 
 def contents(arrivals: DataFrame) -> DataFrame:
-    """One row per table and content in the log of arrivals: how often it came, and what became of it."""
-    return arrivals.groupBy(*CONTENT_KEY).agg(
-        *named(deliveries=F.sum("deliveries"), status=F.max("status"), rows_loaded=F.max("rows_loaded"))
-    )
+    """One row per table and content that the stream took on: how often it came, and what became of it."""
+    figures = named(deliveries=F.sum("deliveries"), status=F.max("status"), rows_loaded=F.max("rows_loaded"))
+    return arrivals.groupBy(*CONTENT_KEY).agg(*figures, F.bool_or("is_new").alias("taken")).where("taken").drop("taken")
 
 
-def _arrivals_in(delivered: DataFrame, ledger: Ledger, arrivals: Table, batch: Batch) -> DataFrame:
+def _arrivals(delivered: DataFrame, counts: DataFrame, loaded_before: Lookup) -> DataFrame:
     first_file = F.min(F.struct("file_id", "source_file", "status", "rows_loaded"))
     arrived = landing.describe(delivered).groupBy(*CONTENT_KEY).agg(*named(deliveries=F.count("*"), file=first_file))
-    met = arrivals.read().where("is_new") if arrivals.exists() else arrived.limit(0)
+    is_new = (F.col("so_far") == F.col("deliveries")) & F.isnull("in_ledger")
     return (
-        arrived.join(met.select(*CONTENT_KEY, F.lit(True).alias("met")), list(CONTENT_KEY), "left")
-        .join(ledger.loaded().withColumn("in_ledger", F.lit(True)), list(CONTENT_KEY), "left")
-        .where(F.isnotnull("met") | F.isnull("in_ledger"))
-        .select(*CONTENT_KEY, "deliveries", "file.*", F.isnull("met").alias("is_new"))
-        .withColumn("batch", F.lit(batch.number).cast("long"))
+        arrived.join(counts.select(*CONTENT_KEY, "so_far"), list(CONTENT_KEY))
+        .join(loaded_before.matching(counts).withColumn("in_ledger", F.lit(True)), list(CONTENT_KEY), "left")
+        .select(*CONTENT_KEY, "deliveries", "file.*", is_new.alias("is_new"))
     )

@@ -60,7 +60,7 @@ def stream_daily_revenue(
     static = warehouse.frames("stg_orders", "stg_products")
     feed = _feed(warehouse, totals.name, interval)
     revenue.track_daily_revenue(_stream(warehouse, "order_items_raw"), *static, totals, feed).awaitTermination()
-    return totals.read()
+    return totals.read().drop(revenue.MONTH)
 
 
 def stream_payment_reconciliation(
@@ -71,7 +71,7 @@ def stream_payment_reconciliation(
     problems = warehouse.table("open_payment_problems")
     streams = _stream(warehouse, "order_items_raw"), _stream(warehouse, "order_payments_raw")
     payments.reconcile_payments(*streams, problems, _feed(warehouse, problems.name, interval)).awaitTermination()
-    return problems.read()
+    return payments.open_problems(problems.read()).drop("batch")
 
 
 def stream_review_sentiment(

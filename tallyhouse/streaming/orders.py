@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions import utc_day
 from tallyhouse.models import fact, staging
 from tallyhouse.models.dimensions import with_customer
-from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Batch, Table
+from tallyhouse.streaming.lookup import Lookup
 from tallyhouse.streaming.runtime import Feed
 
 
@@ -20,18 +21,30 @@ def upsert_orders(
     The stream's state holds the newest update of every order, and a batch emits that rather than what arrived.
     So a late or repeated update can't overwrite a newer one, nor bring back an order that has left the table
     because its newest version names an unknown customer.
-    """
 
-    def fact_rows(versions: DataFrame, their_lines: DataFrame) -> DataFrame:
-        orders = with_customer(staging.orders(versions), customers)
-        return fact.with_keys(fact.with_lines(orders, their_lines))
+    A batch reads neither the order lines nor the fact's other days. Line measures and each order's stored day are
+    looked up in a table made at the start, and the state knows every day that an update has moved an order to.
+    """
+    day = fact.FACT_LAYOUT.partition_by
+    measures = fact.line_measures(lines)
 
-    def merge(newest: DataFrame, batch: Batch) -> None:
-        versions = newest.select(*raw_orders.columns, F.col("update_id").alias("last_update_id"))
-        rows = materialize(fact_rows(versions, skew_join(lines, versions, "order_id", "left_semi")))
-        target.merge(rows, ["order_id"], batch, displaced=versions)
+    def fact_rows(versions: DataFrame, buyers: DataFrame, their_measures: DataFrame) -> DataFrame:
+        return fact.with_keys(fact.with_lines(with_customer(staging.orders(versions), buyers), their_measures))
 
     if not target.exists():
         extract = raw_orders.withColumn("last_update_id", F.lit(None).cast("long"))
-        target.replace(fact_rows(extract, lines), fact.FACT_LAYOUT)
-    return feed.start(fact.latest_updates(updates), "update", merge)
+        target.replace(fact_rows(extract, customers, measures), fact.FACT_LAYOUT)
+    stored_days = target.read().select("order_id", F.struct(day).alias("stored"))
+    known_orders = Lookup(measures.join(stored_days, "order_id", "full"), "order_id")
+    known_customers = Lookup(customers.select("customer_id"), "customer_id")
+
+    def merge(newest: DataFrame, batch: Batch) -> None:
+        versions = newest.select(*raw_orders.columns, F.col("update_id").alias("last_update_id"))
+        known = materialize(known_orders.matching(versions))
+        rows = materialize(fact_rows(versions, known_customers.matching(versions), known.drop("stored")))
+        former_days = known.dropna(subset="stored").select("stored.*").union(newest.select(F.inline("days")))
+        target.merge(rows, ["order_id"], batch, displaced=versions, former_partitions=former_days)
+
+    # The struct keeps a null day in the set, which the calendar bounds.
+    days = F.collect_set(F.struct(utc_day("order_purchase_timestamp"))).alias("days")
+    return feed.start(fact.latest_updates(updates, days), "update", merge, [target])

@@ -11,12 +11,15 @@ from tallyhouse.operators.frames import named
 from tallyhouse.sources.table import Batch, Table
 from tallyhouse.streaming.runtime import Feed
 
+BATCHES_PER_REWRITE = 40
+
 
 def reconcile_payments(raw_lines: DataFrame, raw_payments: DataFrame, target: Table, feed: Feed) -> StreamingQuery:
-    """Keep a row in `target` for each order that lacks lines or payments, or was paid too little or too much.
+    """Keep track in `target` of each order that lacks lines or payments, or was paid too little or too much.
 
     The streams aren't joined, which would buffer every row for ever. They are two sides of one account, and the
-    state is four numbers per order. An order leaves the table in the batch that balances it.
+    state is four numbers per order. A batch appends only the orders that it changed, and `open_problems` reads
+    each order's last row. Now and then the table is rewritten as just those.
     """
     charges = staging.order_items(raw_lines).select("order_id", F.lit(True).alias("is_line"), "total_item_value")
     credits = raw_payments.select("order_id", F.lit(False).alias("is_line"), "payment_value")
@@ -34,7 +37,18 @@ def reconcile_payments(raw_lines: DataFrame, raw_payments: DataFrame, target: Ta
         .when(overpaid_cents() > TOLERATED_CENTS, "overpaid")
     )
 
-    def merge(changed: DataFrame, batch: Batch) -> None:
-        target.merge(changed.dropna(subset="problem"), ["order_id"], batch, displaced=changed)
+    def record(changed: DataFrame, batch: Batch) -> None:
+        changed = changed.withColumn("batch", F.lit(batch.number).cast("long"))
+        if batch.number % BATCHES_PER_REWRITE:
+            target.append(changed, batch)
+        else:
+            changes = changed.unionByName(target.read()) if target.exists() else changed
+            target.replace(open_problems(changes), batch=batch)
+
+    return feed.start(accounts.select("order_id", problem.alias("problem"), *totals), "update", record, [target])
+
 
-    return feed.start(accounts.select("order_id", problem.alias("problem"), *totals), "update", merge)
+def open_problems(changes: DataFrame) -> DataFrame:
+    """The orders whose last row has a problem, with the `batch` that wrote it."""
+    last = F.max_by(F.struct(*changes.drop("order_id").columns), "batch").alias("last")
+    return changes.groupBy("order_id").agg(last).select("order_id", "last.*").dropna(subset="problem")

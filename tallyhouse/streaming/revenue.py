@@ -9,36 +9,46 @@ from tallyhouse.models import status
 from tallyhouse.models.dimensions import with_category
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.sources.table import Batch, Table
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Batch, Layout, Table
+from tallyhouse.streaming.lookup import Lookup
 from tallyhouse.streaming.runtime import Feed
 
+GRAIN = ("order_date", "product_category")
+# A day has only a row per category, which is too little for a folder of its own.
+MONTH = "order_month"
+
 
 def track_daily_revenue(
     lines: DataFrame, orders: DataFrame, products: DataFrame, target: Table, feed: Feed
 ) -> StreamingQuery:
     """Add the known products' lines of dated, fulfillable orders to the totals of their purchase day and category.
 
-    The totals are the only state: a row per day and category, rewritten with each batch. The joins run inside
-    the batch, where adaptive execution can split a hot product or order.
+    The totals are the only state, and a batch rewrites only the months that it touches. It looks its orders up in
+    a narrow table made at the start. The joins run inside the batch, where adaptive execution can split a hot
+    product or order.
     """
-    purchase_days = (
-        orders.where(status.fulfillable())
-        .select("order_id", utc_day("order_purchase_timestamp").alias("order_date"))
-        .dropna()
-    )
+    dated = orders.where(status.fulfillable()).select("order_id", utc_day("order_purchase_timestamp").alias(GRAIN[0]))
+    purchase_days = Lookup(dated.dropna(), "order_id")
 
     def add(new_lines: DataFrame, batch: Batch) -> None:
-        amounts = with_category(skew_join(new_lines, purchase_days, "order_id"), products).select(
-            "order_date",
-            "product_category",
-            *named(total_lines=F.lit(1), total_revenue=F.col("price"), total_freight=F.col("freight_value")),
-        )
-        if target.exists():
-            amounts = amounts.unionByName(target.read())
-        totals = amounts.groupBy("order_date", "product_category").agg(
-            F.sum("total_lines").alias("total_lines"),
-            *(or_zero(money_sum(name)).alias(name) for name in ("total_revenue", "total_freight")),
+        amounts = with_category(skew_join(new_lines, purchase_days.matching(new_lines), "order_id"), products).select(
+            *GRAIN, *named(total_lines=F.lit(1), total_revenue=F.col("price"), total_freight=F.col("freight_value"))
         )
-        target.replace(totals, batch=batch)
+        if not target.exists():
+            target.replace(_totals(amounts), Layout(MONTH), batch)
+            return
+        added = materialize(_totals(amounts))
+        months = added.select(MONTH)
+        totals = _totals(added.unionByName(target.read_partitions(months)))
+        target.merge(totals, GRAIN, batch, former_partitions=months)
 
-    return feed.start(lines.select("order_id", "product_id", "price", "freight_value"), "append", add)
+    return feed.start(lines.select("order_id", "product_id", "price", "freight_value"), "append", add, [target])
+
+
+def _totals(amounts: DataFrame) -> DataFrame:
+    totals = amounts.groupBy(*GRAIN).agg(
+        F.sum("total_lines").alias("total_lines"),
+        *(or_zero(money_sum(name)).alias(name) for name in ("total_revenue", "total_freight")),
+    )
+    return totals.withColumn(MONTH, F.trunc("order_date", "month"))

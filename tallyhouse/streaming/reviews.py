@@ -27,4 +27,4 @@ def track_weekly_sentiment(raw_reviews: DataFrame, target: Table, feed: Feed) ->
             F.avg("review_score").alias("avg_review_score"),
         )
     )
-    return feed.start(weeks, "complete", lambda figures, batch: target.replace(figures, batch=batch))
+    return feed.start(weeks, "complete", lambda figures, batch: target.replace(figures, batch=batch), [target])

@@ -1,14 +1,15 @@
 """Starting a stream whose micro-batches are applied to stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import set_if_unset
 from tallyhouse.sources.scratch import materialize, working_space
-from tallyhouse.sources.table import Batch
+from tallyhouse.sources.table import Batch, Table
 
 # State is kept per order or review and never expires, so it has to live on disk rather than on the heap.
 STATE_STORE = {
@@ -27,14 +28,19 @@ class Feed:
         name: Tables remember the last batch taken under this name, so it belongs to one checkpoint.
         checkpoint_dir: A shared folder for the stream's progress and state.
         interval: The time between batches, like '1 minute'. If None, the stream ends when it has caught up.
+        retention: How long rows that the stream wrote and then replaced stay on disk for those still reading them.
     """
 
     name: str
     checkpoint_dir: str
     interval: str | None = None
+    retention: timedelta = timedelta(hours=1)
 
-    def start(self, rows: DataFrame, output_mode: str, apply: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
-        """Call `apply` for each micro-batch. What it materializes is removed when the batch is done.
+    def start(
+        self, rows: DataFrame, output_mode: str, apply: Callable[[DataFrame, Batch], None], tables: Iterable[Table] = ()
+    ) -> StreamingQuery:
+        """Call `apply` for each micro-batch. What it materializes is removed when the batch is done, and what it
+        has written to `tables` once that has been replaced for longer than the `retention`.
 
         The batches of an aggregation are stored first. That consumes them exactly once, as their state requires,
         and takes them out of the stream's own session, in which Spark has turned adaptive execution off.
@@ -45,6 +51,8 @@ class Feed:
                 if output_mode != "append":
                     batch_rows = materialize(batch_rows, rows.sparkSession)
                 apply(batch_rows, Batch(self.name, number))
+            for table in tables:
+                table.discard_replaced(self.retention)
 
         for key, value in STATE_STORE.items():
             set_if_unset(rows.sparkSession, key, value)

@@ -1,5 +1,7 @@
 """Each stream gets the odd rows shuffled, in several batches, and is stopped in the middle of one."""
 
+from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pytest
@@ -10,6 +12,7 @@ from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.raw import stream_source
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.lookup import Lookup
 from tallyhouse.streaming.runtime import Feed
 from tests.marketplace import odd_marketplace
 from tests.support import assert_matches_sql, at, final_plan, write_rows, write_tables
@@ -99,6 +102,35 @@ def test_a_late_update_does_not_bring_back_an_order_that_left(spark, tmp_path):
     assert jobs.stream_fact_upsert(spark, raw_dir, str(tmp_path)).isEmpty()
 
 
+def test_batches_leave_other_months_alone_and_storage_stops_growing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "Feed", partial(Feed, retention=timedelta(0)))
+    days = {"old": "2017-01-05", "new": "2018-01-05"}
+    raw_dir = write_tables(
+        tmp_path / "raw",
+        products_raw=[{"product_id": "p"}],
+        orders_raw=[
+            {"order_id": key, "order_status": "shipped", "order_purchase_timestamp": at(days[key])} for key in days
+        ],
+        order_items_raw=[{"order_id": "old", "product_id": "p"}],
+    )
+    jobs.stream_daily_revenue(spark, raw_dir, str(tmp_path))
+    table = Table(spark, f"{tmp_path}/live_daily_revenue")
+    untouched = set(table.folders())
+
+    for part in (1, 2, 3):
+        path = tmp_path / "raw" / "order_items_raw.parquet" / f"part-{part}.parquet"
+        write_rows(path, "order_items_raw", [{"order_id": "new", "product_id": "p"}])
+    totals = jobs.stream_daily_revenue(spark, raw_dir, str(tmp_path))
+    assert sorted(row.total_lines for row in totals.collect()) == [1, 3]
+    assert untouched < set(table.folders()) and table.superseded_folders() == []
+
+
+def test_a_lookup_filters_its_scan_by_a_few_keys_and_joins_with_many(spark):
+    lookup = Lookup(spark.range(5000), "id")
+    few, many = lookup.matching(spark.range(-1, 2)), lookup.matching(spark.range(3000, 9000))
+    assert "PushedFilters: [In(id" in final_plan(few) and (few.count(), many.count()) == (2, 2000)
+
+
 @pytest.mark.parametrize("output_mode", ["append", "update"])
 def test_batches_are_applied_with_adaptive_execution(spark, odd_dir, tmp_path, output_mode):
     stream = stream_source(spark, odd_dir, "order_items_raw", files_per_batch=1)
