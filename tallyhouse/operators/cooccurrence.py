@@ -37,7 +37,8 @@ class Links:
 
     Attributes:
         held: `basket` and `item`, each combination once.
-        items: Per `item`, the number of its `baskets`, of its `bulk_baskets`, and its `profile` if it has any.
+        items: Per `item` of several baskets, the number of its `baskets`, of its `bulk_baskets`, and its `profile`
+            if it has any.
         pairs: Linked `item` and `partner` that share an ordinary basket, in both directions, with how many of
             their baskets are `in_bulk`.
         blocks: `profile` and `partner_profile` whose items are all linked by bulk baskets alone, in both
@@ -108,16 +109,20 @@ class Links:
 
 
 def find_links(contents: DataFrame, bulk_size: int = BULK_SIZE) -> Links:
-    """The links among the text columns `basket` and `item`. The result doesn't depend on `bulk_size`."""
-    contents = contents.select("basket", "item").distinct()
-    bulk = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > bulk_size)
-    held = materialize(skew_join(contents, bulk, "basket", "left"))
-    items = materialize(_describe_items(held))
-
-    recurring = skew_join(held, items.where(F.col("baskets") >= 2), "item")
-    in_bulk = recurring.where(F.isnotnull("size")).select("basket", "size", *TRAITS).distinct()
-    meetings = _profile_meetings(in_bulk)
-    ordinary = _ordinary_pairs(recurring.where(F.isnull("size")))
+    """The links among the text columns `basket` and `item`. The result doesn't depend on `bulk_size`.
+
+    An item of a single basket has no links, so it is set aside before baskets are measured.
+    """
+    held = materialize(contents.select("basket", "item").distinct())
+    recurring = skew_join(held, held.groupBy("item").count().where("count >= 2"), "item", "left_semi")
+    bulk = recurring.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > bulk_size)
+    sized = materialize(skew_join(recurring, bulk, "basket", "left"))
+    items = materialize(_describe_items(sized))
+
+    described = skew_join(sized, items, "item")
+    in_bulk = materialize(described.where(F.isnotnull("size")).select("basket", "size", *TRAITS).distinct())
+    meetings = materialize(_profile_meetings(in_bulk))
+    ordinary = _ordinary_pairs(described.where(F.isnull("size")))
     return Links(held, items, _pairs(ordinary, meetings, in_bulk), _blocks(items, meetings, in_bulk))
 
 

@@ -20,11 +20,12 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     """Every sorted `itemset` of up to `max_size` labels that at least `min_baskets` of `distinct_baskets` contain.
 
     Sets grow by one label per level, and only frequent ones grow further (Apriori). FP-growth isn't used
-    because it has no size limit: three bulk orders that share thirty categories would give it 2**30 sets.
+    because it has no size limit: three bulk orders that share thirty categories would give it 2**30 sets. Each level is
+    stored, and rebalanced first, so the many sets of one large basket grow further in different tasks.
     """
     growing = baskets.select(F.array().cast("array<string>").alias("itemset"), "labels", "copies")
     levels = []
-    for _ in range(max_size):
+    for size in range(1, max_size + 1):
         growing = growing.select("*", F.posexplode("labels").alias("index", "label")).select(
             "copies",
             *named(
@@ -33,6 +34,8 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
             ),
         )
         counted = growing.groupBy("itemset").agg(F.sum("copies").alias("baskets"))
-        levels.append(counted.where(F.col("baskets") >= min_baskets))
-        growing = growing.join(levels[-1], "itemset", "left_semi")
+        levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+        if size < max_size:
+            growing = growing.where(F.size("labels") > 0).join(levels[-1], "itemset", "left_semi")
+            growing = materialize(growing.hint("rebalance"))
     return union_all(levels)

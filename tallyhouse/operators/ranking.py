@@ -46,37 +46,41 @@ def top_per_group(frame: DataFrame, count: int, ranking: Ranking, name: str = "r
 def with_positions(
     frame: DataFrame, rankings: Mapping[str, Ranking], rows_per_window: int = ROWS_PER_WINDOW
 ) -> DataFrame:
-    """Add each row's position from 1 under every ranking, however large its group is."""
-    frame = materialize(frame)
-    row_count = frame.count()
-    oversized = {
-        name: ranking
-        for name, ranking in rankings.items()
-        if row_count > rows_per_window and _largest_group(frame, ranking) > rows_per_window
-    }
-    for name, ranking in oversized.items():
-        frame = _position_by_slices(frame, name, ranking)
-    return frame.withColumns({name: rankings[name].by_window() for name in rankings if name not in oversized})
+    """Add each row's position from 1 under every ranking, however large its group is.
+
+    Whole rows are stored once. Rankings of oversized groups sort only the columns that they go by, and their
+    positions are joined back together.
+    """
+    frame = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
+    groupings = {tuple(ranking.within) for ranking in rankings.values()} if frame.count() > rows_per_window else ()
+    oversized = {within for within in groupings if _largest_group(frame, within) > rows_per_window}
+    ranked, by_window = frame, {}
+    for name, ranking in rankings.items():
+        if tuple(ranking.within) in oversized:
+            ranked = ranked.join(_positions_by_slices(frame, name, ranking), "_row")
+        else:
+            by_window[name] = ranking.by_window()
+    return ranked.withColumns(by_window).drop("_row")
 
 
-def _largest_group(frame: DataFrame, ranking: Ranking) -> int:
-    return frame.groupBy(*ranking.within).count().agg(F.max("count")).first()[0]
+def _largest_group(frame: DataFrame, within: Sequence[str]) -> int:
+    return frame.groupBy(*within).count().agg(F.max("count")).first()[0]
 
 
-def _position_by_slices(frame: DataFrame, name: str, ranking: Ranking) -> DataFrame:
+def _positions_by_slices(frame: DataFrame, name: str, ranking: Ranking) -> DataFrame:
     """Sort by range, number the rows of each slice, and add the number of the group's rows in earlier slices.
 
     Range bounds come from a sample, so the numbered slices are stored before anything is derived from them.
     """
     keys = [*ranking.within, *ranking.order]
-    ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys).select("_row", *ranking.within)
     piece = F.struct(F.spark_partition_id().alias("_slice"), *ranking.within)
-    numbered = materialize(ordered.select("*", *named(_piece=piece, _serial=F.monotonically_increasing_id())))
+    numbered = materialize(ordered.select("_row", *named(_piece=piece, _serial=F.monotonically_increasing_id())))
 
     pieces = numbered.groupBy("_piece").agg(*named(_rows=F.count("*"), _last=F.max("_serial")))
     so_far = Window.partitionBy(*(f"_piece.{column}" for column in ranking.within)).orderBy("_piece._slice")
     shifts = pieces.select("_piece", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
-    return numbered.join(shifts, "_piece").select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    return numbered.join(shifts, "_piece").select("_row", (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def quantile_scores(frame: DataFrame, measures: Mapping[str, Column], levels: int) -> dict[str, Column]:

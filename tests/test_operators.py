@@ -98,6 +98,12 @@ def test_copies_of_a_huge_basket_are_not_paired_up(spark):
     assert tuples(groups) == [("000000", 100_000, 99_999, 100_000)]
 
 
+def test_products_bought_once_do_not_split_the_products_of_two_bulk_baskets(spark):
+    shared = [f"p{number}" for number in range(300)]
+    own_orders = [{item, *(f"{item}-{filler}" for filler in range(32))} for item in shared]
+    assert find_links(basket_frame(spark, [shared, shared, *own_orders], "item")).blocks.count() == 1
+
+
 def test_frequent_sets(spark):
     baskets = [{item[:2] for item in basket} for basket in random_baskets(3)]
     counts = Counter(found for basket in baskets for size in (1, 2, 3) for found in combinations(sorted(basket), size))
