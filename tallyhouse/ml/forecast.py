@@ -28,11 +28,13 @@ CREDIBLE_ORDERS = 1000
 
 def fit(fact: DataFrame, customers: DataFrame, cut_off: date, horizon_days: int) -> Fitted:
     """Learn from the orders placed through `cut_off` and forecast the days after it. The baseline repeats last week."""
+    day = F.datediff("order_purchase_date", F.lit(cut_off)).alias("day")
+    per_customer = status.dated(fact).where(status.placed()).groupBy("customer_id", day).count()
     counts = materialize(
-        with_customer(status.dated(fact).where(status.placed()), customers, "customer_state")
+        with_customer(per_customer, customers, "customer_state")
         .dropna(subset="customer_state")
-        .groupBy("customer_state", F.datediff("order_purchase_date", F.lit(cut_off)).alias("day"))
-        .agg(F.count("*").alias("orders"))
+        .groupBy("customer_state", "day")
+        .agg(F.sum("count").alias("orders"))
     )
     typical_week = materialize(_typical_week(counts.where(F.col("day") <= 0)))
 

@@ -1,9 +1,10 @@
-"""Products to offer each customer, by item-to-item nearest neighbours.
+"""Products to offer each customer, from what is bought just before and after the products that they own.
 
-Two products are related when one was a customer's first purchase and the same customer bought the other. That
-is one link per purchase rather than one per pair of purchases, so a reseller's history costs no more than its
-length, and on held-out purchases it predicts as well as counting all pairs. Where the neighbours of what a
-customer owns don't fill the list, it continues down the complete ranking of products by popularity.
+Every purchase is linked to the same customer's next one. That is one link per purchase rather than one per pair, so
+a reseller's history costs no more than its length, and on held-out purchases it predicts as well. No link is dropped.
+An offer scores its strongest link to anything the customer owns. So whatever is among their best few offers is among
+the first few new products in some owned product's ranking, and the rankings needn't be read further than that.
+Where they don't fill the list, it continues down the ranking of all products by popularity.
 """
 
 from datetime import date
@@ -19,12 +20,14 @@ from tallyhouse.operators.ranking import Ranking, top_per_group, with_positions
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 
-NEIGHBOURS = 12
 PAIR = ["customer_id", "product_id"]
 
-# Strengths are whole multiples of one millionth, so their sums, and the ties between them, are reproducible.
+# Weights are whole multiples of one millionth, so their sums, and the ties between them, are reproducible.
 UNIT = 1_000_000
 
+# A ranking is read in blocks of this many places, which spreads a reseller's over many tasks.
+PLACES_PER_BLOCK = 1000
+
 
 def fit(fact: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, count: int) -> Fitted:
     """Learn from the purchases through `cut_off`, and offer each of those buyers `count` products they don't own."""
@@ -38,25 +41,19 @@ def fit(fact: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, c
         )
     )
     history = purchases.where("is_history")
-    buyers = history.groupBy("customer_id").agg(*named(owned=F.count("*"), anchor=F.min("first")["product_id"]))
-    popular = with_positions(
-        history.groupBy("product_id").agg(F.count("*").alias("buyers")),
-        {"place": Ranking([F.desc("buyers"), "product_id"])},
-    )
-    neighbours = materialize(_neighbours(history, buyers))
+    buyers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    neighbours, popular = _neighbours(history, buyers), _best_sellers(history)
 
-    related = skew_join(history, neighbours, "product_id").select("customer_id", "neighbour", "strength")
-    picks = materialize(_best(related.toDF(*PAIR, "score"), history, count))
-    served = picks.where(F.col("rank") == count)
-    fillers = _popular_offers(buyers.join(served, "customer_id", "left_anti"), popular, count)
-    predictions = materialize(_best(picks.drop("rank").unionByName(fillers), history, count))
+    owners = skew_join(history, buyers, "customer_id").select("customer_id", "owned", F.col("product_id").alias("list"))
+    related = _first_new(owners, neighbours, history, count)
+    best_sellers = materialize(_first_new(buyers.withColumn("list", F.lit("")), popular, history, count))
+    predictions = materialize(_best(related.union(best_sellers), count))
 
     def hits(offers: DataFrame) -> float:
         taken_up = offers.join(purchases.where(~F.col("is_history")), PAIR)
         return float(taken_up.select("customer_id").distinct().count())
 
-    baseline = _best(_popular_offers(buyers, popular, count), history, count)
-    outcome = run_concurrently(fact.sparkSession, hits, [predictions, baseline])
+    outcome = run_concurrently(fact.sparkSession, hits, [predictions, _best(best_sellers, count)])
     return Fitted(
         predictions.select("customer_id", "rank", "product_id"),
         {"neighbours": neighbours, "popularity": popular},
@@ -65,30 +62,52 @@ def fit(fact: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, c
 
 
 def _neighbours(history: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each product's nearest neighbours and their share of its links. Who buys a lot says little about each item."""
-    product, anchor = F.col("product_id"), F.col("anchor")
-    both_directions = rows_of(named(product_id=product, neighbour=anchor), named(product_id=anchor, neighbour=product))
+    """Per product, as `list`, all linked products by their share of its links. Who buys a lot says little of each."""
+    steps = with_positions(history.select(*PAIR, "first"), {"step": Ranking(["first"], ["customer_id"])})
+    following = steps.select("customer_id", *named(step=F.col("step") - 1, next_product=F.col("product_id")))
+    this, that = F.col("product_id"), F.col("next_product")
     links = (
-        skew_join(history, buyers, "customer_id")
-        .where(product != anchor)
-        .select(both_directions, "owned")
-        .groupBy("product_id", "neighbour")
+        skew_join(steps.join(following, ["customer_id", "step"]), buyers, "customer_id")
+        .select(rows_of(named(list=this, product_id=that), named(list=that, product_id=this)), "owned")
+        .groupBy("list", "product_id")
         .agg(F.sum(F.rint(UNIT / F.sqrt("owned"))).alias("weight"))
     )
-    totals = links.groupBy("product_id").agg(F.sum("weight").alias("total"))
-    nearest = top_per_group(links, NEIGHBOURS, Ranking([F.desc("weight"), "neighbour"], ["product_id"]))
+    links = with_positions(links, {"place": Ranking([F.desc("weight"), "product_id"], ["list"])})
+    totals = links.groupBy("list").agg(F.sum("weight").alias("total"))
     # The extra unit in the divisor keeps a product's single link from counting as a certainty.
-    strength = F.ceil(UNIT * F.col("weight") / (F.col("total") + UNIT)).cast("double")
-    return nearest.join(totals, "product_id").select("product_id", "neighbour", strength.alias("strength"))
+    score = F.col("weight") / (F.col("total") + UNIT)
+    return materialize(skew_join(links, totals, "list").select("list", "place", "product_id", score.alias("score")))
+
+
+def _best_sellers(history: DataFrame) -> DataFrame:
+    """One `list` of all products by their buyers. They score below any neighbour."""
+    counted = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = with_positions(counted, {"place": Ranking([F.desc("buyers"), "product_id"])})
+    return materialize(ranked.withColumns({"list": F.lit(""), "score": -F.col("place").cast("double")}))
+
+
+def _first_new(readers: DataFrame, rankings: DataFrame, history: DataFrame, count: int) -> DataFrame:
+    """Offers that include, for each customer and `list` of `readers`, its first `count` products that they don't own.
+
+    Nearly always the first `2 * count` places hold them. Otherwise the list is read on, past all they can own.
+    """
 
+    def new_at(places: DataFrame) -> DataFrame:
+        listed = skew_join(places.select("customer_id", "list", "place"), rankings, ["list", "place"])
+        return listed.join(history, PAIR, "left_anti").select(*PAIR, "score", "list")
 
-def _popular_offers(buyers: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Just enough of the most popular products to leave each buyer `count` new ones. They score below any neighbour."""
-    places = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place"))
-    return skew_join(places, popular, "place").select(*PAIR, (0.5 / F.col("place")).alias("score"))
+    head = materialize(new_at(readers.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(2 * count))))))
+    served = head.groupBy("customer_id", "list").count().where(F.col("count") >= count)
+    unserved = readers.where(F.col("owned") > count).join(served, ["customer_id", "list"], "left_anti")
+    unserved = skew_join(unserved, rankings.groupBy("list").agg(F.count("*").alias("length")), "list")
+    last, first = F.least("length", F.col("owned") + count), F.col("first")
+    blocks = F.explode(F.sequence(F.lit(2 * count + 1), last, F.lit(PLACES_PER_BLOCK)))
+    further = unserved.where(last > 2 * count).withColumn("first", blocks).hint("rebalance")
+    places = F.explode(F.sequence(first, F.least(first + PLACES_PER_BLOCK - 1, last)))
+    return head.union(new_at(further.withColumn("place", places))).drop("list")
 
 
-def _best(offers: DataFrame, history: DataFrame, count: int) -> DataFrame:
-    """Each customer's `count` best products by summed score, with their `rank`, leaving out those they own."""
-    new = offers.groupBy(PAIR).agg(F.sum("score").alias("score")).join(history, PAIR, "left_anti")
-    return top_per_group(new, count, Ranking([F.desc("score"), "product_id"], ["customer_id"]))
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    """Each customer's `count` products with the highest score, and their `rank`."""
+    scored = offers.groupBy(PAIR).agg(F.max("score").alias("score"))
+    return top_per_group(scored, count, Ranking([F.desc("score"), "product_id"], ["customer_id"]))

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -196,6 +198,37 @@ def test_recommendations_run_short_only_when_products_run_out(spark, tmp_path):
     assert dict(offers.groupBy("customer_id").count().collect()) == {"reseller": 2, "loner": 5, "other": 5}
 
 
+def test_recommendations_equal_those_of_scoring_every_link_even_for_a_reseller(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.ml.recommendations.PLACES_PER_BLOCK", 3)
+    dice, products = Random(1), [f"p{number:02}" for number in range(30)]
+    bought = {f"c{number}": dice.sample(products, 4) for number in range(80)} | {"reseller": dice.sample(products, 25)}
+    shipped = {"order_status": "shipped", "order_purchase_timestamp": at("2018-01-01")}
+    raw_dir = write_tables(
+        tmp_path,
+        customers_raw=[{"customer_id": name} for name in bought],
+        products_raw=[{"product_id": product} for product in products],
+        orders_raw=[{"order_id": name, "customer_id": name, **shipped} for name in bought],
+        order_items_raw=[
+            {"order_id": name, "order_item_id": position, "product_id": product}
+            for name in bought
+            for position, product in enumerate(bought[name])
+        ],
+    )
+    links = defaultdict(Counter)
+    for history in bought.values():
+        for this, that in [*pairwise(history), *pairwise(reversed(history))]:
+            links[this][that] += round(1e6 / len(history) ** 0.5)
+
+    def best_two(owned):
+        def score(product):
+            return max(links[own][product] / (links[own].total() + 1e6) for own in owned)
+
+        return sorted(set(products) - set(owned), key=lambda product: (-score(product), product))[:2]
+
+    offers = jobs.product_recommendations(spark, raw_dir, count=2).orderBy("customer_id", "rank").collect()
+    assert [row.product_id for row in offers] == [offer for name in sorted(bought) for offer in best_two(bought[name])]
+
+
 def test_clusters(train, tmp_path):
     assigned, report = train(jobs.customer_clusters)
     points = np.column_stack([assigned.recency_days, np.log1p(assigned.frequency), np.log1p(assigned.monetary.clip(0))])
