@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import baskets, cohorts, customers, operations, overview, sales
+from tallyhouse.analytics import baskets, cohorts, conversion, customers, operations, overview, sales
 from tallyhouse.marts.sales import MONTHLY_GRAIN
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.settings import EXTRACT_DAY
+from tallyhouse.settings import EXTRACT_DAY, Settings
 from tallyhouse.sources.exports import export
 from tallyhouse.sources.scratch import materialize
 
@@ -54,27 +54,36 @@ def monthly_sales_growth(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """Give the monthly mart's company-wide trend, with growth since the first month."""
-    return overview.monthly_growth(Warehouse(spark, raw_dir, warehouse_dir).frame("mart_sales_monthly"), as_of)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(as_of))
+    return overview.monthly_growth(warehouse.frame("mart_sales_monthly"), as_of)
 
 
 def recent_months(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = EXTRACT_DAY, months: int = 12
 ) -> DataFrame:
     """Give the monthly mart's revenue and orders for the last months only."""
-    return overview.recent_totals(Warehouse(spark, raw_dir, warehouse_dir).frame("mart_sales_monthly"), as_of, months)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(as_of))
+    return overview.recent_totals(warehouse.frame("mart_sales_monthly"), as_of, months)
 
 
 def monthly_sales_detail(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, since: date = FIRST_COHORT
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    since: date = FIRST_COHORT,
+    as_of: date = EXTRACT_DAY,
 ) -> DataFrame:
     """Give sales by month, state, category and tier from the monthly mart, with no join if it is stored."""
-    months = Warehouse(spark, raw_dir, warehouse_dir).frame("mart_sales_monthly").where(F.col("month_date") >= since)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(as_of, calendar_start=since))
+    months = warehouse.frame("mart_sales_monthly").where(F.col("month_date") >= since)
     return months.select(*MONTHLY_GRAIN, "total_orders", "total_revenue", "avg_review_score")
 
 
-def concentration_metrics(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def concentration_metrics(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = EXTRACT_DAY
+) -> DataFrame:
     """Tell how much the business leans on loyal customers and on its best categories and states."""
-    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(as_of))
     return overview.concentration(
         customers.segments(warehouse.frame("dim_customer")),
         sales.category_leaders(warehouse.part("product_months")),
@@ -134,9 +143,12 @@ def seller_tier_distribution(spark: SparkSession, raw_dir: str, warehouse_dir: s
     return sales.seller_tiers(Warehouse(spark, raw_dir, warehouse_dir).frame("dim_seller"))
 
 
-def state_leaders(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, count: int = 10) -> DataFrame:
+def state_leaders(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, count: int = 10, as_of: date = EXTRACT_DAY
+) -> DataFrame:
     """List the daily mart's best states, with the share that the first three hold."""
-    return sales.state_leaders(Warehouse(spark, raw_dir, warehouse_dir).frame("mart_sales_daily"), count)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(as_of))
+    return sales.state_leaders(warehouse.frame("mart_sales_daily"), count)
 
 
 def category_leaders(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, count: int = 15) -> DataFrame:
@@ -261,6 +273,13 @@ def person_retention(spark: SparkSession, raw_dir: str, warehouse_dir: str | Non
     return cohorts.person_retention(*_fact_and_customers(spark, raw_dir, warehouse_dir))
 
 
+def second_purchase_conversion(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = EXTRACT_DAY
+) -> DataFrame:
+    """Tell, by week of first purchase, how many people buy again and how soon, to time win-back campaigns."""
+    return conversion.second_purchases(*_fact_and_customers(spark, raw_dir, warehouse_dir), as_of)
+
+
 def data_health(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Score the order fact on each kind of data issue."""
     return operations.data_health(Warehouse(spark, raw_dir, warehouse_dir).frame("fact_orders"))

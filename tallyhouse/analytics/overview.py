@@ -137,7 +137,7 @@ def scorecard(fact: DataFrame, customers: DataFrame) -> DataFrame:
         "repeat_customer_rate": percent(F.sum("returning"), F.sum("persons")),
         "avg_order_value": ratio(F.sum("cents"), F.sum("orders")) / 100,
         "customer_ltv": ratio(F.sum("cents"), F.sum("persons")) / 100,
-        "top3_state_share": percent(F.sum(F.when(leading, F.col("cents"))), F.sum("cents")),
+        "top3_state_share": percent(or_zero(F.sum(F.when(leading, F.col("cents")))), F.sum("cents")),
         "avg_review_score": ratio(F.sum("score_sum"), F.sum("scored")),
         "on_time_pct": percent(F.sum("on_time"), F.sum("orders")),
     }

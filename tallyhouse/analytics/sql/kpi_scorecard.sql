@@ -9,7 +9,8 @@ from (values
     ('repeat_customer_rate', (select 100 * avg((n >= 2)::int) from persons), 40, 50),
     ('avg_order_value', (select avg(worth) from taken), 180, 200),
     ('customer_ltv', (select avg(v) from persons), 200, 250),
-    ('top3_state_share', (select 100 * sum(v) from podium) / (select nullif(sum(worth), 0) from taken), 60, 50),
+    ('top3_state_share',
+        (select 100 * ifnull(sum(v), 0) from podium) / (select nullif(sum(worth), 0) from taken), 60, 50),
     ('avg_review_score', (select avg(score) from taken), 4.15, 4.25),
     ('on_time_pct', (select 100 * avg(punctual::int) from taken), 94.5, 95)
 ) card(kpi, current_value, near, far)

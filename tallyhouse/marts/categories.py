@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import at_least, cents, first_match, holds, money_avg, money_sum, percent, ratio, settled
+from tallyhouse.functions import at_least, cents, first_match, holds, percent, ratio, settled
+from tallyhouse.marts.buyers import with_buyer_counts
 from tallyhouse.models import status
 from tallyhouse.models.dimensions import with_category
 from tallyhouse.models.review_figures import review_figures
@@ -24,22 +25,8 @@ def performance(lines: DataFrame, products: DataFrame, orders: DataFrame, review
     """
     categorised = with_category(lines, products, "category")
     buyers = orders.where(status.fulfillable()).select("order_id", "customer_id")
-    sales = (
-        skew_join(categorised, buyers, "order_id")
-        .groupBy("category")
-        .agg(
-            *named(
-                total_orders=F.count_distinct("order_id"),
-                unique_products=F.count_distinct("product_id"),
-                unique_customers=F.count_distinct("customer_id"),
-                unique_sellers=F.count_distinct("seller_id"),
-                total_revenue=money_sum("price"),
-                avg_product_price=money_avg("price"),
-                total_freight=money_sum("freight_value"),
-                avg_freight_per_item=money_avg("freight_value"),
-            )
-        )
-    )
+    sold = skew_join(categorised, buyers, "order_id")
+    sales = with_buyer_counts(_assortments(sold), sold, ["category"])
     revenue = cents("total_revenue")
     ranked = with_positions(
         sales.join(review_figures(categorised, reviews, "category"), "category", "left"),
@@ -62,6 +49,23 @@ def performance(lines: DataFrame, products: DataFrame, orders: DataFrame, review
     return figures.withColumns(strategy_labels())
 
 
+def _assortments(sold: DataFrame) -> DataFrame:
+    """Products, sellers and amounts per category. Lines are first added up per offer, a product of one seller."""
+    sums = {"price": F.sum(cents("price")), "freight": F.sum(cents("freight_value"))}
+    counts = {"prices": F.count("price"), "freights": F.count("freight_value")}
+    offers = sold.groupBy("category", "product_id", "seller_id").agg(*named(**sums, **counts))
+    return offers.groupBy("category").agg(
+        *named(
+            unique_products=F.count_distinct("product_id"),
+            unique_sellers=F.count_distinct("seller_id"),
+            total_revenue=F.sum("price") / 100,
+            avg_product_price=ratio(F.sum("price"), F.sum("prices")) / 100,
+            total_freight=F.sum("freight") / 100,
+            avg_freight_per_item=ratio(F.sum("freight"), F.sum("freights")) / 100,
+        )
+    )
+
+
 def strategy_labels() -> dict[str, Column]:
     """The agreed thresholds and labels for a category's standing, its best opening and its risks."""
     share, review, sellers = F.col("revenue_share_pct"), F.col("avg_review_score"), F.col("unique_sellers")

@@ -1,9 +1,9 @@
 """Unit economics: what a cohort's customers have spent so far against what it cost to win them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import below, first_match, ratio
+from tallyhouse.functions import below, first_match, money_sum, ratio
 from tallyhouse.marts.cohorts import QUARTERLY_COHORT
 from tallyhouse.operators.frames import named
 from tallyhouse.settings import CostAssumptions
@@ -22,17 +22,39 @@ BEST_VERDICT = "EXCELLENT: Strong unit economics"
 
 
 def unit_economics(quarterly_retention: DataFrame, costs: CostAssumptions) -> DataFrame:
+    """Unit economics with the estimated acquisition cost of each state."""
+    return _against_cost(quarterly_retention, _estimated_cost(costs), F.lit(costs.source), costs.gross_margin)
+
+
+def from_spend(quarterly_retention: DataFrame, bookings: DataFrame, costs: CostAssumptions) -> DataFrame:
+    """Unit economics with the acquisition cost that the campaigns of a cohort's quarter and state recorded.
+
+    Where their spend or the customers they report don't add up to more than zero, the estimate stands in.
+    """
+    totals = {"state_spend": money_sum("spend"), "state_customers_acquired": F.sum("customers_acquired")}
+    quarter = F.trunc("month", "quarter").alias("cohort_quarter_start")
+    campaigns = bookings.groupBy(quarter, "customer_state").agg(*named(**totals))
+    cohorts = quarterly_retention.join(campaigns, campaigns.columns[:2], "left").fillna(0, list(totals))
+    is_recorded = F.least(*totals) > 0
+    cac = F.when(is_recorded, ratio(*totals)).otherwise(_estimated_cost(costs))
+    source = F.when(is_recorded, "marketing_spend").otherwise("estimate")
+    return _against_cost(cohorts, cac, source, costs.gross_margin, *totals)
+
+
+def _estimated_cost(costs: CostAssumptions) -> Column:
+    prices = ((F.col("customer_state") == name, float(cost)) for name, cost in costs.cac_by_state.items())
+    return first_match(prices, float(costs.default_cac))
+
+
+def _against_cost(cohorts: DataFrame, cac: Column, source: Column, gross_margin: float, *carried: str) -> DataFrame:
     """One row per row of the quarterly retention mart, with acquisition cost (`cac`), payback and health.
 
     `payback_quarter` marks the row in which a cohort goes from not having paid back to having done so; a cohort
     that pays back at once has none. The contribution margin takes one customer's cost from the whole cohort's
     gross profit.
     """
-    state, ltv = F.col("customer_state"), F.col("ltv_to_date")
-    prices = ((state == name, float(cost)) for name, cost in costs.cac_by_state.items())
-    cac = first_match(prices, float(costs.default_cac))
-    gross_profit = F.col("cumulative_revenue") * costs.gross_margin
-    costed = quarterly_retention.select(
+    ltv, gross_profit = F.col("ltv_to_date"), F.col("cumulative_revenue") * gross_margin
+    costed = cohorts.select(
         *QUARTERLY_COHORT,
         "quarters_since_cohort",
         "cohort_quarter_label",
@@ -41,9 +63,10 @@ def unit_economics(quarterly_retention: DataFrame, costs: CostAssumptions) -> Da
         "cumulative_revenue",
         "cumulative_orders",
         "retention_rate_pct",
+        *carried,
         *named(
             cac=cac,
-            cac_data_source=F.lit(costs.source),
+            cac_data_source=source,
             customer_profit=ltv - cac,
             ltv_cac_ratio=ratio(ltv, cac),
             has_paid_back_cac=ltv >= cac,

@@ -11,21 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.marts import cohorts, geography, products, sales
 from tallyhouse.marts.churn import SIGNAL_WEIGHTS, activity
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.settings import EXTRACT_DAY, CostAssumptions, Settings
+from tallyhouse.settings import EXTRACT_DAY, FIRST_TRADING_DAY, CostAssumptions, Settings
 
 
-def mart_sales_daily(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def mart_sales_daily(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    calendar_start: date = FIRST_TRADING_DAY,
+    calendar_end: date = EXTRACT_DAY,
+) -> DataFrame:
     """Build the daily sales mart: orders, customers and revenue by day, city, category and product tier."""
-    mart = Warehouse(spark, raw_dir, warehouse_dir).rebuild("mart_sales_daily")
+    settings = Settings(calendar_start=calendar_start, calendar_end=calendar_end)
+    mart = Warehouse(spark, raw_dir, warehouse_dir, settings).rebuild("mart_sales_daily")
     return mart.select(
         *sales.DAILY_GRAIN, "total_orders", "unique_customers", "total_revenue", "avg_order_value",
         "min_order_value", "max_order_value", "total_payments", "avg_review_score", "revenue_per_order",
     )
 
 
-def sales_daily_service(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sales_daily_service(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    calendar_start: date = FIRST_TRADING_DAY,
+    calendar_end: date = EXTRACT_DAY,
+) -> DataFrame:
     """Give the daily sales mart's delivery, review, payment and data quality figures."""
-    mart = Warehouse(spark, raw_dir, warehouse_dir).frame("mart_sales_daily")
+    settings = Settings(calendar_start=calendar_start, calendar_end=calendar_end)
+    mart = Warehouse(spark, raw_dir, warehouse_dir, settings).frame("mart_sales_daily")
     return mart.select(
         *sales.DAILY_GRAIN, "total_orders", "delivered_orders", "on_time_deliveries", "quality_issues",
         "payment_mismatches", "positive_reviews", "neutral_reviews", "negative_reviews", "avg_delivery_days",
@@ -34,9 +48,17 @@ def sales_daily_service(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     )
 
 
-def mart_sales_monthly(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def mart_sales_monthly(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    calendar_start: date = FIRST_TRADING_DAY,
+    calendar_end: date = EXTRACT_DAY,
+) -> DataFrame:
     """Build the monthly sales mart from the stored daily one, with daily averages and growth rates."""
-    mart = Warehouse(spark, raw_dir, warehouse_dir).build_missing("mart_sales_daily").rebuild("mart_sales_monthly")
+    settings = Settings(calendar_start=calendar_start, calendar_end=calendar_end)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, settings)
+    mart = warehouse.build_missing("mart_sales_daily").rebuild("mart_sales_monthly")
     return mart.select(
         *sales.MONTHLY_GRAIN, "total_orders", "unique_customers", "total_revenue", "total_payments",
         "avg_order_value", "min_order_value", "max_order_value", *sales.SERVICE_COUNTS, "avg_review_score",
@@ -152,6 +174,19 @@ def mart_unit_economics(
     )
 
 
+def unit_economics_from_spend(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, costs: CostAssumptions | None = None
+) -> DataFrame:
+    """Build unit economics with acquisition costs from recorded marketing spend, and `costs` where there is none."""
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(costs=costs or CostAssumptions()))
+    mart = warehouse.build_missing("mart_customer_retention_quarterly").rebuild("unit_economics_from_spend")
+    return mart.select(
+        *cohorts.QUARTERLY_COHORT, "quarters_since_cohort", "ltv_to_date", "state_spend", "state_customers_acquired",
+        "cac", "cac_data_source", "customer_profit", "ltv_cac_ratio", "has_paid_back_cac", "estimated_gross_profit",
+        "contribution_margin_per_customer", "payback_quarter", "cohort_health_score", "unit_economics_status",
+    )
+
+
 def churn_activity(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:

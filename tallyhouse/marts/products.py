@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import below, cents, growth_pct, money_avg, money_sum, month_label, percent, ratio, settled
+from tallyhouse.marts.buyers import with_buyer_counts
 from tallyhouse.models import status
 from tallyhouse.models.staging import SENTIMENTS
 from tallyhouse.operators.frames import named
@@ -36,8 +37,6 @@ def monthly_figures(fact: DataFrame, lines: DataFrame, products: DataFrame, sell
     sold = skew_join(skew_join(lines, seller_kinds, "seller_id", "left"), orders, "order_id")
     figures = sold.groupBy(*GRAIN).agg(
         *named(
-            total_orders=F.count_distinct("order_id"),
-            unique_customers=F.count_distinct("customer_id"),
             unique_sellers=F.count_distinct("seller_id"),
             total_revenue=money_sum("total_item_value"),
             avg_item_value=money_avg("total_item_value"),
@@ -64,7 +63,7 @@ def monthly_figures(fact: DataFrame, lines: DataFrame, products: DataFrame, sell
         "product_volume_cm3",
         below("product_weight_g", WEIGHT_CLASSES, "very_heavy").alias("weight_category"),
     )
-    return figures.join(attributes, "product_id").withColumns(
+    return with_buyer_counts(figures, sold, GRAIN).join(attributes, "product_id").withColumns(
         {
             "year": F.year("month_date").cast("long"),
             "month": F.month("month_date").cast("long"),

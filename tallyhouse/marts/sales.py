@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import cents, growth_pct, money_sum, percent, ratio, weighted_avg
 from tallyhouse.models import status
-from tallyhouse.models.dimensions import with_customer
+from tallyhouse.models.dimensions import day_attributes, is_within, with_customer
 from tallyhouse.models.staging import SENTIMENTS
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.settings import Period
 
 DAILY_GRAIN = ("order_date", "customer_state", "customer_city", "product_category", "product_tier")
 MONTHLY_GRAIN = ("month_date", "customer_state", "product_category", "product_tier")
+DAY_ATTRIBUTES = ("year", "quarter", "month", "month_name", "day_of_week", "day_name")
 
 SERVICE_COUNTS = (
     "delivered_orders",
@@ -29,9 +31,7 @@ SERVICE_COUNTS = (
 DAILY_MEANS = ("avg_order_value", "avg_review_score", "avg_delivery_days", "avg_installments")
 
 
-def daily(
-    fact: DataFrame, calendar: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame
-) -> DataFrame:
+def daily(fact: DataFrame, customers: DataFrame, lines: DataFrame, products: DataFrame, calendar: Period) -> DataFrame:
     """Sales and service figures per `DAILY_GRAIN`, for orders that weren't canceled on the calendar's days.
 
     Instead of repeating an order per line, its lines are counted per category and tier and the count is used
@@ -47,15 +47,15 @@ def daily(
         .groupBy("order_id", "product_category", "product_tier")
         .agg(F.count("*").alias("weight"))
     )
-    orders = fact.where(status.placed()).withColumnRenamed("order_purchase_date", "order_date")
+    in_calendar = is_within(F.col("order_purchase_date"), calendar)
+    orders = fact.where(status.placed() & in_calendar).withColumnRenamed("order_purchase_date", "order_date")
     weighted = orders.join(line_counts, "order_id", "left").fillna(1, "weight")
     located = with_customer(weighted, customers, "customer_state", "customer_city")
-    days = calendar.select(
-        F.col("date_day").alias("order_date"), "year", "quarter", "month", "month_name", "day_of_week", "day_name"
-    )
+    attributes = day_attributes(F.col("order_date"))
     figures = located.groupBy(*DAILY_GRAIN).agg(*_daily_measures(F.col("weight")))
-    return figures.join(days, "order_date").withColumns(
+    return figures.withColumns(
         {
+            **{name: attributes[name] for name in DAY_ATTRIBUTES},
             "revenue_per_order": ratio("total_revenue", "total_orders"),
             "delivery_rate_pct": _capped_percent("delivered_orders", "total_orders"),
             "on_time_rate_pct": _capped_percent("on_time_deliveries", "delivered_orders"),

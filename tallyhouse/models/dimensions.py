@@ -1,15 +1,23 @@
 """The customer, product, seller and date dimensions. They describe the present; no history is kept."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import at_least, money_avg, money_sum, month_label, quarter_label, sunday_week, surrogate_key
+from tallyhouse.functions import (
+    at_least,
+    money_avg,
+    money_sum,
+    month_label,
+    quarter_label,
+    sunday_week,
+    surrogate_key,
+    utc_day,
+)
 from tallyhouse.models import status
 from tallyhouse.models.review_figures import review_figures
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.settings import Period
 
 # Labels by the least number of orders (customers) or order lines (products and sellers).
 CUSTOMER_SEGMENTS = {3: "loyal", 2: "repeat", 1: "one_time"}
@@ -93,10 +101,22 @@ def seller(sellers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
-    """One row per day from `start` up to, but not including, `end`. Weeks start on Sunday, which is day 1."""
-    days = spark.range(0, (end - start).days, numPartitions=1)
+def calendar(orders: DataFrame, period: Period) -> DataFrame:
+    """One row per day of the period, with the orders purchased on it, so that gaps in the extract stand out."""
+    offsets = orders.sparkSession.range(0, (period.end - period.start).days, numPartitions=1)
+    days = offsets.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias("date_day"))
+    purchases = orders.groupBy(utc_day("order_purchase_timestamp").alias("date_day")).count()
     day = F.col("date_day")
+    columns = named(date_key=surrogate_key(day), date_day=day, **day_attributes(day), total_orders=F.col("count"))
+    return days.join(purchases, "date_day", "left").fillna(0).select(columns)
+
+
+def is_within(day: Column, period: Period) -> Column:
+    return (day >= period.start) & (day < period.end)
+
+
+def day_attributes(day: Column) -> dict[str, Column]:
+    """What the calendar says about a day. Weeks start on Sunday, which is day 1."""
     numbers = {
         "year": F.year(day),
         "quarter": F.quarter(day),
@@ -107,28 +127,23 @@ def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
         "day_of_month": F.dayofmonth(day),
     }
     weekend = F.weekday(day) >= 5
-    return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day")).select(
-        surrogate_key(day).alias("date_key"),
-        day,
-        *(number.cast("long").alias(name) for name, number in numbers.items()),
-        *named(
-            month_name=F.date_format(day, "MMMM"),
-            month_name_short=F.date_format(day, "MMM"),
-            day_name=F.date_format(day, "EEEE"),
-            day_name_short=F.date_format(day, "EEE"),
-            year_month=month_label(day),
-            year_quarter=quarter_label(day),
-            is_weekend=weekend,
-            is_weekday=~weekend,
-            is_month_start=day == F.trunc(day, "month"),
-            is_month_end=day == F.last_day(day),
-            previous_day=F.date_sub(day, 1),
-            next_day=F.date_add(day, 1),
-            same_day_last_week=F.date_sub(day, 7),
-            same_day_last_month=F.add_months(day, -1),
-            same_day_last_year=F.add_months(day, -12),
-        ),
-    )
+    return {name: number.cast("long") for name, number in numbers.items()} | {
+        "month_name": F.date_format(day, "MMMM"),
+        "month_name_short": F.date_format(day, "MMM"),
+        "day_name": F.date_format(day, "EEEE"),
+        "day_name_short": F.date_format(day, "EEE"),
+        "year_month": month_label(day),
+        "year_quarter": quarter_label(day),
+        "is_weekend": weekend,
+        "is_weekday": ~weekend,
+        "is_month_start": day == F.trunc(day, "month"),
+        "is_month_end": day == F.last_day(day),
+        "previous_day": F.date_sub(day, 1),
+        "next_day": F.date_add(day, 1),
+        "same_day_last_week": F.date_sub(day, 7),
+        "same_day_last_month": F.add_months(day, -1),
+        "same_day_last_year": F.add_months(day, -12),
+    }
 
 
 def with_category(lines: DataFrame, products: DataFrame, name: str = "product_category") -> DataFrame:

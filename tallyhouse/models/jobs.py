@@ -6,11 +6,9 @@ A job named after a table replaces that table under `warehouse_dir` and returns
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions import utc_day
 from tallyhouse.plans.warehouse import BUILD_TIME, Warehouse
-from tallyhouse.settings import EXTRACT_DAY, Settings
+from tallyhouse.settings import EXTRACT_DAY, FIRST_TRADING_DAY, Settings
 
 ORDERS_IN_PERIOD = """
     select order_id, order_purchase_date, customer_key, total_order_value
@@ -74,11 +72,15 @@ def dim_seller(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = No
     return Warehouse(spark, raw_dir, warehouse_dir).rebuild("dim_seller").drop(BUILD_TIME)
 
 
-def dim_date(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the calendar from the first purchase day up to the last, which is left out as still incomplete."""
-    day = utc_day("order_purchase_timestamp")
-    first, last = Warehouse(spark, raw_dir).frame("orders_raw").agg(F.min(day), F.max(day)).first()
-    settings = Settings(as_of=last or EXTRACT_DAY, calendar_start=first or EXTRACT_DAY)
+def dim_date(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    calendar_start: date = FIRST_TRADING_DAY,
+    calendar_end: date = EXTRACT_DAY,
+) -> DataFrame:
+    """Build the calendar up to, but not including, `calendar_end`, with the orders purchased on each day."""
+    settings = Settings(calendar_start=calendar_start, calendar_end=calendar_end)
     return Warehouse(spark, raw_dir, warehouse_dir, settings).rebuild("dim_date").drop(BUILD_TIME)
 
 

@@ -1,4 +1,4 @@
-"""Staging: the raw tables cleaned and flagged. No row is dropped or merged, and nothing is stored."""
+"""Staging: the raw tables cleaned and flagged. Nothing is stored, and only re-sent bookings are dropped."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,3 +103,9 @@ def reviews(raw: DataFrame) -> DataFrame:
             "has_invalid_score": holds(~F.col("review_score").between(1, 5)),
         }
     )
+
+
+def marketing_spend(raw: DataFrame) -> DataFrame:
+    """Campaign bookings with one spelling per state and channel. A booking that was sent twice is kept once."""
+    state, channel = F.upper(trim_whitespace("customer_state")), F.lower(trim_whitespace("channel"))
+    return raw.distinct().withColumns({"customer_state": state, "channel": channel})

@@ -14,7 +14,7 @@ from tallyhouse.sources.table import Layout
 class Model:
     """A named frame. `define` is called with the frames of `inputs`, then the values of `parameters`.
 
-    A parameter is the name of a field of `Settings`, or 'spark' for the session.
+    A parameter is the name of an attribute of `Settings`.
     """
 
     define: Callable[..., DataFrame]
@@ -37,7 +37,7 @@ DIMENSIONS = {
     "dim_customer": Model(dimensions.customer, ("stg_customers", "stg_orders", "stg_reviews")),
     "dim_product": Model(dimensions.product, ("stg_products", "stg_order_items", "stg_reviews")),
     "dim_seller": Model(dimensions.seller, ("stg_sellers", "stg_order_items")),
-    "dim_date": Model(dimensions.calendar, parameters=("spark", "calendar_start", "as_of")),
+    "dim_date": Model(dimensions.calendar, ("stg_orders",), ("calendar",)),
 }
 
 FACTS = {
@@ -51,8 +51,9 @@ FACTS = {
 MARTS = {
     "mart_sales_daily": Model(
         sales.daily,
-        ("fact_orders", "dim_date", "dim_customer", "stg_order_items", "dim_product"),
-        layout=Layout("order_date", ("product_category", "customer_state")),
+        ("fact_orders", "dim_customer", "stg_order_items", "dim_product"),
+        ("calendar",),
+        Layout("order_date", ("product_category", "customer_state")),
     ),
     "mart_sales_monthly": Model(sales.monthly, ("mart_sales_daily",)),
     "mart_product_performance": Model(products.performance, ("product_months",)),
@@ -91,8 +92,18 @@ PARTS = {
     ),
 }
 
+# Marketing spend isn't part of the nightly extract, so its models are in no group and are built by name.
+ON_REQUEST_STAGING = {"stg_marketing_spend": Model(staging.marketing_spend, ("marketing_spend_raw",))}
+ON_REQUEST_MARTS = {
+    "unit_economics_from_spend": Model(
+        economics.from_spend, ("mart_customer_retention_quarterly", "stg_marketing_spend"), ("costs",)
+    ),
+}
+
 TABLES = DIMENSIONS | FACTS | MARTS
-MODELS = STAGING | TABLES | PARTS
+STORABLE = TABLES | ON_REQUEST_MARTS
+SELECTABLE = STAGING | ON_REQUEST_STAGING | STORABLE
+MODELS = SELECTABLE | PARTS
 LAYERS = {"staging": STAGING, "warehouse": DIMENSIONS | FACTS, "mart": MARTS}
 GROUPS = LAYERS | {"dimension": DIMENSIONS, "fact": FACTS, "all": STAGING | TABLES}
 
@@ -107,9 +118,9 @@ def select(selection: Iterable[str], with_upstream: bool = False) -> list[str]:
     """The staging views and tables meant by names of models and of `GROUPS`, in catalog order."""
     chosen: set[str] = set()
     for name in selection:
-        if name not in GROUPS and name not in GROUPS["all"]:
+        if name not in GROUPS and name not in SELECTABLE:
             raise ValueError(f"{name!r} is neither a model nor one of the groups {', '.join(GROUPS)}")
         chosen.update(GROUPS.get(name, [name]))
     if with_upstream:
         chosen = chosen.union(*(upstream_of(name) for name in chosen))
-    return [name for name in GROUPS["all"] if name in chosen]
+    return [name for name in SELECTABLE if name in chosen]

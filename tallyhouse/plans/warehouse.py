@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import catalog
 from tallyhouse.plans.incremental import fact_increment
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import prepare_for_skew, run_concurrently
 from tallyhouse.settings import Settings
 from tallyhouse.sources.raw import SOURCE_SCHEMAS, read_source
 from tallyhouse.sources.scratch import fresh_folder, materialize
@@ -22,6 +22,7 @@ from tallyhouse.sources.table import Table
 log = logging.getLogger(__name__)
 
 BUILD_TIME = "_updated_at"
+RUN_NUMBER = "_written_in_run"
 
 
 @dataclass
@@ -42,6 +43,7 @@ class Warehouse:
     _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
+        prepare_for_skew(self.spark)
         self.root = str(self.root).rstrip("/") if self.root else fresh_folder(self.spark, "warehouse")
 
     def table(self, name: str) -> Table:
@@ -59,7 +61,7 @@ class Warehouse:
         if name not in self._frames:
             if name in SOURCE_SCHEMAS:
                 self._frames[name] = read_source(self.spark, self.raw_dir, name)
-            elif name in catalog.TABLES and self.table(name).exists():
+            elif name in catalog.STORABLE and self.table(name).exists():
                 self._frames[name] = self.table(name).read()
             else:
                 self._frames[name] = self.derive(name)
@@ -73,8 +75,8 @@ class Warehouse:
         if name not in catalog.MODELS:
             raise ValueError(f"There is no model or raw table named {name!r}")
         model = catalog.MODELS[name]
-        values = vars(self.settings) | {"spark": self.spark}
-        return model.define(*self.frames(*model.inputs), *(values[parameter] for parameter in model.parameters))
+        values = (getattr(self.settings, name) for name in model.parameters)
+        return model.define(*self.frames(*model.inputs), *values)
 
     def precompute(self, *names: str) -> "Warehouse":
         """Derive unbuilt tables once, into working space, for a job that is about to read them many times."""
@@ -111,7 +113,7 @@ class Warehouse:
 
         Dimensions and marts are replaced. A stored fact is extended, unless `full_refresh` is set.
         """
-        tables = set(catalog.select(selection, with_upstream)) & set(catalog.TABLES)
+        tables = set(catalog.select(selection, with_upstream)) & set(catalog.STORABLE)
         built_at = self.settings.built_at or datetime.now(UTC)
         order = TopologicalSorter({name: catalog.upstream_of(name) & tables for name in sorted(tables)})
         order.prepare()
@@ -133,12 +135,14 @@ class Warehouse:
         return self.build(name, full_refresh=True).frame(name)
 
     def _store(self, name: str, built_at: datetime, full_refresh: bool) -> None:
-        table, model = self.table(name), catalog.TABLES[name]
+        table, model, stamps = self.table(name), catalog.STORABLE[name], {BUILD_TIME: F.lit(built_at)}
+        if name in catalog.FACTS:
+            stamps[RUN_NUMBER] = F.lit(self.settings.run_number).cast("long")
         if name in catalog.FACTS and table.exists() and not full_refresh:
             rows = fact_increment(table, *self.frames(*model.inputs), self.settings.lookback_days)
-            table.merge(rows.withColumn(BUILD_TIME, F.lit(built_at)), ["order_id"])
+            table.merge(rows.withColumns(stamps), ["order_id"])
         else:
-            table.replace(self.derive(name).withColumn(BUILD_TIME, F.lit(built_at)), model.layout)
+            table.replace(self.derive(name).withColumns(stamps), model.layout)
         log.info("Built %s at %s", name, table.path)
 
     def _forget(self, changed: set[str]) -> None:

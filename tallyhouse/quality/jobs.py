@@ -21,6 +21,7 @@ CRITICAL_TABLES = {
     "mart_executive_summary": BUILD_TIME,
     "mart_churn_prediction": BUILD_TIME,
 }
+STALE_AFTER_DAYS = 30
 
 
 def run_checks(warehouse: Warehouse, suite: Suite, name: str) -> SuiteResult:
@@ -117,4 +118,4 @@ def freshness_30_days(
 ) -> DataFrame:
     """Tell whether the critical stored tables are more than 30 days old. Missing ones are built, dated `built_at`."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(built_at=built_at)).build_missing(*CRITICAL_TABLES)
-    return freshness.staleness(warehouse.frame, CRITICAL_TABLES, as_of, max_days=30)
+    return freshness.staleness(warehouse.frame, CRITICAL_TABLES, as_of, STALE_AFTER_DAYS)

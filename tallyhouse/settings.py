@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 # The period that the marketplace extract covers, and the start of the nightly run that follows it.
 FIRST_TRADING_DAY = date(2016, 9, 4)
@@ -13,6 +14,13 @@ EXTRACT_NIGHT = datetime(2018, 10, 18, 2, tzinfo=UTC)
 ACQUISITION_COST_BY_STATE = {"SP": 60.0, "RJ": 60.0, "MG": 60.0, "PR": 50.0, "SC": 50.0, "RS": 50.0}
 
 
+class Period(NamedTuple):
+    """The days from `start` up to, but not including, `end`."""
+
+    start: date
+    end: date
+
+
 @dataclass(frozen=True)
 class CostAssumptions:
     """What a customer costs to acquire and how much of their spend is profit."""
@@ -28,15 +36,23 @@ class Settings:
     """Parameters of a build.
 
     Attributes:
-        as_of: "Today" for recency figures. The calendar, and so the sales marts, end the day before.
-        calendar_start: The first day of the calendar.
+        as_of: "Today" for recency figures.
+        calendar_start: The first day of the calendar, which `dim_date` lists and the sales marts cover.
+        calendar_end: The day after its last; `as_of` if None.
         costs: Inputs of the unit economics mart.
         lookback_days: How far before its high-water mark an incremental run of the fact re-reads orders.
         built_at: The build time stamped on stored rows; the clock's if None.
+        run_number: Stamped on the fact rows that this build writes.
     """
 
     as_of: date = EXTRACT_DAY
     calendar_start: date = FIRST_TRADING_DAY
+    calendar_end: date | None = None
     costs: CostAssumptions = field(default_factory=CostAssumptions)
     lookback_days: int = 0
     built_at: datetime | None = None
+    run_number: int = 1
+
+    @property
+    def calendar(self) -> Period:
+        return Period(self.calendar_start, self.calendar_end or self.as_of)

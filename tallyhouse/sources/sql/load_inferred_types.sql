@@ -14,8 +14,8 @@ cells as (
 ),
 typed as (
     select table_name, ordinal, column_name,
-           case when bool_and(v ~ '-?(0|[1-9]\d{0,17})') then 'bigint'
-                when bool_and(v ~ '-?(0|[1-9]\d{0,17})(\.\d+)?') then 'double'
+           case when bool_and(regexp_full_match(v, '-?(0|[1-9]\d{0,17})')) then 'bigint'
+                when bool_and(regexp_full_match(v, '-?(0|[1-9]\d{0,17})(\.\d+)?')) then 'double'
                 when bool_and(lower(v) in ('true', 'false')) then 'boolean'
                 when bool_and(v = ifnull(try_cast(v as date)::varchar, '')) then 'date'
                 when bool_and(v = ifnull(try_strptime(v, '%Y-%m-%d %H:%M:%S')::varchar, '')) then 'timestamp'

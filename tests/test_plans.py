@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans import catalog
 from tallyhouse.quality.checks import NotNull, Range
 from tallyhouse.quality.runner import findings
-from tests.support import configured, final_plan
+from tests.support import configured, final_plan, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -41,6 +41,30 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark):
         assert sorted(split.collect()) == sorted(plain.collect())
 
 
+def test_jobs_split_hot_keys_on_a_session_that_was_started_elsewhere(spark, tmp_path):
+    numbers = spark.range(0, 90_000, numPartitions=8)
+    key, hot_key = "md5(string(id))", "md5(string(if(id % 3 = 0, 0, id)))"
+    tables = {
+        "orders_raw": [f"{key} as order_id", f"{hot_key} as customer_id", "'delivered' as order_status"],
+        "order_items_raw": [f"{key} as order_id", f"{hot_key} as product_id"],
+        "customers_raw": [f"{key} as customer_id"],
+        "products_raw": [f"{key} as product_id"],
+    }
+    write_tables(tmp_path)
+    for name, columns in tables.items():
+        numbers.selectExpr(*columns).write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+    foreign = spark.newSession()
+    small = {name: value for name, value in TINY_PARTITIONS.items() if name.endswith("Bytes")}
+    with configured(foreign, NO_BROADCAST | small | {"spark.sql.shuffle.partitions": "12"}):
+        plan = final_plan(reports.top_categories(foreign, str(tmp_path)))
+    assert {"customer_id", "product_id"} <= set(re.findall(r"Join\(skew=true\) \[_joining_(\w+)", plan))
+
+
+@pytest.mark.parametrize("name", ["fact_orders", "product_months"])
+def test_order_lines_are_not_copied_for_distinct_counts(built, name):
+    assert "Expand" not in built.derive(name)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", catalog.TABLES)
 def test_models_force_no_broadcast_and_use_no_cross_join_or_python(spark, built, name):
     with configured(spark, NO_BROADCAST):

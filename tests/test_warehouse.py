@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,14 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import jobs as reports
-from tallyhouse.marts.jobs import churn_activity, mart_unit_economics
+from tallyhouse.marts.jobs import churn_activity, mart_sales_daily, mart_unit_economics
 from tallyhouse.models.fact import FACT_LAYOUT
-from tallyhouse.models.jobs import fact_orders_slice
+from tallyhouse.models.jobs import dim_date, fact_orders_slice
+from tallyhouse.operators.frames import literal_frame
 from tallyhouse.plans import catalog, nightly
+from tallyhouse.plans.information import describe_tables
+from tallyhouse.plans.jobs import fact_orders_incremental, order_status_history
 from tallyhouse.plans.warehouse import BUILD_TIME, Warehouse
 from tallyhouse.settings import EXTRACT_NIGHT, CostAssumptions, Settings
+from tallyhouse.sources.raw import RAW_SCHEMAS
 from tallyhouse.sources.table import MissingTableError, SchemaChangeError
-from tests.support import Stopped, assert_same_rows, at, rows, tuples, write_tables
+from tests.marketplace import odd_marketplace
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, rows, tuples, write_rows, write_tables
+
+PAYMENT_TEXTS = ", ".join(f"{name} string" for name in RAW_SCHEMAS["order_payments_raw"].names)
 
 
 def shop(folder, *orders):
@@ -89,7 +96,74 @@ def test_a_stopped_nightly_run_is_completed_by_the_next(built, tmp_path, stop_be
         assert_same_rows(rows(warehouse.read(name).drop(BUILD_TIME)), rows(built.read(name).drop(BUILD_TIME)))
     assert not report.checks.passed
     assert "products_raw" in report.stale_sources and "orders_raw" not in report.stale_sources
-    assert warehouse.read("check_results").where(F.isnull("error")).count() == 199
+    results = warehouse.read("check_results").where(F.isnull("error"))
+    assert dict(results.groupBy(F.col("check_name") == "freshness").count().collect()) == {False: 199, True: 4}
+
+
+def test_the_nightly_checks_fail_a_stale_fact(next_night):
+    def freshness_on(day):
+        results = nightly.check(replace(next_night, settings=Settings(day)), ["fact_orders"]).results
+        return [result.status for result in results if result.check_name == "freshness"]
+
+    assert [freshness_on(date(2018, 2, day)) for day in (9, 10)] == [["pass"], ["fail"]]
+
+
+def test_the_nightly_checks_report_loaded_values_that_do_not_parse(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    texts = literal_frame(spark, [("o", "1", "boleto", "x", "9,90"), ("o", "2", None, None, "1.5")], PAYMENT_TEXTS)
+    warehouse.table("order_payments_raw").replace(texts)
+    assert not nightly.check(warehouse, ["stg_payments"]).passed
+    assert sorted(tuples(warehouse.read("unfit_values").drop("table_name"))) == [
+        ("payment_installments", "bigint", 1, "x"),
+        ("payment_value", "double", 1, "9,90"),
+    ]
+
+
+def test_the_calendar_follows_its_bounds_in_every_job(spark, tmp_path):
+    raw_dir = shop(tmp_path / "raw", *((day, "shipped", day) for day in ("2018-09-10", "2018-09-12", "2019-03-01")))
+    assert dim_date(spark, raw_dir, str(tmp_path)).where("total_orders > 0").count() == 2
+    assert mart_sales_daily(spark, raw_dir, str(tmp_path)).count() == 2
+    bounds = date(2018, 9, 11), date(2019, 3, 2)
+    assert mart_sales_daily(spark, raw_dir, str(tmp_path), *bounds).agg(F.max("order_date")).first()[0].year == 2019
+    assert reports.recent_months(spark, raw_dir, as_of=date(2019, 6, 1)).count() == 2
+
+
+def test_an_incremental_job_gives_the_same_rows_when_it_is_run_again(spark, tmp_path):
+    raw_dir = shop(tmp_path / "raw", ("old", "shipped", "2018-01-01"))
+    update = {"update_id": 1, "order_id": "new", "customer_id": "c", "order_purchase_timestamp": at("2018-01-02")}
+    write_rows(Path(raw_dir, "order_updates.parquet", "part-1.parquet"), "order_updates", [update])
+    for _ in range(2):
+        fact = fact_orders_incremental(spark, raw_dir, str(tmp_path))
+        assert sorted(tuples(fact.select("order_id", "written_in_run"))) == [("new", 2), ("old", 1)]
+
+
+def test_late_updates_correct_the_status_history_across_a_stop(spark, tmp_path, stop_before_commit):
+    tables = odd_marketplace()
+    burst = [
+        {"update_id": 1000 + n, "updated_at": at("2018-11-01") + timedelta(seconds=25 * n), "order_id": "o001"}
+        | {"order_status": [None, "shipped", "created"][n * n // 7 % 3]}
+        for n in range(30)
+    ]
+    updates = tables["order_updates"] + burst
+    raw_dir = write_tables(tmp_path / "raw", orders_raw=tables["orders_raw"], order_updates=updates[1::2])
+    order_status_history(spark, raw_dir, str(tmp_path))
+    write_rows(Path(raw_dir, "order_updates.parquet", "part-1.parquet"), "order_updates", updates[::2])
+    stop_before_commit("order_versions")
+    with pytest.raises(Stopped):
+        order_status_history(spark, raw_dir, str(tmp_path))
+    assert_matches_sql(order_status_history(spark, raw_dir, str(tmp_path)), "order_status_history", raw_dir)
+
+
+def test_stored_tables_are_described(next_night):
+    (before,) = rows(describe_tables(next_night))
+    (after,) = rows(describe_tables(next_night.build("fact"), "fact_orders"))
+    shown = ("table_name", "layer", "row_count", "changed_since_creation")
+    assert [before[name] for name in shown] == ["fact_orders", "warehouse", 3, False]
+    assert [after[name] for name in shown] == ["fact_orders", "warehouse", 4, True]
+    assert before["modified_at"] == after["created_at"] < after["modified_at"]
+    assert 0 < before["size_bytes"] < after["size_bytes"] and "order_purchase_date date" in after["column_types"]
+    with pytest.raises(MissingTableError, match="dim_seller"):
+        describe_tables(next_night, "dim_seller")
 
 
 def test_tables_carry_their_build_time_and_staging_is_not_stored(built):
