@@ -47,11 +47,18 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class TagPath:
-    """A chain of block elements from the root, each given by its tag and classes. Paths form a tree."""
+    """A chain of block elements from the root, each given by its tag and classes. Paths form a tree.
+
+    Attributes:
+        elements: How many elements of the page have this path.
+        landmark: The path of the last element in the chain that calls itself an article or the main content.
+        furniture: The word by which an element in the chain says that it is no part of the article.
+    """
 
     tag: str = ""
     parent: "TagPath | None" = None
-    in_article: bool = False
+    elements: int = 0
+    landmark: "TagPath | None" = None
     furniture: str | None = None
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
@@ -143,8 +150,10 @@ class _BlockParser(HTMLParser):
             is_wrapped = is_main or (is_article and parent.furniture == "form")
             if not is_wrapped:
                 furniture = max(furniture, parent.furniture, key=lambda word: (bool(word), word not in LENIENT))
-            parent.children[step] = TagPath(tag, parent, parent.in_article or is_article, furniture)
-            self.paths.append(parent.children[step])
+            path = parent.children[step] = TagPath(tag, parent, furniture=furniture)
+            path.landmark = path if is_article else parent.landmark
+            self.paths.append(path)
+        parent.children[step].elements += 1
         return parent.children[step]
 
 

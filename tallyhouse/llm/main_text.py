@@ -20,14 +20,15 @@ from tallyhouse.llm.runtime import map_column
 PUNCTUATION = re.compile("[.,;:!?،।、。！，？]")
 
 # The share of a ratio that smoothing carries out of a container, and into one. Prose elements let all through.
-OUT_OF_CONTAINER = 0.3
+OUT_OF_CONTAINER = 0.6
 INTO_CONTAINER = 0.1
-WITHIN_ARTICLE = 0.8
-# The weight of text outside the article, on a page that marks one.
+WITHIN_ARTICLE = 0.92
+# The weight of text outside the article, on a page that marks a single one.
 OUTSIDE_ARTICLE = 0.01
+THRESHOLD = 0.55
 
 
-def main_text(html: ColumnOrName, threshold: float = 0.2) -> Column:
+def main_text(html: ColumnOrName, threshold: float = THRESHOLD) -> Column:
     """The article in the whole `html`: its blocks in page order, joined by blank lines.
 
     Markup, scripts, styles, hidden elements, menus, headers, footers, sidebars, notices, adverts, forms and readers'
@@ -45,7 +46,7 @@ def _main_texts(threshold: float, pages: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def extract(html: str, threshold: float) -> str:
+def extract(html: str, threshold: float = THRESHOLD) -> str:
     paths, blocks = parse_blocks(html)
     blocks = [block for block in blocks if block.path.furniture is None or _is_headline(block.path)]
     scores = path_scores(paths, blocks)
@@ -56,8 +57,9 @@ def extract(html: str, threshold: float) -> str:
 def path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
     """Aggregate each path's blocks into a text ratio and a punctuation ratio, smooth both, and fuse them.
 
-    A ratio divides by the square root of the number of blocks, so that both many blocks and long ones count. The
-    score is the geometric mean of the two, less for text in links and for text outside a marked article.
+    A ratio divides by the geometric mean of the number of blocks and of the elements that hold them. So it is the
+    mean per block where each has a box of its own, like comments and teasers, and grows with the paragraphs that
+    stand together. The score is the geometric mean of both ratios, less for links and outside a marked article.
     """
     count, length, linked, marks = Counter(), Counter(), Counter(), Counter()
     for path, text, link_length in blocks:
@@ -65,17 +67,22 @@ def path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
         length[path] += len(text)
         linked[path] += 0 if _is_headline(path) else link_length
         marks[path] += len(PUNCTUATION.findall(text))
-    has_article = any(path.in_article and length[path] > linked[path] for path in count)
-    trust = {path: OUTSIDE_ARTICLE if has_article and not path.in_article else 1 for path in count}
+    has_article = any(path.landmark and path.landmark.elements == 1 and length[path] > linked[path] for path in count)
+    trust = {path: OUTSIDE_ARTICLE if has_article and not path.landmark else 1 for path in count}
     scale = {path: trust[path] * (1 - linked[path] / length[path]) ** 2 for path in count}
 
     def smoothed_ratio(totals: Counter) -> dict[TagPath, float]:
-        return _smoothed(paths, {path: scale[path] * (totals[path] + 1) / math.sqrt(count[path]) for path in count})
+        ratios = {path: (totals[path] + 1) / math.sqrt(n * min(n, _holders(path))) for path, n in count.items()}
+        return _smoothed(paths, {path: scale[path] * ratio for path, ratio in ratios.items()})
 
     text_ratio, punctuation_ratio = smoothed_ratio(length), smoothed_ratio(marks)
     return {path: scale[path] * math.sqrt(text_ratio[path] * punctuation_ratio[path]) for path in count}
 
 
+def _holders(path: TagPath) -> int:
+    return max(path.parent.elements, 1) if path.parent else 1
+
+
 def _smoothed(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
     """Raise each path to the strongest ratio that reaches it through the tree, so headings and lists join the prose."""
     values = {path: ratios.get(path, 0.0) for path in paths}
@@ -89,8 +96,9 @@ def _smoothed(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPat
 def _passage(path: TagPath, through_container: float) -> float:
     if path.tag in PROSE:
         return 1.0
-    return WITHIN_ARTICLE if path.parent.in_article else through_container
+    landmark = path.parent.landmark
+    return WITHIN_ARTICLE if landmark and (landmark.tag == "article" or path.tag == "section") else through_container
 
 
 def _is_headline(path: TagPath) -> bool:
-    return path.in_article and path.tag in HEADINGS and path.furniture in (None, "header")
+    return path.landmark is not None and path.tag in HEADINGS and path.furniture in (None, "header")

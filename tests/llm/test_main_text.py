@@ -36,32 +36,39 @@ LAYOUTS = [
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("around", FURNITURE, ids=range(len(FURNITURE)))
 def test_only_the_article_is_left(layout, around):
-    assert extract(layout.format(around=around, story=STORY), 0.2) == STORY_TEXT
+    assert extract(layout.format(around=around, story=STORY)) == STORY_TEXT
 
 
 def test_ratios_alone_find_the_article_among_unnamed_boxes():
     boxes = "".join(f'<div class="x{n}"><div>Weather today</div><div>Sports results</div></div>' for n in range(5))
-    assert extract(f'{boxes}<div class="y"><div class="z">{STORY}</div></div>{boxes}', 0.2) == STORY_TEXT
+    assert extract(f'{boxes}<div class="y"><div class="z">{STORY}</div></div>{boxes}') == STORY_TEXT
+
+
+def test_unnamed_comments_and_teasers_lose_to_paragraphs_that_stand_together():
+    comments = f'<div class="b"><div>Ann</div><p>{FIRST}</p></div>' * 12
+    teasers = f"<article><p>{SECOND}</p></article>" * 3
+    page = f'<div class="a">{STORY * 3}</div><div class="c">{comments}</div><div class="d">{teasers}</div>'
+    assert extract(page) == extract(f"<main>{page}</main>") == "\n\n".join([STORY_TEXT] * 3)
 
 
 def test_a_short_marked_article_beats_long_unnamed_text():
     page = f"<div>{NOISE}</div><article><h1>Flood</h1><p>It rained.</p></article>"
-    assert extract(page, 0.2) == "Flood\n\nIt rained."
+    assert extract(page) == "Flood\n\nIt rained."
 
 
 def test_the_headline_stays_when_the_rest_of_its_header_goes():
     page = f'<article><header><h1><a href="/">Flood</a></h1><p>Share this</p></header><div><p>{FIRST}</div></article>'
-    assert extract(page, 0.2) == f"Flood\n\n{FIRST}"
+    assert extract(page) == f"Flood\n\n{FIRST}"
 
 
 def test_references_and_white_space():
     page = "<p> a&amp;b &lt;p&gt; &#233;&copy;\n\t<b>un<i>closed<br>line&nbsp; end <p>next"
-    assert extract(page, 0.2) == "a&b <p> é© unclosed line end\n\nnext"
+    assert extract(page) == "a&b <p> é© unclosed line end\n\nnext"
 
 
 @pytest.mark.parametrize("markup", ["<![odd[ x ]]>", "</div></p></li>", "<div>" * 20_000, "<b><p>" * 20_000, "<x =>"])
 def test_broken_markup_is_survived(markup):
-    assert extract(f"{markup}<p>{FIRST}", 0.2) == FIRST
+    assert extract(f"{markup}<p>{FIRST}") == FIRST
 
 
 def test_odd_pages(spark):
