@@ -10,7 +10,7 @@ import hashlib
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -45,7 +45,7 @@ class ExactDeduplicator:
     folder: str
     digest: Callable[[bytes], str] = sha256
 
-    @property
+    @cached_property
     def log(self) -> Table:
         """A row per document seen: `doc_id`, `locator`, `digest`, the state's `first_id` and `first_locator`, and
         `is_copy`, true if it arrived after that first document and has its bytes. If it has only its digest,
@@ -72,7 +72,8 @@ class ExactDeduplicator:
         def record(changes: DataFrame, batch: Batch) -> None:
             self.log.append(_verdicts(changes, self.spark.read.schema(schema).parquet), batch=batch)
 
-        return Feed("documents", f"{self.folder}/checkpoint", interval).start(arrivals_and_state, "update", record)
+        feed = Feed("documents", f"{self.folder}/checkpoint", interval)
+        return feed.start(arrivals_and_state, "update", record, [self.log])
 
     def groups(self) -> DataFrame:
         """A row per document seen: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, `locator` and `row_key`.
@@ -85,10 +86,9 @@ class ExactDeduplicator:
         keepers = seen.groupBy("text_key").agg(
             *named(keeper=F.max(F.struct("doc_id", "locator")), group_size=F.count("*"))
         )
-        kept = F.col("locator") == F.col("keeper.locator")
-        return skew_join(seen, keepers, "text_key").select(
-            "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), *seen.columns[1:4]
-        )
+        keep_id, kept = named(keep_id=F.col("keeper.doc_id"), kept=F.col("locator") == F.col("keeper.locator"))
+        judged = skew_join(seen, keepers, "text_key")
+        return judged.select("doc_id", keep_id, "group_size", kept, "digest", "locator", "row_key")
 
 
 @stores_result

@@ -95,8 +95,8 @@ def _send_library(application_id: str) -> None:
 
 
 def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
-    """Send the bytes of a vocabulary file, from any file system that Spark can reach, to the executors."""
-    parent, name = posixpath.split(path)
+    """Send the bytes of a vocabulary file, from this machine or any file system that Spark reaches, to all tasks."""
+    parent, name = posixpath.split(f"file://{Path(path).absolute()}" if Path(path).exists() else path)
     folder = Folder(spark, parent or ".")
     if folder.size(name) > MODEL_FILE_LIMIT:
         raise ValueError(f"{path} is larger than {MODEL_FILE_LIMIT} bytes, which is too large for a vocabulary")
