@@ -15,15 +15,20 @@ INFORMATION_SCHEMA = (
 )
 
 
+def stored_tables(warehouse: Warehouse, *names: str) -> dict[str, Table]:
+    """The tables, or those with these names, that are stored in the warehouse or were loaded into its raw folder."""
+    spark = warehouse.spark
+    folders = (Folder(spark, path) for path in (warehouse.raw_dir, warehouse.root))
+    candidates = (Table(spark, f"{folder.path}/{name}") for folder in folders for name in names or folder.names())
+    return {table.name: table for table in candidates if table.exists()}
+
+
 def describe_tables(warehouse: Warehouse, *names: str) -> DataFrame:
-    """A row for each named table, or for all that are stored in the warehouse or were loaded into its raw folder.
+    """A row for each of the `stored_tables`.
 
     Only current rows count, not replaced ones, and nothing is written. An unknown name raises `MissingTableError`.
     """
-    spark = warehouse.spark
-    folders = (Folder(spark, path) for path in (warehouse.raw_dir, warehouse.root))
-    candidates = (Table(spark, f"{folder.path}/{name}") for folder in folders for name in names or folder.names())
-    stored = {table.name: table for table in candidates if table.exists()}
+    spark, stored = warehouse.spark, stored_tables(warehouse, *names)
 
     def describe(name: str) -> tuple:
         table = stored.get(name) or warehouse.table(name)
