@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.linking import linked_components
-from tallyhouse.llm.ragged import Ragged, changes
+from tallyhouse.llm.ragged import Ragged, changes, mix
 from tallyhouse.llm.runtime import Batches, ids_and_texts, map_batches, row_key, store, stores_result
 from tallyhouse.operators.frames import literal_frame, named
 from tallyhouse.operators.joins import skew_join
@@ -30,6 +30,7 @@ from tallyhouse.operators.joins import skew_join
 TOKENS_PER_BUCKET = 1 << 21
 PIVOT_GROWTH = 32
 PIVOTS_PER_TASK = 256
+PACKET_SCHEMA = "bucket int, owners array<long>, numbers array<int>"
 
 
 @dataclass(frozen=True)
@@ -121,14 +122,19 @@ def _contenders(texts: DataFrame, described: DataFrame, token_sets: Tokenizer, t
     """One `owner` of each set that has enough tokens in common with the rest of the corpus to have a partner.
 
     This is the only step that shuffles every token, so tokens travel in packets, as 32 bits beside their bucket's
-    number. Tokens that are confused, and documents that share an owner, can only let more sets through.
+    number, and so do the counts that come back. Tokens that are confused, and documents that share an owner, can only
+    let more sets through.
     """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = described.agg(F.sum("size")).first()[0] or 0
-    buckets = max(total // TOKENS_PER_BUCKET, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packets = map_batches(
-        texts, partial(_packets, token_sets, buckets), "bucket long, keys array<int>, owners array<long>"
-    )
-    private = packets.groupBy("bucket").applyInArrow(_count_private, "owner long, private long")
+    buckets = partitions * (total // (partitions * TOKENS_PER_BUCKET) + 1)
+
+    def per_bucket(packets: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return packets.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(function, schema)
+
+    tokens = map_batches(texts, partial(_token_packets, token_sets, buckets), PACKET_SCHEMA)
+    counts = per_bucket(tokens, lambda packets: _private_counts(packets, partitions), PACKET_SCHEMA)
+    private = per_bucket(counts, _add_up, "owner long, private long")
     tallies = described.select("owner", "size").unionByName(private, allowMissingColumns=True)
     shared = F.sum("size") - F.coalesce(F.sum("private"), F.lit(0))
     enough = shared * threshold.denominator >= F.min("size") * threshold.numerator
@@ -137,26 +143,40 @@ def _contenders(texts: DataFrame, described: DataFrame, token_sets: Tokenizer, t
     return store(candidates.groupBy("digest").agg(F.min("owner").alias("owner")).select("owner"))
 
 
-def _packets(token_sets: Tokenizer, buckets: int, batches: Batches) -> Batches:
+def _token_packets(token_sets: Tokenizer, buckets: int, batches: Batches) -> Batches:
     """Two occurrences prove that a token is shared, so no batch sends more, however frequent the token is."""
     for batch in batches:
         sets = token_sets(batch["text"])
         order = np.argsort(sets.values)
-        sent = order[changes(sets.values[order], distance=2)]
-        bucket_of, sent = _sorted_with((sets.values[sent] >> 32) % buckets, sent)
-        edges = np.append(np.flatnonzero(changes(bucket_of)), len(sent))
-        keys, owners = sets.values[sent].astype(np.int32), sets.spread(batch["owner"].to_numpy())[sent]
-        columns = [pa.array(bucket_of[edges[:-1]]), Ragged(keys, edges).to_lists(), Ragged(owners, edges).to_lists()]
-        yield pa.record_batch(columns, ["bucket", "keys", "owners"])
-
-
-def _count_private(packets: pa.Table) -> pa.Table:
-    keys, owners = (packets[name].combine_chunks().flatten().to_numpy() for name in ("keys", "owners"))
-    keys, places = _sorted_with(keys.astype(np.int64), np.arange(len(keys)))
-    first = changes(keys)
-    alone = first & np.append(first[1:], True)
-    owner, private = np.unique(owners[places[alone]], return_counts=True)
-    return pa.table({"owner": owner, "private": private})
+        sent = np.sort(order[changes(sets.values[order], distance=2)])
+        tokens = sets.values[sent]
+        yield _packed((tokens >> 32) % buckets, sets.spread(batch["owner"].to_numpy())[sent], tokens)
+
+
+def _private_counts(packets: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's tokens each owner has to itself, addressed to the owner's bucket."""
+    owners, tokens = _unpacked(packets)
+    tokens, places = _sorted_with(tokens.astype(np.int64), np.arange(len(tokens)))
+    first = changes(tokens)
+    owners, counts = np.unique(owners[places[first & np.append(first[1:], True)]], return_counts=True)
+    return pa.table(_packed(mix(owners.view(np.uint64)).view(np.int64) % buckets, owners, counts))
+
+
+def _add_up(packets: pa.Table) -> pa.Table:
+    owners, counts = _unpacked(packets)
+    owners, which = np.unique(owners, return_inverse=True)
+    return pa.table({"owner": owners, "private": np.bincount(which, counts).astype(np.int64)})
+
+
+def _packed(buckets: np.ndarray, owners: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    buckets, order = _sorted_with(buckets, np.arange(len(buckets)))
+    edges = np.append(np.flatnonzero(changes(buckets)), len(order))
+    lists = [Ragged(values[order], edges).to_lists() for values in (owners, numbers.astype(np.int32))]
+    return pa.record_batch([pa.array(buckets[edges[:-1]], pa.int32()), *lists], ["bucket", "owners", "numbers"])
+
+
+def _unpacked(packets: pa.Table) -> list[np.ndarray]:
+    return [packets[name].combine_chunks().flatten().to_numpy() for name in ("owners", "numbers")]
 
 
 def _sorted_with(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
