@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.ragged import GOLDEN, Ragged, changes, mix, running_total
-from tallyhouse.llm.set_join import OrderedSets, Postings, Threshold, similar_groups
+from tallyhouse.llm.set_join import Indexer, OrderedSets, Postings, Threshold, Tokenizer, similar_groups, similar_pairs
 from tallyhouse.llm.words import shingle_sets
 
 CLASS_LIMITS = (64, 4096)
@@ -35,11 +35,26 @@ def near_duplicate_groups(
         class_limits: Shingles in up to `class_limits[0]` sets are indexed singly, those in up to `class_limits[1]`
             in pairs, and so on. They change the work, never the result.
     """
+    return similar_groups(docs, *_method(words, similarity, class_limits)).withColumnRenamed("size", "n_shingles")
+
+
+def near_duplicate_pairs(
+    docs: DataFrame, words: int = 5, similarity: float = 0.75, class_limits: Sequence[int] = CLASS_LIMITS
+) -> DataFrame:
+    """The links behind `near_duplicate_groups`, as `doc_id`, `other_id` and their `similarity`.
+
+    Documents with equal sets are represented by the smallest id, to which the others are linked. All links between
+    different sets are listed, so the result grows with the square of a group of near copies. Rows without an id
+    are left out.
+    """
+    return similar_pairs(docs, *_method(words, similarity, class_limits))
+
+
+def _method(words: int, similarity: float, class_limits: Sequence[int]) -> tuple[Tokenizer, Indexer, Threshold]:
     if words < 1:
         raise ValueError("A shingle needs at least one word")
     index = partial(combination_postings, class_limits=sorted(class_limits))
-    groups = similar_groups(docs, partial(shingle_sets, width=words), index, Threshold.of(similarity))
-    return groups.withColumnRenamed("size", "n_shingles")
+    return partial(shingle_sets, width=words), index, Threshold.of(similarity)
 
 
 def combination_postings(sets: OrderedSets, threshold: Threshold, class_limits: Sequence[int]) -> Postings:

@@ -83,13 +83,7 @@ def similar_groups(docs: DataFrame, token_sets: Tokenizer, index: Indexer, thres
     `group_key` names the component and `row_key` the row, whatever the ids are. An empty set is linked to nothing,
     and has no `group_key`.
     """
-    owner = F.coalesce("doc_id", F.lit(0)).alias("owner")
-    texts = ids_and_texts(docs).select("*", owner, row_key().alias("row_key"))
-    described = store(_sets(texts, token_sets, with_tokens=False))
-    texts = texts.select("owner", "text")
-
-    contending = skew_join(texts, _contenders(texts, described, token_sets, threshold), "owner", "left_semi")
-    nodes = _ordered_by_frequency(_sets(contending.select("text"), token_sets, with_tokens=True))
+    described, nodes = _rows_and_nodes(docs, token_sets, threshold)
     components = _components(nodes, _postings(nodes, index, threshold), threshold)
 
     labels = nodes.join(components, "node").select("digest", "component")
@@ -102,6 +96,35 @@ def similar_groups(docs: DataFrame, token_sets: Tokenizer, index: Indexer, thres
     )
 
 
+@stores_result
+def similar_pairs(docs: DataFrame, token_sets: Tokenizer, index: Indexer, threshold: Threshold) -> DataFrame:
+    """Every link between different sets, as `doc_id`, `other_id` and `similarity`, under each set's smallest id.
+
+    Each further id with the same set is linked to that one alone, with a similarity of 1.
+    """
+    described, nodes = _rows_and_nodes(docs.dropna(subset="doc_id"), token_sets, threshold)
+    postings = store(_undecided(_postings(nodes, index, threshold).withColumn("component", F.col("node"))))
+    everyone = postings.agg(F.max("members")).first()[0] or 1
+    links = _verified(_candidates(postings, everyone), nodes, threshold)
+
+    firsts = store(described.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
+    ids = nodes.join(firsts, "digest").select("node", "first")
+    links = skew_join(skew_join(links, ids, "node"), ids.toDF("neighbour", "other"), "neighbour")
+    copies = skew_join(described, firsts, "digest").where("doc_id != first").select("first", "doc_id", F.lit(1.0))
+    ends = named(doc_id=F.least("first", "other"), other_id=F.greatest("first", "other"))
+    return links.select(*ends, "similarity").union(copies.distinct())
+
+
+def _rows_and_nodes(docs: DataFrame, token_sets: Tokenizer, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
+    """Every row with the `digest` and `size` of its set, and the distinct sets that may have a partner."""
+    owner = F.coalesce("doc_id", F.lit(0)).alias("owner")
+    texts = ids_and_texts(docs).select("*", owner, row_key().alias("row_key"))
+    described = store(_sets(texts, token_sets, with_tokens=False))
+    texts = texts.select("owner", "text")
+    contending = skew_join(texts, _contenders(texts, described, token_sets, threshold), "owner", "left_semi")
+    return described, _ordered_by_frequency(_sets(contending.select("text"), token_sets, with_tokens=True))
+
+
 def _sets(texts: DataFrame, token_sets: Tokenizer, with_tokens: bool) -> DataFrame:
     """Replace `text` by its set's `digest`, `size` and, if wanted, `tokens`."""
 
@@ -230,7 +253,7 @@ def _components(nodes: DataFrame, postings: DataFrame, threshold: Threshold) ->
         undecided = store(_undecided(labelled.withColumn("component", F.coalesce("component", "node"))))
         if undecided.isEmpty():
             break
-        found = store(_verified(_candidates(undecided, pivots), nodes, threshold))
+        found = store(_verified(_candidates(undecided, pivots), nodes, threshold).drop("similarity"))
         if not found.isEmpty():
             links = links.union(found)
             components = linked_components(links)
@@ -273,5 +296,6 @@ def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Threshold) -> DataF
     sets = nodes.select("node", "size", "tokens")
     both = skew_join(skew_join(pairs, sets, "node"), sets.toDF("neighbour", "other_size", "other_tokens"), "neighbour")
     overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    needed = (F.col("size") + F.col("other_size")) * threshold.numerator
-    return both.where(overlap * (threshold.numerator + threshold.denominator) >= needed).select("node", "neighbour")
+    sizes = F.col("size") + F.col("other_size")
+    linked = both.where(overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator)
+    return linked.select("node", "neighbour", (overlap / (sizes - overlap)).alias("similarity"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import set_join
 from tallyhouse.llm.linking import linked_components
-from tallyhouse.llm.ngram_join import combination_postings, near_duplicate_groups
+from tallyhouse.llm.ngram_join import combination_postings, near_duplicate_groups, near_duplicate_pairs
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.selection import first_of_each_group, keep_rows
 from tallyhouse.llm.set_join import OrderedSets, Threshold
@@ -82,7 +82,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
         f"{prose(rng, 2000)} {very_long}",
         "a b c d e f g h",
         "a b c d e f g",
-        "A\tB\nc\x0bd\x0ce\rf g h",
+        "A\tB\nc\x0bd\x0ce\rf g\u00a0h",
     ]
     rng.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS]
@@ -92,6 +92,16 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     assert bag(groups, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    rng = random.Random(5)
+    base = prose(rng, 100)
+    texts = list(dict.fromkeys(edited(rng, base, rng.randint(1, 3)) for _ in range(40)))
+    sets = [shingles(text) for text in texts]
+    links = [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in linked_pairs(sets, 0.75)]
+    pairs = near_duplicate_pairs(documents(spark, [*enumerate(texts), (99, texts[0]), *ODD_ROWS]), class_limits=(3, 30))
+    assert links and bag(pairs) == Counter([*links, (0, 99, 1), (903, 904, 1)])
+
+
 @pytest.mark.parametrize("links_per_task", [0, 1000])
 def test_components_are_the_same_in_one_task_and_in_many(spark, links_per_task):
     nodes = random.Random(4).sample(range(10**6), 30)
