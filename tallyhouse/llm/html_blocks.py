@@ -80,7 +80,7 @@ class _Open(NamedTuple):
 def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's paths, each after its parent, and its visible blocks in page order."""
     parser = _BlockParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     parser.end_block()
     return parser.paths, parser.blocks

@@ -80,7 +80,7 @@ def test_odd_pages(spark):
         (FURNITURE[-1], ""),
         ("bare text", "bare text"),
         ("bare text", "bare text"),
-        (f"&#{'9' * 5000};", "�"),
+        (f"&#{'9' * 5000};", "\ufffd"),
         (long_page, "\n\n".join([FIRST] * 20_000)),
     ]
     pages = literal_frame(spark, cases, "html string, text string")

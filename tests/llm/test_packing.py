@@ -61,8 +61,8 @@ def test_a_plan_uses_every_piece_once_and_overfills_nothing(data, capacity):
 @pytest.mark.parametrize("name, uncased_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, uncased_words):
     rng = random.Random(2)
-    tricky = "It's ΣΑΣ İ é ́x J̌ <|endoftext|> <|ENDOFTEXT|>. 'S 12\x0b3\x1c4 a b.. a.'s Ab,"
-    fragments = ["A", "b", "é", "É", "'", "s", "ll", ".", ",", " ", "\n", "1", "́", "<|endoftext|>", "!", "ß"]
+    tricky = "It's ΣΑΣ İ e\u0301 \u0301x J\u030c <|endoftext|> <|ENDOFTEXT|>. 'S 12\x0b3\x1c4\u00a0a\u2003b.. a.'s Ab,"
+    fragments = ["A", "b", "é", "É", "'", "s", "ll", ".", ",", " ", "\n", "1", "\u0301", "<|endoftext|>", "!", "ß"]
     texts = [tricky, "a " * 63, "a " * 64, prose(rng, 40_000), "".join(rng.choices(fragments, k=20_000))]
     rows = [*enumerate(texts), *ODD_ROWS]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))

@@ -85,5 +85,5 @@ def test_a_model_that_rewrites_text_and_has_no_bytes(spark, tmp_path):
 def test_odd_ids_and_no_rows(spark):
     codec = PieceCodec(spark, tokenizer_file("piece_bpe_32k.model"))
     lists = literal_frame(spark, [(None,), ([],), ([1, None, -5, 99_999, 2],), ([3 + 0xFF],)], "ids array<int>")
-    assert [text for (text,) in lists.select(codec.decode("ids")).collect()] == ["", "", "", "�"]
+    assert [text for (text,) in lists.select(codec.decode("ids")).collect()] == ["", "", "", "\ufffd"]
     assert documents(spark, []).select(codec.encode("text")).collect() == []

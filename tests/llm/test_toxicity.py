@@ -19,7 +19,7 @@ LABELS = "doc_id long, toxic int"
     "text, terms",
     [
         ("You IDIOT!!!", ["idiot*"]),
-        ("1d10t, іdіоt, ｉｄｉｏｔ, ídïot, id​iot and @idiot", ["idiot*"] * 6),
+        ("1d10t, іdіоt, ｉｄｉｏｔ, ídïot, id\u200biot and @idiot", ["idiot*"] * 6),
         ("l0$3r 1oser loser$$$ tr@sh", ["loser"] * 3 + ["trash"]),
         ("idiots", ["idiot*"]),
         ("closer losers antiidiot 10537", []),
