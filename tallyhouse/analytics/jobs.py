@@ -92,10 +92,14 @@ def concentration_metrics(
 
 
 def summary_metrics_export(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, formats: tuple[str, ...] = ("csv", "parquet")
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    formats: tuple[str, ...] = ("csv", "parquet"),
+    as_of: date = EXTRACT_DAY,
 ) -> DataFrame:
     """Write the seven headline metrics to `exports/` in each format, log the paths, and return the metrics."""
-    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, Settings(as_of))
     fact, daily_sales = warehouse.frames("fact_orders", "mart_sales_daily")
     metrics = materialize(overview.summary_metrics(fact, warehouse.part("product_months"), daily_sales))
     export(metrics.coalesce(1), warehouse.new_output_folder("exports"), "summary_metrics", formats)

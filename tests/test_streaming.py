@@ -56,7 +56,9 @@ def test_daily_revenue(interrupted):
     interrupted(jobs.stream_daily_revenue, ["order_items_raw"], "live_daily_revenue")
 
 
-def test_payment_reconciliation(interrupted):
+@pytest.mark.parametrize("batches_per_rewrite", [2, 40])
+def test_payment_reconciliation(interrupted, monkeypatch, batches_per_rewrite):
+    monkeypatch.setattr("tallyhouse.streaming.payments.BATCHES_PER_REWRITE", batches_per_rewrite)
     interrupted(jobs.stream_payment_reconciliation, ["order_items_raw", "order_payments_raw"], "open_payment_problems")
 
 
