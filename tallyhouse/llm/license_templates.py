@@ -101,6 +101,8 @@ ISC_GRANT = """
 
 TEMPLATES = (
     *(Template(spdx, f"{opening} {name}") for spdx, names in NAMES.items() for name in names for opening in OPENINGS),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in (*NAMES, "ISC", "Unlicense")),
+    Template("AGPL-3.0", GPL_HEADER.format(version=3).replace("GNU", "GNU Affero")),
     Template("All-Rights-Reserved", "All rights reserved."),
     Template("Apache-2.0", APACHE_HEADER),
     Template("Apache-2.0", APACHE_HEADER.partition("http")[0]),
@@ -109,6 +111,8 @@ TEMPLATES = (
     Template("GPL-2.0", GPL_HEADER.format(version=2)),
     Template("GPL-3.0", GPL_HEADER.format(version=3)),
     Template("ISC", ISC_GRANT),
+    Template("LGPL-2.1", GPL_HEADER.format(version=2.1).replace("GNU", "GNU Lesser").replace("program", "library")),
+    Template("LGPL-3.0", GPL_HEADER.format(version=3).replace("GNU", "GNU Lesser")),
     Template("MIT", MIT_GRANT),
     Template("MIT", MIT_GRANT + MIT_CONDITIONS),
     Template("MPL-2.0", MPL_HEADER),

@@ -14,7 +14,7 @@ from tallyhouse.llm.runtime import ids_and_texts
 from tallyhouse.operators.frames import named
 
 WORD = r"[\p{L}\p{N}]+"
-TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<string>, fewest: int, most: int>>"
+TEMPLATE_TYPE = "array<struct<license string, bigrams array<string>, fewest int, most int, opening string, span int>>"
 # Rounding in a bound must never exclude a passage that lies exactly on the threshold.
 SLACK = 1e-9
 
@@ -26,6 +26,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     matter, and "licence" is spelt "license". A passage shows the licence whose template has the highest Dice
     coefficient with it, if that reaches `threshold`; a tie goes to the first licence by name.
 
+    A notice may also stand in the middle of a line, or run over several paragraphs of a longer file. So wherever
+    a template's first two words occur, the stretch of that template's length is a passage too.
+
     Returns a row per input row, repeated or not: `doc_id`, `license` and `dice` of the best passage, and `licenses`,
     all that were found, the best first. Without any, as for a null or empty text, they are null, 0 and empty.
     """
@@ -34,14 +37,20 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     prepared = [_prepared(template, threshold) for template in templates]
     table = F.from_json(F.lit(json.dumps(prepared)), TEMPLATE_TYPE)
     telling = sorted({bigram for template in prepared for bigram in _telling_bigrams(template)})
+    openings = sorted({template["opening"] for template in prepared})
 
     text = F.col("text")
     passages = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\n[^\p{L}\p{N}\n]*\n"), F.array(text)))
     matches = F.transform(passages, lambda passage: _best_match(passage, table, threshold))
-    is_suspect = F.exists(_bigrams(text), lambda bigram: bigram.isin(telling))
-    found = F.when(is_suspect, F.sort_array(F.array_compact(matches))).otherwise(F.array())
 
-    best = F.get("found", 0)
+    def all_matches(bigrams: Column) -> Column:
+        def starting_at(bigram: Column, index: Column) -> Column:
+            return F.when(bigram.isin(openings), _best_stretch(bigrams, index, table, threshold))
+
+        ranked = F.sort_array(F.array_compact(F.concat(matches, F.transform(bigrams, starting_at))))
+        return F.when(F.exists(bigrams, lambda bigram: bigram.isin(telling)), ranked).otherwise(F.array())
+
+    found, best = _once(_bigrams(text), all_matches), F.get("found", 0)
     figures = named(
         license=best["license"],
         dice=F.coalesce(best["dice"], F.lit(0.0)),
@@ -51,14 +60,24 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
 
 def _prepared(template: Template, threshold: float) -> dict:
-    """A template's bigrams, with the `fewest` and `most` that a passage can have and still reach the threshold."""
+    """A template's distinct bigrams, its `opening` one, and its `span`, which counts repeated ones too.
+
+    `fewest` and `most` are the numbers of bigrams that a passage can have and still reach the threshold.
+    """
     words = re.findall(r"[^\W_]+", template.text.lower().replace("licence", "license"))
-    bigrams = sorted({" ".join(pair) for pair in pairwise(words)})
+    in_order = [" ".join(pair) for pair in pairwise(words)]
+    bigrams = sorted(set(in_order))
     if not bigrams:
         raise ValueError(f"The template of {template.license} needs at least two words")
     ratio = threshold / (2 - threshold)
-    fewest, most = math.ceil(len(bigrams) * ratio - SLACK), math.floor(len(bigrams) / ratio + SLACK)
-    return {"license": template.license, "bigrams": bigrams, "fewest": fewest, "most": most}
+    return {
+        "license": template.license,
+        "bigrams": bigrams,
+        "fewest": math.ceil(len(bigrams) * ratio - SLACK),
+        "most": math.floor(len(bigrams) / ratio + SLACK),
+        "opening": in_order[0],
+        "span": len(in_order),
+    }
 
 
 def _telling_bigrams(template: dict) -> list[str]:
@@ -76,17 +95,34 @@ def _bigrams(text: Column) -> Column:
 
 def _best_match(passage: Column, table: Column, threshold: float) -> Column:
     def best(bigrams: Column) -> Column:
-        def match(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            return _once(dice, lambda value: F.struct(*named(order=-value, license=template["license"], dice=value)))
-
-        candidates = F.filter(table, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
-        return F.array_min(F.filter(F.transform(candidates, match), lambda found: found["dice"] >= threshold))
+        return _best(F.transform(table, lambda template: _match(bigrams, template)), threshold)
 
     return _once(F.array_distinct(_bigrams(passage)), best)
 
 
+def _best_stretch(bigrams: Column, start: Column, table: Column, threshold: float) -> Column:
+    """The best match among the templates that open as the text does at `start`, each held against its own length."""
+
+    def match(template: Column) -> Column:
+        stretch = F.array_distinct(F.slice(bigrams, start + 1, template["span"]))
+        return _once(stretch, lambda own: _match(own, template))
+
+    candidates = F.filter(table, lambda template: template["opening"] == F.get(bigrams, start))
+    return _best(F.transform(candidates, match), threshold)
+
+
+def _match(bigrams: Column, template: Column) -> Column:
+    """The `license` and its `dice` coefficient; null, without any comparison, if the sizes rule the template out."""
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+    match = _once(dice, lambda value: F.struct(*named(order=-value, license=template["license"], dice=value)))
+    return F.when(F.size(bigrams).between(template["fewest"], template["most"]), match)
+
+
+def _best(matches: Column, threshold: float) -> Column:
+    return F.array_min(F.filter(matches, lambda match: match["dice"] >= threshold))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with the value computed once. Spark would compute it for every mention, and in every loop."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -13,16 +13,23 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import final_plan
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+def bigrams(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+
+
+def dice_of(first: list, second: list) -> float:
+    first, second = set(first), set(second)
+    return 2 * len(first & second) / (len(first) + len(second))
 
 
 def compare_with_every_template(text: str, threshold: float) -> tuple:
     templates = [(template.license, bigrams(template.text)) for template in TEMPLATES]
-    found = []
-    for own in map(bigrams, [*text.split("\n"), *text.split("\n\n"), text]):
-        order, name = min((-2 * len(own & theirs) / (len(own) + len(theirs)), name) for name, theirs in templates)
-        found += [(order, name)] * (-order >= threshold)
+    passages, whole = map(bigrams, [*text.split("\n"), *text.split("\n\n"), text]), bigrams(text)
+    contests = [[(-dice_of(own, theirs), name) for name, theirs in templates] for own in passages]
+    for start, first in enumerate(whole):
+        opening_alike = [(name, theirs) for name, theirs in templates if theirs[0] == first]
+        contests.append([(-dice_of(whole[start : start + len(own)], own), name) for name, own in opening_alike])
+    found = [(order, name) for order, name in map(min, filter(None, contests)) if -order >= threshold]
     order, name = min(found, default=(0, None))
     return name, -order, tuple(dict.fromkeys(name for _, name in sorted(found)))
 
@@ -53,6 +60,21 @@ def test_notices_headers_and_whole_files_are_told_apart(spark):
     assert [row.licenses for row in found] == list(cases.values())
 
 
+def test_licences_are_found_inside_longer_lines_and_files(spark):
+    filler = prose(random.Random(3), 400)
+    bsd = textwrap.indent(texts.BSD_TWO_CLAUSES + texts.BSD_THIRD_CLAUSE + texts.BSD_DISCLAIMER, " * ")
+    cases = {
+        "Copyright 2020 Example Press and its authors. All rights reserved.": ["All-Rights-Reserved"],
+        f"{filler} The photo is licensed under CC BY-NC-SA 4.0, and {filler}": ["CC-BY-NC-SA-4.0"],
+        f"/*{bsd}*/\n{filler}": ["BSD-3-Clause"],
+        f"{filler} {texts.GPL_HEADER.format(version=3).replace('GNU', 'GNU Affero')} {filler}": ["AGPL-3.0"],
+        f"// SPDX-License-Identifier: GPL-2.0-only {filler} Released under the MIT License": ["GPL-2.0", "MIT"],
+        f"SPDX-License-Identifier: Zlib {filler} This work is licensed under the terms below {filler}": [],
+    }
+    found = scan_licenses(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == list(cases.values())
+
+
 def test_a_passage_exactly_on_the_threshold_and_the_size_bound_matches(spark):
     docs = documents(spark, [(1, "a b c"), (2, "a b")])
     found = scan_licenses(docs, [Template("Own", "a b c d")], threshold=0.8).orderBy("doc_id").collect()
