@@ -1,5 +1,6 @@
 """Splitting HTML, however badly formed, into blocks of text with their root-to-leaf tag paths."""
 
+import codecs
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -40,7 +41,14 @@ FURNITURE_WORDS = _tags(
 LENIENT = _tags("form header")
 # A class with one of these words describes a layout or a topic, not a part of the page.
 QUALIFIERS = _tags("has with without no is category tag")
+# Furniture after which sites also name the wrapper of a whole page, as in "sidebar-layout" or "comments-open".
+LAYOUT_WORDS = _tags("ad ads nav navbar navigation menu footer sidebar widget share social comments")
 
+# The legacy encodings of the web by Python's names, and the wider ones that browsers read in place of some.
+LEGACY_ENCODING = re.compile(r"cp(125[0-8]|866|874|932)|iso8859-[0-9]+|koi8-[ru]|euc_(jp|kr)|shift_jis|gb.+|big5.*")
+WIDER_ENCODINGS = {"iso8859-1": "cp1252", "shift_jis": "cp932", "euc_kr": "cp949", "gb2312": "gb18030"}
+
+_DECLARED_CHARSET = re.compile(rb"""<meta\b[^<>]*?charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -53,6 +61,7 @@ class TagPath:
         elements: How many elements of the page have this path.
         landmark: The path of the last element in the chain that calls itself an article or the main content.
         furniture: The word by which an element in the chain says that it is no part of the article.
+        names: The classes and the id of the first element with this path.
     """
 
     tag: str = ""
@@ -60,6 +69,7 @@ class TagPath:
     elements: int = 0
     landmark: "TagPath | None" = None
     furniture: str | None = None
+    names: tuple[str, ...] = ()
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
 
@@ -77,18 +87,74 @@ class _Open(NamedTuple):
     unread: bool
 
 
+def decoded_page(page: bytes) -> str:
+    """UTF-8 if the bytes are that, else what a byte-order mark or a meta element declares. Bad bytes become U+FFFD."""
+    try:
+        return page.decode()
+    except UnicodeDecodeError:
+        return page.decode(_declared_encoding(page), errors="replace")
+
+
+def _declared_encoding(page: bytes) -> str:
+    if page.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return "utf-16"
+    declared = _DECLARED_CHARSET.search(page)
+    try:
+        name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    except LookupError:
+        return "utf-8"
+    return WIDER_ENCODINGS.get(name, name) if LEGACY_ENCODING.fullmatch(name) else "utf-8"
+
+
 def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """A page's paths, each after its parent, and its visible blocks in page order."""
-    parser = _BlockParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+    """A page's paths, each after its parent, and its visible blocks in page order.
+
+    An element that is named like furniture, yet holds the headline and most of the prose, is taken for a wrapper.
+    """
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))
+    paths, blocks = _parsed(html, frozenset())
+    if wrappers := _layout_names_around_headline(blocks):
+        unwrapped_paths, unwrapped = _parsed(html, wrappers)
+        if _prose_length(unwrapped) > 2 * _prose_length(blocks):
+            return unwrapped_paths, unwrapped
+    return paths, blocks
+
+
+def _parsed(html: str, wrappers: frozenset[str]) -> tuple[list[TagPath], list[Block]]:
+    parser = _BlockParser(wrappers)
+    parser.feed(html)
     parser.close()
     parser.end_block()
     return parser.paths, parser.blocks
 
 
+def _layout_names_around_headline(blocks: list[Block]) -> frozenset[str]:
+    """Nothing if the page has a headline outside its furniture."""
+    headlines = {block.path for block in blocks if block.path.tag == "h1"}
+    if any(path.furniture is None or is_headline(path) for path in headlines):
+        return frozenset()
+    around = set()
+    for path in headlines:
+        while path and path not in around:
+            around.add(path)
+            path = path.parent
+    words = {name: set(_words_of(name)) for path in around for name in path.names}
+    return frozenset(name for name in words if words[name] & LAYOUT_WORDS and words[name] - FURNITURE_WORDS)
+
+
+def is_headline(path: TagPath) -> bool:
+    """True for the headings of a marked article, those in its own header included."""
+    return path.landmark is not None and path.tag in HEADINGS and path.furniture in (None, "header")
+
+
+def _prose_length(blocks: list[Block]) -> int:
+    return sum(len(text) - linked for path, text, linked in blocks if not path.furniture and path.tag not in HEADINGS)
+
+
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[str]) -> None:
         super().__init__()
+        self._wrappers = wrappers
         self.paths, self.blocks = [TagPath()], []
         self._stack, self._open = [_Open("", self.paths[0], 0, False, False)], Counter()
         self._parts, self._link_length = [], 0
@@ -107,7 +173,7 @@ class _BlockParser(HTMLParser):
 
         attributes = {name: value or "" for name, value in attrs}
         _, path, block_depth, in_link, unread = self._stack[-1]
-        furniture = _furniture(tag, attributes)
+        furniture = _furniture(tag, attributes, self._wrappers)
         if tag in BLOCKS:
             path, block_depth = self._descend(path, tag, attributes, furniture), len(self._stack)
         unread = unread or tag in UNREAD or _is_hidden(attributes) or (furniture is not None and tag not in BLOCKS)
@@ -150,27 +216,35 @@ class _BlockParser(HTMLParser):
             is_wrapped = is_main or (is_article and parent.furniture == "form")
             if not is_wrapped:
                 furniture = max(furniture, parent.furniture, key=lambda word: (bool(word), word not in LENIENT))
-            path = parent.children[step] = TagPath(tag, parent, furniture=furniture)
+            path = parent.children[step] = TagPath(tag, parent, furniture=furniture, names=_names(attributes))
             path.landmark = path if is_article else parent.landmark
             self.paths.append(path)
         parent.children[step].elements += 1
         return parent.children[step]
 
 
-def _furniture(tag: str, attributes: dict[str, str]) -> str | None:
-    """The word by which an element says that it is no part of the article, if there is one."""
+def _furniture(tag: str, attributes: dict[str, str], wrappers: frozenset[str]) -> str | None:
+    """The word by which an element says that it is no part of the article. The names of `wrappers` say nothing."""
     if tag in FURNITURE:
         return tag
     if not attributes or tag in ("html", "body", "main"):
         return None
     if attributes.get("role") in FURNITURE_ROLES:
         return attributes["role"]
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
+    for name in _names(attributes):
+        words = [] if name in wrappers else _words_of(name)
         if QUALIFIERS.isdisjoint(words) and (marks := FURNITURE_WORDS.intersection(words[:1] + words[-1:])):
             return min(marks)
     return None
 
 
+def _names(attributes: dict[str, str]) -> tuple[str, ...]:
+    return tuple(f"{attributes.get('class', '')} {attributes.get('id', '')}".split())
+
+
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, parse_blocks
+from tallyhouse.llm.html_blocks import PROSE, Block, TagPath, decoded_page, is_headline, parse_blocks
 from tallyhouse.llm.runtime import map_column
 
 PUNCTUATION = re.compile("[.,;:!?،।、。！，？]")
@@ -34,6 +34,7 @@ def main_text(html: ColumnOrName, threshold: float = THRESHOLD) -> Column:
     Markup, scripts, styles, hidden elements, menus, headers, footers, sidebars, notices, adverts, forms and readers'
     comments are left out; the article's own headline stays. Character references are decoded, and white space within
     a block, line breaks included, becomes one space. A null or empty page, or one without an article, gives "".
+    `html` may be text or, as it comes from an archive, bytes in UTF-8 or in the encoding that the page declares.
 
     Args:
         threshold: The share of the page's best score that a path needs. Paths that tie are treated alike.
@@ -42,13 +43,13 @@ def main_text(html: ColumnOrName, threshold: float = THRESHOLD) -> Column:
 
 
 def _main_texts(threshold: float, pages: pa.Array) -> pa.Array:
-    texts = [extract((page or b"").decode(errors="replace"), threshold) for page in pages.to_pylist()]
+    texts = [extract(decoded_page(page or b""), threshold) for page in pages.to_pylist()]
     return pa.array(texts, pa.string())
 
 
 def extract(html: str, threshold: float = THRESHOLD) -> str:
     paths, blocks = parse_blocks(html)
-    blocks = [block for block in blocks if block.path.furniture is None or _is_headline(block.path)]
+    blocks = [block for block in blocks if block.path.furniture is None or is_headline(block.path)]
     scores = path_scores(paths, blocks)
     needed = threshold * max(scores.values(), default=0)
     return "\n\n".join(block.text for block in blocks if scores[block.path] >= needed > 0)
@@ -65,7 +66,7 @@ def path_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
     for path, text, link_length in blocks:
         count[path] += 1
         length[path] += len(text)
-        linked[path] += 0 if _is_headline(path) else link_length
+        linked[path] += 0 if is_headline(path) else link_length
         marks[path] += len(PUNCTUATION.findall(text))
     has_article = any(path.landmark and path.landmark.elements == 1 and length[path] > linked[path] for path in count)
     trust = {path: OUTSIDE_ARTICLE if has_article and not path.landmark else 1 for path in count}
@@ -98,7 +99,3 @@ def _passage(path: TagPath, through_container: float) -> float:
         return 1.0
     landmark = path.parent.landmark
     return WITHIN_ARTICLE if landmark and (landmark.tag == "article" or path.tag == "section") else through_container
-
-
-def _is_headline(path: TagPath) -> bool:
-    return path.landmark is not None and path.tag in HEADINGS and path.furniture in (None, "header")

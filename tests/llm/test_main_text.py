@@ -30,6 +30,8 @@ LAYOUTS = [
     '<body class="has-sidebar"><div>{around}</div><div class="content">{story}</div><div>Imprint</div>{around}',
     '<form><div class="layout-sidebar"><main>{story}</main>{around}</div></form>',
     '<table><tr><td class="left">{around}<td>{story}</table>',
+    '<div class="sidebar-layout"><div id="content-sidebar"><article>{story}</article>{around}</div></div>Imprint',
+    '<div class="menu-push">{around}<div class="post comments-open">{story}</div>{around}</div>',
 ]
 
 
@@ -61,6 +63,25 @@ def test_the_headline_stays_when_the_rest_of_its_header_goes():
     assert extract(page) == f"Flood\n\n{FIRST}"
 
 
+@pytest.mark.parametrize("name", ["sidebar", "sidebar-left", "cookie-wall", "ad-banner"])
+def test_furniture_with_a_heading_of_its_own_is_not_taken_for_a_wrapper(name):
+    box = f'<div class="{name}"><h1>Our site</h1><p>Buy now, and save.</p></div>'
+    assert extract(f"{box}<div><h2>Flood</h2><p>{FIRST}</p></div>") == f"Flood\n\n{FIRST}"
+    assert extract(f'<div class="{name}"><h1>Our site</h1><ul>{LINKS}</ul></div>') == ""
+
+
+def test_bytes_are_read_in_the_encoding_that_the_page_declares(spark):
+    cases = [
+        ('<meta charset="ISO-8859-1"><p>“Café”'.encode("cp1252"), "“Café”"),
+        ("<META http-equiv=Content-Type content='text/html; charset=Shift_JIS'><p>洪水".encode("cp932"), "洪水"),
+        ("<p>Café".encode("utf-16"), "Café"),
+        ("<meta charset=windows-1251><p>Café".encode(), "Café"),
+        *((b"<meta charset=%b><p>Caf\xe9" % name, "Caf\ufffd") for name in (b"unheard-of", b"hex", b"utf-16", b"")),
+    ]
+    pages = literal_frame(spark, [(page.hex(),) for page, _ in cases], "html string").selectExpr("unhex(html) as html")
+    assert [text for (text,) in pages.select(main_text("html")).collect()] == [text for _, text in cases]
+
+
 def test_references_and_white_space():
     page = "<p> a&amp;b &lt;p&gt; &#233;&copy;\n\t<b>un<i>closed<br>line&nbsp; end <p>next"
     assert extract(page) == "a&b <p> é© unclosed line end\n\nnext"
