@@ -76,9 +76,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row per logical record in the `.warc.gz` and `.warc` files of a folder, in the columns of `RECORD_SCHEMA`.
 
     Segments are grouped by their origin's identifier, from whichever files they are in, and ordered by number;
-    exact repeats of a segment count once. `payload` is an HTTP message's body without chunked framing, or any other
-    block as it is. It is null for revisits (see `follow_revisits`) and for records with an `error`: those that are
-    cut off, have broken framing, lack a segment or differ from their declared total length.
+    exact repeats of a segment count once, and an intact copy stands in for one that is cut off. `payload` is an HTTP
+    message's body without chunked framing, or any other block as it is. It is null for revisits (see
+    `follow_revisits`) and for records with an `error`: those that are cut off, have broken framing, lack a segment
+    or differ from their declared total length.
 
     Compressed files are streamed. An uncompressed one is loaded whole, which Spark allows up to 2 GB.
     """
@@ -90,8 +91,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     fragments = fragments.union(loaded.select(archive, "content"))
 
     segments = map_rows(fragments, _segments, SEGMENT_SCHEMA)
-    gathered = segments.groupBy("origin").agg(F.collect_list(F.struct(*segments.columns[1:])).alias("segments"))
-    return map_rows(fragments, _whole_records, RECORD_SCHEMA).union(map_rows(gathered, _reassembled, RECORD_SCHEMA))
+    in_order = segments.repartition("origin").sortWithinPartitions("origin", "number", "archive")
+    return map_rows(fragments, _whole_records, RECORD_SCHEMA).union(map_rows(in_order, _reassembled, RECORD_SCHEMA))
 
 
 def follow_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -190,10 +191,21 @@ def _segments(fragments: Iterable[dict]) -> Iterator[dict]:
             yield {"origin": origin, "number": number, "archive": archive, **record._asdict()}
 
 
-def _reassembled(groups: Iterable[dict]) -> Iterator[dict]:
-    for group in groups:
-        distinct = {(segment["number"], segment["block"]): segment for segment in group["segments"]}
-        segments = [distinct[key] for key in sorted(distinct)]
+def _versions(copies: Iterable[dict]) -> list[dict]:
+    """One of the copies of a segment, an intact one if there is any, or two intact ones that contradict each other."""
+    chosen = None
+    for copy in copies:
+        if chosen is None or (chosen["error"] and not copy["error"]):
+            chosen = copy
+        elif not copy["error"] and copy["block"] != chosen["block"]:
+            return [chosen, copy]
+    return [chosen]
+
+
+def _reassembled(in_order: Iterable[dict]) -> Iterator[dict]:
+    """Sorted segments stream through, so a task holds one record however often its segments were archived."""
+    for _, group in groupby(in_order, itemgetter("origin")):
+        segments = [version for _, copies in groupby(group, itemgetter("number")) for version in _versions(copies)]
         block = b"".join(segment["block"] for segment in segments)
         total = count_in(dict(segments[-1]["fields"]), "warc-segment-total-length")
         if [segment["number"] for segment in segments] != list(range(1, len(segments) + 1)) or total is None:

@@ -103,6 +103,17 @@ def test_segments_are_reassembled_across_files_and_damage_is_reported(spark, tmp
     )
 
 
+def test_copies_of_a_segment_mend_or_contradict_one_another(spark, tmp_path):
+    # The damage in these archives is made up for the test.
+    ending = continuation("<mended>", 2, b"bbbb", Segment_Total_Length=6)
+    (tmp_path / "a.warc").write_bytes(first("<mended>", b"aa") * 20_000 + ending[:-6])
+    rivals = [continuation("<torn>", 2, block, Segment_Total_Length=3) for block in (b"x", b"y")]
+    (tmp_path / "b.warc").write_bytes(b"".join([ending, first("<torn>", b"aa"), *rivals]))
+    assert bag(read_archives(spark, str(tmp_path)), "record_id", "payload", "error") == Counter(
+        [("<mended>", b"aabbbb", None), ("<torn>", None, "segments are missing or contradict each other")]
+    )
+
+
 def test_chunk_extensions_and_trailers_are_dropped():
     message = CHUNKED + b"4;name=value\r\nab\r\n\r\nA \n0123456789\n0\r\nExpires: never\r\n\r\n"
     assert warc_format.http_body(message) == b"ab\r\n0123456789"
