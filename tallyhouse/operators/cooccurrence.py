@@ -1,6 +1,6 @@
 """Which items share at least two baskets, counted exactly without pairing up the contents of a huge basket.
 
-An ordinary basket holds at most `BULK_SIZE` items, so listing its pairs costs a fixed amount per item. A bulk
+An ordinary basket holds a bounded number of items, so listing its pairs costs a fixed amount per item. A bulk
 basket can hold a third of everything and is handled in two ways:
 
 * Items that lie in exactly the same bulk baskets form a *profile* and are treated as one. However many copies
@@ -10,9 +10,14 @@ basket can hold a third of everything and is handled in two ways:
   set-similarity joins (Chaudhuri, Ganti and Kaushik, ICDE 2006).
 
 Links between whole profiles stay in that compact form; top partners, link counts and groups are derived from it.
+
+Many baskets just above the bulk size can break the items of two huge ones up into a profile each. So the pairs of
+profiles are counted before they are made, and bulk begins at the size that leaves the fewest pairs of either kind.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +29,7 @@ from tallyhouse.operators.ranking import Ranking, top_per_group
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 
-BULK_SIZE = 32
+BULK_SIZES = (32, 64, 128, 256, 512, 1024)
 ITEMS_PER_SALT = 1024
 
 # What all items of a profile have in common.
@@ -108,22 +113,56 @@ class Links:
         return self.pairs.where(F.col("in_bulk") < 2)
 
 
-def find_links(contents: DataFrame, bulk_size: int = BULK_SIZE) -> Links:
-    """The links among the text columns `basket` and `item`. The result doesn't depend on `bulk_size`.
+class _Division(NamedTuple):
+    """The items with their profiles, the contents of the ordinary baskets, and the profiles in each bulk basket."""
+
+    items: DataFrame
+    in_ordinary: DataFrame
+    in_bulk: DataFrame
+
 
-    An item of a single basket has no links, so it is set aside before baskets are measured.
+def find_links(contents: DataFrame, bulk_size: int | None = None) -> Links:
+    """The links among the text columns `basket` and `item`.
+
+    An item of a single basket has no links, so it is set aside before baskets are measured. The result doesn't
+    depend on `bulk_size`, which is the cheapest of `BULK_SIZES` unless it is given.
     """
+    sizes = BULK_SIZES if bulk_size is None else (bulk_size,)
     held = materialize(contents.select("basket", "item").distinct())
     recurring = skew_join(held, held.groupBy("item").count().where("count >= 2"), "item", "left_semi")
-    bulk = recurring.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > bulk_size)
-    sized = materialize(skew_join(recurring, bulk, "basket", "left"))
-    items = materialize(_describe_items(sized))
+    bulk = recurring.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > sizes[0])
+    items, in_ordinary, in_bulk = _cheapest_division(materialize(skew_join(recurring, bulk, "basket", "left")), sizes)
+    meetings = materialize(_profile_meetings(in_bulk))
+    ordinary = _ordinary_pairs(in_ordinary)
+    return Links(held, items, _pairs(ordinary, meetings, in_bulk), _blocks(items, meetings, in_bulk))
+
 
+def _cheapest_division(sized: DataFrame, sizes: Sequence[int]) -> _Division:
+    """A larger size is tried only if the pairs that it adds to the list are fewer than all that it could save."""
+    size = F.col("size")
+    added_pairs = sized.agg(*(or_zero(F.sum(F.when(size <= limit, size))) for limit in sizes)).first()
+    best, least_pairs, tried = None, float("inf"), set()
+    for limit, added in zip(sizes, added_pairs):
+        if added < least_pairs and added not in tried:
+            tried.add(added)
+            division = _divided(sized, limit)
+            profiles = _prefix(division.in_bulk).groupBy("basket").count()
+            pairs = added + (profiles.agg(F.sum(F.pow("count", 2))).first()[0] or 0)
+            if pairs < least_pairs:
+                best, least_pairs = division, pairs
+    return best
+
+
+def _divided(sized: DataFrame, bulk_size: int) -> _Division:
+    sized = sized.withColumn("size", F.when(F.col("size") > bulk_size, F.col("size")))
+    items = materialize(_describe_items(sized))
     described = skew_join(sized, items, "item")
     in_bulk = materialize(described.where(F.isnotnull("size")).select("basket", "size", *TRAITS).distinct())
-    meetings = materialize(_profile_meetings(in_bulk))
-    ordinary = _ordinary_pairs(described.where(F.isnull("size")))
-    return Links(held, items, _pairs(ordinary, meetings, in_bulk), _blocks(items, meetings, in_bulk))
+    return _Division(items, described.where(F.isnull("size")), in_bulk)
+
+
+def _prefix(in_bulk: DataFrame) -> DataFrame:
+    return in_bulk.where(F.col("basket") != F.col("largest.basket"))
 
 
 def _describe_items(held: DataFrame) -> DataFrame:
@@ -140,7 +179,7 @@ def _describe_items(held: DataFrame) -> DataFrame:
 
 def _profile_meetings(in_bulk: DataFrame) -> DataFrame:
     """In how many baskets, the largest of neither, two profiles `met`. Salt spreads a large basket over tasks."""
-    prefix = in_bulk.where(F.col("basket") != F.col("largest.basket"))
+    prefix = _prefix(in_bulk)
     salts = F.ceil(F.col("size") / ITEMS_PER_SALT)
     left = prefix.select("basket", *named(a=F.struct(*TRAITS), salt=F.pmod(F.xxhash64("profile"), salts)))
     right = prefix.select("basket", *named(b=F.struct(*TRAITS), salt=F.explode(F.sequence(F.lit(0), salts - 1))))

@@ -67,10 +67,11 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     assert sorted(map(sorted, found.values())) == groups_of(edges)
 
 
-@pytest.mark.parametrize("bulk_size", [0, 4, 100])
+@pytest.mark.parametrize("bulk_size", [0, 4, 100, None])
 def test_links_are_exact_wherever_bulk_begins(spark, monkeypatch, bulk_size):
+    monkeypatch.setattr("tallyhouse.operators.cooccurrence.BULK_SIZES", (1, 3, 8))
     monkeypatch.setattr("tallyhouse.operators.cooccurrence.ITEMS_PER_SALT", 5)
-    baskets = random_baskets(bulk_size)
+    baskets = random_baskets(7 if bulk_size is None else bulk_size)
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     partners = defaultdict(list)
     for (item, partner), count in sorted(together.items(), key=lambda entry: (-entry[1], entry[0])):
@@ -104,6 +105,15 @@ def test_products_bought_once_do_not_split_the_products_of_two_bulk_baskets(spar
     assert find_links(basket_frame(spark, [shared, shared, *own_orders], "item")).blocks.count() == 1
 
 
+def test_baskets_just_above_the_bulk_size_do_not_split_the_products_of_two_huge_ones(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.cooccurrence.BULK_SIZES", (4, 8, 16))
+    shared = [f"p{number}" for number in range(300)]
+    own_orders = [{item, *(f"{item}-{filler}" for filler in range(4))} for item in shared]
+    links = find_links(basket_frame(spark, [shared, *own_orders] * 2, "item")).computed()
+    assert (links.blocks.count(), links.pairs.count()) == (1, 300 * 5 * 4)
+    assert dict(links.counts().groupBy("links").count().collect()) == {299 + 4: 300, 4: 300 * 4}
+
+
 def test_frequent_sets(spark):
     baskets = [{item[:2] for item in basket} for basket in random_baskets(3)]
     counts = Counter(found for basket in baskets for size in (1, 2, 3) for found in combinations(sorted(basket), size))
