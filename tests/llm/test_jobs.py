@@ -10,9 +10,10 @@ from hashlib import sha256
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
-from tallyhouse.llm import jobs
+from tallyhouse.llm import cli, jobs
 from tallyhouse.llm.runtime import store
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, repeated_spans
 from tests.support import assert_matches, data_dir, run_sql
@@ -72,6 +73,14 @@ def test_every_text_survives_encoding(spark, corpus_dir):
     assert bag(encoded) == Counter((doc_id, True, bool(text)) for doc_id, text in planted_corpus())
 
 
+def test_the_command_line_writes_a_result_and_never_replaces_one(spark, corpus_dir, tmp_path):
+    arguments = ["page_texts", "--corpus", corpus_dir, "--to", str(tmp_path / "texts")]
+    cli.main(arguments)
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(arguments)
+    assert bag(spark.read.parquet(arguments[-1])) == bag(jobs.page_texts(spark, corpus_dir))
+
+
 def test_toxicity_on_held_out_labels(spark):
     """One in twenty of the sample's toxic documents is garbled text without any insult, which no lexicon finds."""
     sample = data_dir("sf0.1")
