@@ -19,3 +19,15 @@ def shuffle_keys(frame) -> list[list[str]]:
 
 def test_the_product_mart_joins_its_lines_once(built):
     assert plan_at_scale(built.derive("product_months")).count("order_items_raw") == 1
+
+
+def test_the_category_mart_reads_its_lines_once_for_sales_and_once_for_reviews(built, monkeypatch):
+    figures = []
+    monkeypatch.setattr("tallyhouse.operators.ranking.materialize", lambda frame: figures.append(frame) or frame)
+    built.derive("mart_category_performance")
+    assert plan_at_scale(figures[0]).count("order_items_raw") == 2
+
+
+def test_lines_and_reviews_are_brought_to_their_orders_once(built):
+    by_order = [keys for keys in shuffle_keys(built.derive("dim_product")) if keys[0].endswith("order_id")]
+    assert by_order.count(["order_id"]) >= 2 and all(len(keys) == 1 for keys in by_order)
