@@ -5,11 +5,13 @@ a reseller's history costs no more than its length, and on held-out purchases it
 An offer scores its strongest link to anything the customer owns. So whatever is among their best few offers is among
 the first few new products in some owned product's ranking, and the rankings needn't be read further than that.
 Where they don't fill the list, it continues down the ranking of all products by popularity.
+
+Customers and products go by numbers until the end, because their ids would be most of what is shuffled.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ml.fitted import Fitted, Quality
@@ -20,7 +22,7 @@ from tallyhouse.operators.ranking import Ranking, top_per_group, with_positions
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 
-PAIR = ["customer_id", "product_id"]
+PAIR = ["customer", "product"]
 
 # Weights are whole multiples of one millionth, so their sums, and the ties between them, are reproducible.
 UNIT = 1_000_000
@@ -28,62 +30,116 @@ UNIT = 1_000_000
 # A ranking is read in blocks of this many places, which spreads a reseller's over many tasks.
 PLACES_PER_BLOCK = 1000
 
+# A history of up to this many products travels in one row, so its offers are sifted before they are shuffled.
+SHORT_HISTORY = 20
+
+# The `list` of all products by popularity. The others have the number of their product, from 1.
+BEST_SELLERS = 0
+
 
 def fit(fact: DataFrame, lines: DataFrame, products: DataFrame, cut_off: date, count: int) -> Fitted:
     """Learn from the purchases through `cut_off`, and offer each of those buyers `count` products they don't own."""
-    orders = status.dated(fact).where(status.fulfillable())
-    purchases = materialize(
-        skew_join(skew_join(lines, products, "product_id", "left_semi"), orders, "order_id")
-        .groupBy(PAIR)
-        .agg(
-            F.min(F.struct("order_purchase_timestamp", "order_item_id", "product_id")).alias("first"),
-            (F.min("order_purchase_date") <= cut_off).alias("is_history"),
-        )
-    )
+    # Products are numbered in the order of their ids, which settle ties.
+    numbering = {"product": Ranking(["product_id"])}
+    catalog = materialize(with_positions(products.select("product_id").distinct(), numbering))
+    buyers, purchases = _buyers_and_purchases(fact, skew_join(lines, catalog, "product_id"), cut_off)
     history = purchases.where("is_history")
-    buyers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("owned")))
-    neighbours, popular = _neighbours(history, buyers), _best_sellers(history)
+    neighbours, popular = _neighbours(history), _best_sellers(history)
 
-    owners = skew_join(history, buyers, "customer_id").select("customer_id", "owned", F.col("product_id").alias("list"))
-    related = _first_new(owners, neighbours, history, count)
-    best_sellers = materialize(_first_new(buyers.withColumn("list", F.lit("")), popular, history, count))
-    predictions = materialize(_best(related.union(best_sellers), count))
+    is_short = F.col("owned") <= SHORT_HISTORY
+    offers, baseline = _for_short_histories(history.where(is_short), neighbours, popular, count)
+    other_offers, other_baseline = _for_long_histories(history.where(~is_short), neighbours, popular, count)
+    predictions = materialize(offers.unionByName(other_offers).drop("score"))
 
     def hits(offers: DataFrame) -> float:
         taken_up = offers.join(purchases.where(~F.col("is_history")), PAIR)
-        return float(taken_up.select("customer_id").distinct().count())
+        return float(taken_up.select("customer").distinct().count())
+
+    def with_product_id(rows: DataFrame, number: str = "product") -> DataFrame:
+        return skew_join(rows, catalog.toDF(f"{number}_id", number), number)
 
-    outcome = run_concurrently(fact.sparkSession, hits, [predictions, _best(best_sellers, count)])
+    outcome = run_concurrently(fact.sparkSession, hits, [predictions, baseline.unionByName(other_baseline)])
+    linked = with_product_id(with_product_id(neighbours), "list")
     return Fitted(
-        predictions.select("customer_id", "rank", "product_id"),
-        {"neighbours": neighbours, "popularity": popular},
+        with_product_id(predictions).join(buyers, "customer").select("customer_id", "rank", "product_id"),
+        {
+            "neighbours": linked.select(F.col("list_id").alias("list"), "place", "product_id", "score"),
+            "popularity": with_product_id(popular).selectExpr("product_id", "buyers", "place", "'' as list", "score"),
+        },
         [Quality("customers who went on to buy an offer, against offering the best sellers", *outcome)],
     )
 
 
-def _neighbours(history: DataFrame, buyers: DataFrame) -> DataFrame:
+def _buyers_and_purchases(fact: DataFrame, lines: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
+    """The numbered customers with a history, and their `first` purchase of each product. `owned` counts the history."""
+    purchases = materialize(
+        skew_join(lines, status.dated(fact).where(status.fulfillable()), "order_id")
+        .groupBy("customer_id", "product")
+        .agg(
+            F.min(F.struct("order_purchase_timestamp", "order_item_id")).alias("first"),
+            F.bool_or(F.col("order_purchase_date") <= cut_off).alias("is_history"),
+        )
+    )
+    counted = purchases.where("is_history").groupBy("customer_id").agg(F.count("*").alias("owned"))
+    buyers = materialize(with_positions(counted, {"customer": Ranking(["customer_id"])}))
+    return buyers, materialize(skew_join(purchases, buyers, "customer_id").drop("customer_id"))
+
+
+def _neighbours(history: DataFrame) -> DataFrame:
     """Per product, as `list`, all linked products by their share of its links. Who buys a lot says little of each."""
-    steps = with_positions(history.select(*PAIR, "first"), {"step": Ranking(["first"], ["customer_id"])})
-    following = steps.select("customer_id", *named(step=F.col("step") - 1, next_product=F.col("product_id")))
-    this, that = F.col("product_id"), F.col("next_product")
+    steps = with_positions(history, {"step": Ranking(["first", "product"], ["customer"])})
+    following = steps.select("customer", *named(step=F.col("step") - 1, next_product=F.col("product")))
+    this, that = F.col("product"), F.col("next_product")
     links = (
-        skew_join(steps.join(following, ["customer_id", "step"]), buyers, "customer_id")
-        .select(rows_of(named(list=this, product_id=that), named(list=that, product_id=this)), "owned")
-        .groupBy("list", "product_id")
+        steps.join(following, ["customer", "step"])
+        .select(rows_of(named(list=this, product=that), named(list=that, product=this)), "owned")
+        .groupBy("list", "product")
         .agg(F.sum(F.rint(UNIT / F.sqrt("owned"))).alias("weight"))
     )
-    links = with_positions(links, {"place": Ranking([F.desc("weight"), "product_id"], ["list"])})
+    links = with_positions(links, {"place": Ranking([F.desc("weight"), "product"], ["list"])})
     totals = links.groupBy("list").agg(F.sum("weight").alias("total"))
     # The extra unit in the divisor keeps a product's single link from counting as a certainty.
     score = F.col("weight") / (F.col("total") + UNIT)
-    return materialize(skew_join(links, totals, "list").select("list", "place", "product_id", score.alias("score")))
+    return materialize(skew_join(links, totals, "list").select("list", "place", "product", score.alias("score")))
 
 
 def _best_sellers(history: DataFrame) -> DataFrame:
     """One `list` of all products by their buyers. They score below any neighbour."""
-    counted = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = with_positions(counted, {"place": Ranking([F.desc("buyers"), "product_id"])})
-    return materialize(ranked.withColumns({"list": F.lit(""), "score": -F.col("place").cast("double")}))
+    counted = history.groupBy("product").agg(F.count("*").alias("buyers"))
+    ranked = with_positions(counted, {"place": Ranking([F.desc("buyers"), "product"])})
+    return materialize(ranked.withColumns({"list": F.lit(BEST_SELLERS), "score": -F.col("place").cast("double")}))
+
+
+def _for_short_histories(
+    history: DataFrame, neighbours: DataFrame, popular: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The best offers, and the best sellers alone, for customers who own at most `SHORT_HISTORY` products."""
+
+    def heads(rankings: DataFrame, *keys: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("place", "product", "score")))
+        return rankings.where(F.col("place") <= SHORT_HISTORY + count).groupBy(*keys).agg(in_order.alias("head"))
+
+    def is_new(offer: Column) -> Column:
+        return ~F.array_contains("products", offer["product"])
+
+    def first_new(readers: DataFrame) -> DataFrame:
+        return readers.select("customer", F.inline(F.slice(F.filter("head", is_new), 1, count))).drop("place")
+
+    owners = history.groupBy("customer").agg(F.collect_list("product").alias("products"))
+    related = first_new(skew_join(owners.withColumn("list", F.explode("products")), heads(neighbours, "list"), "list"))
+    best_sellers = first_new(owners.withColumn("head", heads(popular).scalar()))
+    return _best(related.union(best_sellers).repartition("customer"), count), best_sellers.select(PAIR)
+
+
+def _for_long_histories(
+    history: DataFrame, neighbours: DataFrame, popular: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The best offers, and the best sellers alone, without gathering anyone's history in one task."""
+    readers = history.select("customer", "owned", F.col("product").alias("list"))
+    related = _first_new(readers, neighbours, history, count)
+    owners = history.select("customer", "owned").distinct().withColumn("list", F.lit(BEST_SELLERS))
+    best_sellers = materialize(_first_new(owners, popular, history, count))
+    return _best(related.union(best_sellers), count), _best(best_sellers, count).select(PAIR)
 
 
 def _first_new(readers: DataFrame, rankings: DataFrame, history: DataFrame, count: int) -> DataFrame:
@@ -93,12 +149,12 @@ def _first_new(readers: DataFrame, rankings: DataFrame, history: DataFrame, coun
     """
 
     def new_at(places: DataFrame) -> DataFrame:
-        listed = skew_join(places.select("customer_id", "list", "place"), rankings, ["list", "place"])
+        listed = skew_join(places.select("customer", "list", "place"), rankings, ["list", "place"])
         return listed.join(history, PAIR, "left_anti").select(*PAIR, "score", "list")
 
     head = materialize(new_at(readers.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(2 * count))))))
-    served = head.groupBy("customer_id", "list").count().where(F.col("count") >= count)
-    unserved = readers.where(F.col("owned") > count).join(served, ["customer_id", "list"], "left_anti")
+    served = head.groupBy("customer", "list").count().where(F.col("count") >= count)
+    unserved = readers.where(F.col("owned") > count).join(served, ["customer", "list"], "left_anti")
     unserved = skew_join(unserved, rankings.groupBy("list").agg(F.count("*").alias("length")), "list")
     last, first = F.least("length", F.col("owned") + count), F.col("first")
     blocks = F.explode(F.sequence(F.lit(2 * count + 1), last, F.lit(PLACES_PER_BLOCK)))
@@ -110,4 +166,4 @@ def _first_new(readers: DataFrame, rankings: DataFrame, history: DataFrame, coun
 def _best(offers: DataFrame, count: int) -> DataFrame:
     """Each customer's `count` products with the highest score, and their `rank`."""
     scored = offers.groupBy(PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(scored, count, Ranking([F.desc("score"), "product_id"], ["customer_id"]))
+    return top_per_group(scored, count, Ranking([F.desc("score"), "product"], ["customer"]))

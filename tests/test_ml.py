@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.ml import forecast as forecasting
 from tallyhouse.ml import jobs
 from tallyhouse.operators.frames import literal_frame
+from tallyhouse.sources.scratch import materialize
 from tests.support import at, data_dir, read_tables, run_sql, write_tables
 
 PURCHASES = """
@@ -198,6 +199,31 @@ def test_recommendations_run_short_only_when_products_run_out(spark, tmp_path):
     assert dict(offers.groupBy("customer_id").count().collect()) == {"reseller": 2, "loner": 5, "other": 5}
 
 
+def test_offers_for_short_histories_are_sifted_before_they_are_stored(spark, tmp_path, monkeypatch):
+    dice, products = Random(2), [f"p{number}" for number in range(25)]
+    bought = {f"c{number}": dice.sample(products, 1 + number % 20) for number in range(60)}
+    shipped = {"order_status": "shipped", "order_purchase_timestamp": at("2018-01-01")}
+    lines = [{"order_id": name, "product_id": product} for name in bought for product in bought[name]]
+    raw_dir = write_tables(
+        tmp_path,
+        customers_raw=[{"customer_id": name} for name in bought],
+        products_raw=[{"product_id": product} for product in products],
+        orders_raw=[{"order_id": name, "customer_id": name, **shipped} for name in bought],
+        order_items_raw=lines,
+    )
+    steps = []
+
+    def recording(frame):
+        steps.append(materialize(frame))
+        return steps[-1]
+
+    monkeypatch.setattr("tallyhouse.ml.recommendations.materialize", recording)
+    offers = sorted(jobs.product_recommendations(spark, raw_dir).collect())
+    assert max(step.count() for step in steps) <= 2 * len(lines)
+    monkeypatch.setattr("tallyhouse.ml.recommendations.SHORT_HISTORY", 0)
+    assert sorted(jobs.product_recommendations(spark, raw_dir).collect()) == offers
+
+
 def test_recommendations_equal_those_of_scoring_every_link_even_for_a_reseller(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyhouse.ml.recommendations.PLACES_PER_BLOCK", 3)
     dice, products = Random(1), [f"p{number:02}" for number in range(30)]
