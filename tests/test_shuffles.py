@@ -31,3 +31,7 @@ def test_the_category_mart_reads_its_lines_once_for_sales_and_once_for_reviews(b
 def test_lines_and_reviews_are_brought_to_their_orders_once(built):
     by_order = [keys for keys in shuffle_keys(built.derive("dim_product")) if keys[0].endswith("order_id")]
     assert by_order.count(["order_id"]) >= 2 and all(len(keys) == 1 for keys in by_order)
+
+
+def test_the_daily_mart_is_shuffled_to_its_grain_once(built):
+    assert sum("order_date" in keys for keys in shuffle_keys(built.derive("mart_sales_daily"))) == 1
