@@ -29,7 +29,7 @@ def order_fact(
     Lines, payments and reviews are each reduced to a row per order first. So the three joins are one to one
     and share one partitioning, and Spark drops those whose columns a query doesn't use.
     """
-    measured = with_lines(with_customer(orders, customers), line_measures(lines))
+    measured = with_lines(with_customer(orders, customers), line_measures(lines.repartition("order_id")))
     return with_keys(_with_reviews(_with_payments(measured, payments), reviews))
 
 

@@ -35,3 +35,8 @@ def test_lines_and_reviews_are_brought_to_their_orders_once(built):
 
 def test_the_daily_mart_is_shuffled_to_its_grain_once(built):
     assert sum("order_date" in keys for keys in shuffle_keys(built.derive("mart_sales_daily"))) == 1
+
+
+def test_the_fact_shuffles_no_partial_sums_of_lines(built):
+    shuffles = {tuple(keys) for keys in shuffle_keys(built.derive("fact_orders"))}
+    assert shuffles == {("order_id",), ("_joining_customer_id",)}
