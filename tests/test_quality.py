@@ -18,10 +18,10 @@ from tallyhouse.quality.checks import (
     Unique,
 )
 from tallyhouse.quality.declarations import ALL_CHECKS
-from tallyhouse.quality.runner import run_suite
+from tallyhouse.quality.runner import findings, run_suite
 from tallyhouse.sources.jobs import raw_table_profile
 from tallyhouse.sources.table import MissingTableError, Table
-from tests.support import tuples, write_tables
+from tests.support import configured, final_plan, tuples, write_tables
 
 
 @pytest.fixture
@@ -75,6 +75,15 @@ def test_a_broken_check_fails_alone_and_the_others_store_their_rows(spark, tmp_p
     ]
 
 
+@pytest.mark.parametrize("slots", [1, 1000])
+def test_rows_are_sifted_before_they_are_shuffled_and_shared_slots_add_none(spark, lookup, monkeypatch, slots):
+    monkeypatch.setattr("tallyhouse.quality.runner.VALUE_SLOTS", slots)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = findings(lookup("parcels"), [Unique("slot")], lookup)
+        assert "BroadcastHashJoin" in final_plan(found).split("Exchange hashpartitioning(_joining_offending_value")[1]
+    assert [row.offending_value for row in found.collect()] == ["1", "1"]
+
+
 def test_checks_that_could_not_be_told_apart_are_refused(spark, tmp_path, lookup):
     with pytest.raises(ValueError, match="parcels has two checks"):
         run_suite(spark, lookup, {"parcels": [Range("kilos", 0), Range("kilos", high=10)]}, str(tmp_path))
