@@ -12,6 +12,9 @@ from tallyhouse.llm.runtime import stores_result
 from tallyhouse.llm.selection import first_of_each_group, keep_rows
 from tallyhouse.llm.toxicity import TOXIC_FROM
 
+# More words than this are a passage even if they are short ones, and a copy of it is no chance wording.
+LONGEST_PHRASE = 50
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the corpus's labelled documents rejects."""
@@ -31,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that still occurs more than once, and drop the documents of which nothing is left."""
-    return passage_dedup.remove_repeats(docs, length_column="n_chars")
+    return passage_dedup.remove_repeats(docs, length_column="n_chars", words=LONGEST_PHRASE + 1)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,6 +115,14 @@ def test_each_stage_catches_its_planted_case_and_nothing_else(spark, corpus_dir)
     assert bag(pack(spark, docs, corpus_dir).where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_a_repeated_passage_of_over_fifty_words_is_cut_however_short_they_are(spark, corpus_dir):
+    passage, phrase = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in [("p", 51), ("q", 50)])
+    clean = [(3, f"five {phrase} six"), (4, f"seven {phrase} eight")]
+    docs = documents(spark, [(1, f"one {passage} two"), (2, f"three {passage} four"), *clean])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, corpus_dir)
+    assert bag(cut, "doc_id", "text") == Counter([(1, "one  two"), (2, "three  four"), *clean])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{corpus_dir}/{name}").slice(0, 0), tmp_path / name)

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,23 @@ def test_spans_equal_those_of_counting_every_window(spark, length, shard_bytes):
         assert b"".join(kept) == content
 
 
+def test_spans_with_runs_of_words_equal_those_of_counting_every_run(spark):
+    rows = [*corpus(100), (801, "a b c d e f g h i j k l"), (802, "x a b  c d\ne f g h i j k l y"), (803, "b c d e f")]
+    texts = [row[1] for row in rows]
+    words = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    runs = [[tuple(word[0] for word in own[at : at + 12]) for at in range(len(own) - 11)] for own in words]
+    counts, expected = Counter(run for own in runs for run in own), Counter()
+    for row, own, own_runs, spans in zip(rows, words, runs, repeated_spans(texts, 100)):
+        spans += [(own[at].start(), own[at + 11].end()) for at, run in enumerate(own_runs) if counts[run] > 1]
+        covered = bytearray(len((row[1] or "").encode()))
+        for start, end in spans:
+            covered[start:end] = b"x" * (end - start)
+        expected[*row, tuple(run.span() for run in re.finditer(b"x+", covered))] += 1
+
+    found = find_repeats(documents(spark, rows), 100, words=12).collect()
+    assert Counter((doc.doc_id, doc.text, tuple(map(tuple, spans))) for doc, spans, _ in found) == expected
+
+
 def test_removal_leaves_whole_characters_and_untouched_documents(spark):
     rows = [(1, "one é-a shared passage-é"), (2, "two ©-a shared passage-è!"), (3, " -a shared passage- ")]
     docs = documents(spark, [*rows, (4, None), (5, ""), (None, "clean")]).withColumn("n_chars", F.lit(99))
