@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.llm.exact_dedup import ExactDeduplicator, duplicate_groups, duplicate_groups_of
@@ -56,6 +57,24 @@ def test_state_outlasts_a_stop_and_a_colliding_digest_changes_nothing(spark, tmp
     assert bag(deduplicator.log.read().where("is_copy"), "doc_id", "first_id") == Counter([(7, 5), (1, 5)])
 
 
+def test_a_stream_that_has_caught_up_leaves_no_database_open(spark, tmp_path):
+    def open_databases() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*"))
+
+    rows, before = [(1, "aaa"), (2, "AAA"), (3, "bbb")], open_databases()
+    source = deliver(tmp_path / "documents.parquet", rows)
+    groups = duplicate_groups(spark, source)
+    assert open_databases() <= before
+    assert bag(groups, "doc_id", "keep_id", "group_size", "kept") == expected_groups(rows)
+
+    endless = ExactDeduplicator(spark, str(tmp_path / "state")).start(source, interval="1 second")
+    try:
+        endless.processAllAvailable()
+        assert open_databases() - before
+    finally:
+        endless.stop()
+
+
 def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     docs = documents(spark, ODD_ROWS)
     kept = keep_rows(docs, duplicate_groups_of(docs))

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -81,6 +82,31 @@ def test_a_full_word_cache_still_gives_the_right_ids():
         assert cache.ids(pa.array(words)).to_lists().to_pylist() == [list(word.encode()) for word in words]
 
 
+def test_a_word_cache_remembers_its_words_in_little_memory():
+    encoded = Counter()
+
+    def encode(words: list[bytes]) -> list[list[int]]:
+        encoded["words"] += len(words)
+        return [[int(word), 7] for word in words]
+
+    def allocated() -> int:
+        return tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+
+    cache, numbers = WordCache(encode), range(50_000)
+    words = pa.array([f"{number:08}" for number in numbers])
+    tracemalloc.start()
+    try:
+        before = allocated()
+        cache.ids(words[::2])
+        cache.ids(words)
+        assert allocated() - before < 40 * len(words)
+    finally:
+        tracemalloc.stop()
+    assert cache.ids(words[::-1]).to_lists().to_pylist() == [[number, 7] for number in reversed(numbers)]
+    assert cache.ids(words[:0]).to_lists().to_pylist() == []
+    assert encoded["words"] == len(words)
+
+
 def test_sequences_are_gapless_and_as_few_as_possible(spark):
     rng = random.Random(3)
     lengths = [*(rng.randint(1, 60) for _ in range(400)), *[17] * 200, 100, 100]

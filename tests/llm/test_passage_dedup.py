@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import suffix_array
 from tallyhouse.llm.passage_dedup import find_repeats, remove_repeats
+from tallyhouse.operators.frames import literal_frame
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, repeated_spans
 
 
@@ -96,5 +97,24 @@ def test_removal_leaves_whole_characters_and_untouched_documents(spark):
     )
 
 
+def test_removal_drops_broken_characters_with_one_python_worker_in_a_task(spark, capsys):
+    # The damaged texts are made up for the test: characters of every width among stray, cut and overlong ones.
+    whole = [character.encode() for character in "\0a\x7f\x80éࠀ€퟿�\U00010000\U00040000\U0010ffff"]
+    broken = [*map(bytes.fromhex, "80 bf ff c3 e282 f09f98 c0af e09fbf eda080 f08fbfbf f4908080".split())]
+    rng, passage = random.Random(4), b"a b c d e f"
+    sides = [b"%d%b%d" % (number, b"".join(rng.choices(whole + broken, k=8)), number) for number in range(200)]
+    pairs = list(enumerate(zip(sides[::2], sides[1::2])))
+    rows = [(doc_id, b" ".join([left, passage, right])) for doc_id, (left, right) in pairs]
+    docs = literal_frame(spark, rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+
+    cleaned = remove_repeats(docs, words=6)
+    expected = Counter((doc_id, b"  ".join(pair).decode(errors="ignore").encode()) for doc_id, pair in pairs)
+    assert bag(cleaned.select("doc_id", F.col("text").cast("binary"))) == expected
+    cleaned.explain("simple")
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
